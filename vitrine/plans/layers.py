@@ -84,11 +84,11 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
         published[resource] = publish_validated(
             cleaned, silver_contract(feed, as_of), silver_path(lake, resource), ["data_extracao"],
             database, resource)
-    return _union([
-        bronze[r].agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(
-            published[r].agg(F.count(F.lit(1)).alias("rows_out")))
-        .select(F.lit(r).alias("table_name"), "rows_in", "rows_out")
-        for r in FEEDS])
+    rows_in = _union([bronze[r].agg(F.count(F.lit(1)).alias("rows_in"))
+                      .select(F.lit(r).alias("table_name"), "rows_in") for r in FEEDS])
+    rows_out = _union([published[r].agg(F.count(F.lit(1)).alias("rows_out"))
+                       .select(F.lit(r).alias("table_name"), "rows_out") for r in FEEDS])
+    return rows_in.join(rows_out, "table_name").select("table_name", "rows_in", "rows_out")
 
 
 def build_gold(spark: SparkSession, source: str, lake: str | None = None,
