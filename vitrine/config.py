@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -39,21 +39,23 @@ def usable_responses(pages: DataFrame, resource: str | None = None,
     return df.withColumn("_pick", F.row_number().over(pick)).where("_pick = 1").drop("_pick")
 
 
-def records_of(responses: DataFrame, resource: str) -> DataFrame:
+def records_of(responses: DataFrame, resource: str, keep_window: bool = False) -> DataFrame:
     """One row per record of the responses, typed as the feed declares.
 
     ``_seq`` is the page offset plus the record's index in ``data``; JSON
-    null or a missing field gives NULL and text is kept as sent.
+    null or a missing field gives NULL and text is kept as sent.  With
+    ``keep_window`` the page offset is kept as ``_window``.
     """
     feed = FEEDS[resource]
     parsed = responses.select("data_extracao", "page_offset",
                               F.from_json("body", page_schema(resource)).alias("_page"))
     exploded = parsed.select("data_extracao", "page_offset",
                              F.posexplode(F.col("_page.data")).alias("_pos", "_rec"))
+    extra = [F.col("page_offset").alias("_window")] if keep_window else []
     return exploded.select(
         *[F.col(f"_rec.{name}").alias(name) for name in feed.payload],
         "data_extracao",
-        (F.col("page_offset") + F.col("_pos")).cast("bigint").alias("_seq"))
+        (F.col("page_offset") + F.col("_pos")).cast("bigint").alias("_seq"), *extra)
 
 
 def parse_pages(pages: DataFrame, resource: str, run_date: str | None = None) -> DataFrame:
