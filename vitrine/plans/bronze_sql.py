@@ -29,6 +29,7 @@ select {cols}, data_extracao, page_offset + pos as _seq from e"""
 
 
 PARSE_API_PAGES_SQL = parsed_pages_sql("order_items")
+PAGED_API_SCAN_SQL = parsed_pages_sql("order_items", DEFAULT_RUN_DATE)
 
 FAILED_PAGE_REPORT_SQL = """
 with u as (select distinct request_id, resource, data_extracao, page_offset, page_limit, attempt,
