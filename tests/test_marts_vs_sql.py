@@ -31,6 +31,7 @@ CASES = [
     ("late_arrival_report", history.late_arrival_report, ref.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_conflict_report", history.duplicate_conflict_report,
      ref.DUPLICATE_CONFLICT_REPORT_SQL),
+    ("cleaning_audit", history.cleaning_audit, ref.CLEANING_AUDIT_SQL),
 ]
 
 

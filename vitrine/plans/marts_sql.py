@@ -249,3 +249,58 @@ def _conflicts(table: str, key: str, payload: list[str]) -> str:
 
 DUPLICATE_CONFLICT_REPORT_SQL = "\nunion all\n".join(
     _conflicts(f.table, f.key, f.payload) for f in FEEDS.values())
+
+
+def _audit(resource: str, rules: list[tuple[str, str, str]], as_of: str) -> str:
+    feed = FEEDS[resource]
+    key = feed.key
+    first = (f"(select * from {feed.table} where {key} is not null qualify row_number() over "
+             f"(partition by {key} order by data_extracao, _seq) = 1)")
+    rows = [f"select '{resource}' as table_name, '*' as column_name, 'rows_in' as rule, "
+            f"count(*) as n from {feed.table}",
+            f"select '{resource}', '*', 'rows_out', count(distinct {key}) from {feed.table}",
+            f"select '{resource}', '{key}', 'null_key', count(*) filter (where {key} is null) "
+            f"from {feed.table}",
+            f"select '{resource}', '{key}', 'later_copy', count({key}) - count(distinct {key}) "
+            f"from {feed.table}"]
+    rows += [f"select '{resource}', '{c}', '{rule}', count(*) filter (where {cond}) from {first}"
+             for c, rule, cond in rules]
+    return "\nunion all\n".join(rows)
+
+
+def cleaning_audit_sql(as_of: str = DEFAULT_AS_OF) -> str:
+    from vitrine.plans.reference_sql import silver_orders_sql
+
+    def future(c):
+        return f"try_cast(nullif(trim({c}), '') as timestamp) > timestamp '{as_of}'"
+
+    def domain(c, values):
+        listed = ", ".join(f"'{v}'" for v in values)
+        return f"{c} is null or {_title(_strip(c))} not in ({listed})"
+
+    def invalid(c, op, double=True):
+        nan = f"isnan({c}) or " if double else ""
+        return f"{c} is not null and ({nan}{c} {op} 0)"
+
+    from vitrine.schemas import CATEGORIES, ORDER_STATUSES, PAYMENT_TYPES
+    parts = [
+        _audit("customers", [("created_at", "future", future("created_at")),
+                             ("customer_name", "filled", "customer_name is null")], as_of),
+        _audit("sellers", [], as_of),
+        _audit("products", [("category", "domain", domain("category", CATEGORIES)),
+                            ("base_price", "invalid", invalid("base_price", "<="))], as_of),
+        _audit("orders", [("order_status", "domain", domain("order_status", ORDER_STATUSES)),
+                          ("purchase_ts", "future", future("purchase_ts"))], as_of),
+        f"select 'orders', 'customer_id', 'orphan', count(*) from ({silver_orders_sql(as_of)}) "
+        "where customer_id = 'Desconhecido'",
+        _audit("order_items", [("price", "invalid", invalid("price", "<=")),
+                               ("freight_value", "invalid", invalid("freight_value", "<")),
+                               ("quantity", "invalid", invalid("quantity", "<=", False))], as_of),
+        _audit("payments", [("payment_type", "domain", domain("payment_type", PAYMENT_TYPES)),
+                            ("installments", "invalid", invalid("installments", "<=", False)),
+                            ("payment_value", "invalid", invalid("payment_value", "<="))], as_of),
+    ]
+    return "\nunion all\n".join(parts)
+
+
+CLEANING_AUDIT_SQL = cleaning_audit_sql()
