@@ -128,3 +128,52 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_silver(spark: SparkSession, source: str, resource: str, lake: str | None = None,
+                   as_of: str = DEFAULT_AS_OF, database: str = "silver") -> DataFrame:
+    """Clean one table, validate it, and write it only if nothing failed.
+
+    Raises ``ContractViolation`` with every failure and writes nothing when a
+    check fails; otherwise returns the table as stored.
+    """
+    from vitrine.plans.silver import Silver
+
+    lake = lake or fresh_dir(spark, "lake")
+    feed = FEEDS[resource]
+    cleaned = Silver(spark, source, as_of).table(resource)
+    return publish_validated(cleaned, silver_contract(feed, as_of), silver_path(lake, resource),
+                             ["data_extracao"], database, resource)
+
+
+def publish_silver_customers(spark: SparkSession, source: str, lake: str | None = None,
+                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Validated, published cleaned customers."""
+    return publish_silver(spark, source, "customers", lake, as_of)
+
+
+def publish_silver_sellers(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+    """Validated, published cleaned sellers."""
+    return publish_silver(spark, source, "sellers", lake)
+
+
+def publish_silver_products(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+    """Validated, published cleaned products."""
+    return publish_silver(spark, source, "products", lake)
+
+
+def publish_silver_orders(spark: SparkSession, source: str, lake: str | None = None,
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Validated, published cleaned orders (repaired against the cleaned customers)."""
+    return publish_silver(spark, source, "orders", lake, as_of)
+
+
+def publish_silver_order_items(spark: SparkSession, source: str,
+                               lake: str | None = None) -> DataFrame:
+    """Validated, published cleaned order lines."""
+    return publish_silver(spark, source, "order_items", lake)
+
+
+def publish_silver_payments(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+    """Validated, published cleaned payments."""
+    return publish_silver(spark, source, "payments", lake)
