@@ -101,13 +101,16 @@ def order_features(gold: Gold) -> DataFrame:
         (F.col("payment_value").isNull()).cast("double").alias("unpaid"),
         F.dayofweek("purchase_ts").cast("double").alias("weekday"),
         known.cast("double").alias("known_customer"))
-    return base.select(
+    # The history window runs over known customers only: the unknown member may
+    # hold a large share of all orders and would otherwise be sorted in one task.
+    with_history = base.where(known).select(
         "*",
-        F.when(known, F.count(F.lit(1)).over(history)).otherwise(0).cast("double")
-        .alias("prior_orders"),
-        F.when(known, F.coalesce(F.sum((F.col("order_status") == CANCELED).cast("int"))
-                                 .over(history), F.lit(0)))
-        .otherwise(0).cast("double").alias("prior_cancelled"))
+        F.count(F.lit(1)).over(history).cast("double").alias("prior_orders"),
+        F.coalesce(F.sum((F.col("order_status") == CANCELED).cast("int")).over(history),
+                   F.lit(0)).cast("double").alias("prior_cancelled"))
+    without = base.where(~known).select("*", F.lit(0.0).alias("prior_orders"),
+                                        F.lit(0.0).alias("prior_cancelled"))
+    return with_history.unionByName(without)
 
 
 def risk_pipeline() -> Pipeline:

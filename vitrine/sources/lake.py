@@ -22,9 +22,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None
     """
     writer = df.write.format("parquet")
     if partition_cols:
-        # One task per partition value, so each date is written as few files.
-        df = df.repartition(*partition_cols)
-        writer = df.write.format("parquet").partitionBy(*partition_cols)
+        # No shuffle onto the partition column: one date may hold most rows, so
+        # every task writes its own share of each date (Spark sorts each task's
+        # rows by the partition column and keeps one file open at a time).
+        writer = writer.partitionBy(*partition_cols)
     if replace == "append":
         writer = writer.mode("append")
     elif replace == "partitions":
