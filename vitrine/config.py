@@ -28,9 +28,16 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "vitrine",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``extra`` adds settings such as ``spark.driver.memory``, which only take
+    effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in SESSION_SETTINGS.items():
