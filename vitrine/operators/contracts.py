@@ -128,8 +128,10 @@ def schema_differences(spark: SparkSession, actual: StructType, expected: Struct
 def failure_counts(df: DataFrame, contract: Contract, include_schema: bool = True) -> DataFrame:
     """Failing rows per (column, check), only where some row fails.
 
-    The row checks run as one ``agg``; the key check as a ``groupBy`` whose
-    partial aggregation keeps the shuffle to one row per key and task.
+    With a unique key, a single ``groupBy(key)`` carries every row-check
+    counter, so one pass with map-side combine counts the row failures and
+    the repeated keys together (a key holding a third of the rows still
+    ships one row per task).  Without a key it is one global aggregate.
     """
     spark = df.sparkSession
     parts: list[DataFrame] = []
@@ -139,16 +141,26 @@ def failure_counts(df: DataFrame, contract: Contract, include_schema: bool = Tru
                                  F.lit(1).cast("bigint").alias("failures")))
     present = set(df.columns)
     checks = [c for c in contract.checks if c.column in present]
-    if checks:
-        counts = df.agg(*[F.count_if(c.fails).alias(f"_c{i}") for i, c in enumerate(checks)])
-        pairs = ", ".join(f"'{c.column}', '{c.check}', _c{i}" for i, c in enumerate(checks))
-        parts.append(counts.selectExpr(
-            f"stack({len(checks)}, {pairs}) as (column_name, check_name, failures)"))
-    if contract.unique and contract.unique in present:
-        parts.append(duplicate_key_rows(df, contract.unique).agg(F.sum("n").alias("failures"))
-                     .select(F.lit(contract.unique).alias("column_name"),
-                             F.lit("unique").alias("check_name"),
-                             F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
+    counters = [F.count_if(c.fails).alias(f"_c{i}") for i, c in enumerate(checks)]
+    labels = [(c.column, c.check, f"_c{i}") for i, c in enumerate(checks)]
+    key = contract.unique if contract.unique in present else None
+    if key:
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *counters)
+        repeated = F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))
+        totals = per_key.agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(checks))],
+                             F.sum(repeated).alias("_u"))
+        labels.append((key, "unique", "_u"))
+    elif checks:
+        totals = df.agg(*counters)
+    else:
+        totals = None
+    if totals is not None:
+        pairs = ", ".join(f"'{col}', '{check}', cast(coalesce(`{src}`, 0) as bigint)"
+                          for col, check, src in labels)
+        parts.append(totals.selectExpr(
+            f"stack({len(labels)}, {pairs}) as (column_name, check_name, failures)"))
+    if not parts:
+        return spark.createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

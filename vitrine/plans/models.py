@@ -72,7 +72,8 @@ def predict_categories(model: PipelineModel, products: DataFrame) -> DataFrame:
 
 def product_category_inference(spark: SparkSession, source: str) -> DataFrame:
     """Proposed category for each cleaned product whose category is unknown."""
-    products = Silver(spark, source).products.select("product_id", "product_name", "category")
+    products = Silver(spark, source).products.select(
+        "product_id", "product_name", "category").persist()
     model = train_category_model(products)
     return predict_categories(model, products.where(F.col("category") == UNKNOWN))
 
@@ -128,9 +129,11 @@ def risk_pipeline() -> Pipeline:
 def cancellation_risk_model(spark: SparkSession, source: str,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Chance that each open order ends cancelled, learned from closed orders."""
-    features = order_features(Gold(spark, source, as_of))
+    features = order_features(Gold(spark, source, as_of)).persist()
     closed = features.where(F.col("order_status").isin(CLOSED_STATUSES)).withColumn(
         "label", (F.col("order_status") == CANCELED).cast("double"))
+    # Each pipeline stage and every optimiser iteration re-reads the training
+    # rows, so the features are computed once and kept for the fit.
     model = risk_pipeline().fit(closed)
     open_orders = features.where(F.col("order_status").isin(OPEN_STATUSES))
     scored = model.transform(open_orders)
@@ -155,7 +158,7 @@ def customer_segments(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_
     table = rfm(Gold(spark, source, as_of).fct_orders_per_order, as_of)
     prepared = table.select("*", F.col("recency_days").cast("double").alias("r"),
                             F.log1p(F.col("frequency").cast("double")).alias("f"),
-                            F.log1p(F.col("monetary")).alias("m"))
+                            F.log1p(F.col("monetary")).alias("m")).persist()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
@@ -189,7 +192,7 @@ def daily_revenue_forecast(spark: SparkSession, source: str, as_of: str = DEFAUL
         VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.1),
     ])
-    model = pipeline.fit(forecast_features(daily))
+    model = pipeline.fit(forecast_features(daily).persist())
     last = daily.agg(F.max("dt_pedido").alias("last"))
     future = last.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon)))
                          .alias("dt_pedido"))

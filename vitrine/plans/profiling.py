@@ -113,30 +113,40 @@ def profile_duplicates_of(tables: dict[str, DataFrame],
 
 
 def _long_values(tables: dict[str, DataFrame], numeric: bool) -> DataFrame | None:
-    """One row per present value: (table_name, column_name, value)."""
+    """One row per present value: (table_name, column_name, value).
+
+    Each table is unpivoted in a single pass (one scan per table, whatever
+    the number of columns); missing values are dropped after the unpivot.
+    """
     parts = []
     for table, df in tables.items():
-        for c in df.columns:
-            dtype = df.schema[c].dataType
-            if numeric and isinstance(dtype, NumericType):
-                value = F.col(c).cast("double")
-            elif not numeric and isinstance(dtype, StringType):
-                value = F.col(c)
-            else:
-                continue
-            parts.append(df.where(_present(df, c)).select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                value.alias("value")))
+        if numeric:
+            cols = [c for c in df.columns if isinstance(df.schema[c].dataType, NumericType)]
+            values = [F.when(~F.isnan(F.col(c)), F.col(c).cast("double")).alias(c)
+                      if _is_float(df, c) else F.col(c).cast("double").alias(c) for c in cols]
+        else:
+            cols = [c for c in df.columns if isinstance(df.schema[c].dataType, StringType)]
+            values = [F.col(c) for c in cols]
+        if not cols:
+            continue
+        long = df.select(*values).unpivot([], cols, "column_name", "value")
+        parts.append(long.where(F.col("value").isNotNull())
+                     .select(F.lit(table).alias("table_name"), "column_name", "value"))
     return _union(parts) if parts else None
 
 
 def profile_value_counts_of(tables: dict[str, DataFrame],
                             columns: list[tuple[str, str]] = CATEGORICAL) -> DataFrame:
     """Frequency and rank of each non-NULL value (most frequent first, then by value)."""
-    parts = [tables[t].where(F.col(c).isNotNull())
-             .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).alias("value"))
-             for t, c in columns if t in tables]
+    wanted: dict[str, list[str]] = {}
+    for t, c in columns:
+        if t in tables:
+            wanted.setdefault(t, []).append(c)
+    # One unpivot per table, so a table with several profiled columns is scanned once.
+    parts = [tables[t].select(*cols).unpivot([], cols, "column_name", "value")
+             .where(F.col("value").isNotNull())
+             .select(F.lit(t).alias("table_name"), "column_name", "value")
+             for t, cols in wanted.items()]
     hist = (_union(parts).groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("n")))
     ranked = running_counts(hist.withColumn("_neg", -F.col("n")).withColumn("_one", F.lit(1)),
