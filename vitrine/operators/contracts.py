@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 from vitrine.config import UNKNOWN
 from vitrine.schemas import CATEGORIES, FEEDS, ORDER_STATUSES, PAYMENT_TYPES, Feed
 
-STATE_PATTERN = r"^[A-Z]{2}$"
+# A state is exactly two capital ASCII letters; "\z" (not "$") so that a
+# trailing newline does not pass.
+STATE_PATTERN = r"^[A-Z]{2}\z"
 
 REPORT_SCHEMA = "column_name string, check_name string, failures bigint"
 
