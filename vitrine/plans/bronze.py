@@ -9,6 +9,8 @@ writes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def failed_windows(pages: DataFrame, resource: str, run_date: str) -> DataFrame:
 def landed_resources(spark: SparkSession, lake: str, run_date: str) -> set[str]:
     """Resources whose landing for ``run_date`` completed (from the progress log)."""
     try:
-        done = spark.read.schema("resource string, data_extracao string").parquet(
+        done = spark.read.schema("landed boolean, resource string, data_extracao string").parquet(
             _progress_path(lake))
     except Exception:
         return set()
@@ -63,29 +65,41 @@ def land_resource(spark: SparkSession, pages: DataFrame, lake: str, resource: st
     write_partitioned(rows, path, ["data_extracao"], replace="partitions")
     if database:
         register_table(spark, database, feed.table, path, feed.schema, ["data_extracao"])
-    marker = spark.createDataFrame([(resource, run_date)], "resource string, data_extracao string")
-    write_partitioned(marker, _progress_path(lake), replace="append")
+    # Each resource records its own marker folder, so concurrent landings never
+    # write into the same output path.
+    marker = spark.createDataFrame([(True,)], "landed boolean")
+    marker.write.mode("overwrite").parquet(
+        f"{_progress_path(lake)}/resource={resource}/data_extracao={run_date}")
 
 
 def land_bronze(spark: SparkSession, api_source: str, lake: str,
                 run_date: str = DEFAULT_RUN_DATE, resources: list[str] | None = None,
-                resume: bool = False) -> list[str]:
+                resume: bool = False, parallelism: int = 6) -> list[str]:
     """Land the extraction of ``run_date`` for each resource, in dependency order.
 
     With ``resume=True`` resources already recorded as landed for that date
     are skipped; redoing one is harmless because only its date is replaced.
-    Returns the resources landed by this call.
+    Up to ``parallelism`` resources land at once.  Returns the resources
+    landed by this call.
     """
     pages = read_api_pages(spark, api_source)
     todo = [r for r in (resources or list(FEEDS)) if r in FEEDS]
     done = landed_resources(spark, lake, run_date) if resume else set()
-    landed = []
-    for resource in todo:
-        if resource in done:
-            continue
-        land_resource(spark, pages, lake, resource, run_date)
-        landed.append(resource)
-    return landed
+    pending = [r for r in todo if r not in done]
+    spark.sql("CREATE DATABASE IF NOT EXISTS `bronze`")
+    # Resources are independent, so their Spark jobs are submitted side by side;
+    # a failing resource writes nothing and is reported after the others finish.
+    failures: list[Exception] = []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending) or 1))) as pool:
+        futures = {pool.submit(land_resource, spark, pages, lake, r, run_date): r for r in pending}
+        for future in futures:
+            try:
+                future.result()
+            except Exception as err:
+                failures.append(err)
+    if failures:
+        raise failures[0]
+    return pending
 
 
 def landing_summary(spark: SparkSession, lake: str, run_date: str) -> DataFrame:

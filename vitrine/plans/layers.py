@@ -8,6 +8,8 @@ by Spark from the written tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,8 +114,13 @@ def build_gold(spark: SparkSession, source: str, lake: str | None = None,
         "fct_orders": g.build_fct_orders(stg["stg_orders"], stg["stg_order_items"],
                                          stg["stg_payments"]),
     }
-    for name, df in dims.items():
-        built[name] = ("table", materialize(df, name, "table", gold_path(lake, name), database))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # These five tables read only the staging views, so they are written side by side.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        stored = {name: pool.submit(materialize, df, name, "table", gold_path(lake, name), database)
+                  for name, df in dims.items()}
+        for name, future in stored.items():
+            built[name] = ("table", future.result())
     daily = g.daily_revenue(built["fct_orders"][1])
     built["fct_receita_diaria"] = ("table", materialize(
         daily, "fct_receita_diaria", "table", gold_path(lake, "fct_receita_diaria"), database))
