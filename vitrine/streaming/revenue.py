@@ -4,12 +4,15 @@ The three feeds are read as one tagged stream.  Each micro-batch inserts its
 new cleaned rows into per-feed state tables (first copy wins), finds the
 purchase days those rows touch (an order's own day, or the day of the order
 a line or payment belongs to), recomputes exactly those days from the state
-and replaces their partitions of the daily table.  A late row therefore
+and stores them as that batch's version; a day's current value is its
+latest version.  A late row therefore
 corrects the day it belongs to, and no row is ever dropped for being late.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.plans.gold import build_fct_orders_per_order, daily_revenue, stage, stage_orders
 from vitrine.schemas import FEEDS
 from vitrine.sources.lake import read_table
-from vitrine.streaming.common import read_stream, run_until_drained
+from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, write_batch
 from vitrine.streaming.upsert import cleaner, insert_if_absent, published_customers
 
 STREAMED = ("orders", "order_items", "payments")
@@ -43,12 +46,14 @@ def daily_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, p
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            touched = []
-            for r in STREAMED:
+            def insert(r: str) -> DataFrame:
                 rows = batch.where(F.col("_feed") == r).select(*FEEDS[r].schema.fieldNames())
-                new = insert_if_absent(cleaner(r, customers, as_of)(rows), state[r],
-                                       FEEDS[r].key, batch_id)
-                touched.append(new.select("order_id"))
+                return insert_if_absent(cleaner(r, customers, as_of)(rows), state[r],
+                                        FEEDS[r].key, batch_id)
+
+            # The three state tables are independent: their inserts run side by side.
+            with ThreadPoolExecutor(max_workers=len(STREAMED)) as pool:
+                touched = [new.select("order_id") for new in pool.map(insert, STREAMED)]
             ids = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
             orders = stage_orders(current("orders"))
             days = (orders.join(ids, "order_id", "left_semi")
@@ -56,9 +61,9 @@ def daily_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, p
             day_orders = orders.join(days, "dt_pedido", "left_semi")
             fct = build_fct_orders_per_order(day_orders, stage(current("order_items")),
                                              stage(current("payments")))
-            (daily_revenue(fct).write.format("parquet").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("dt_pedido")
-             .save(daily_path))
+            # The recomputed days are stored as this batch's version of them;
+            # a day's current value is its version from the latest batch.
+            write_batch(daily_revenue(fct), daily_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -66,4 +71,4 @@ def daily_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, p
     cols = ["dt_pedido", "pedidos_total", "pedidos_validos", "pedidos_cancelados",
             "itens_vendidos", "clientes_unicos", "receita_produtos", "receita_frete",
             "receita_total", "valor_pago", "ticket_medio", "taxa_cancelamento"]
-    return spark.read.parquet(daily_path).select(*cols)
+    return latest_per_key(spark.read.parquet(daily_path), ["dt_pedido"]).select(*cols)
