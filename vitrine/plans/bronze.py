@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from vitrine.schemas import FEEDS
-from vitrine.sources.api_pages import parse_pages, usable_responses, window_health
+from vitrine.sources.api_pages import parse_pages, window_health
 from vitrine.sources.feeds import read_api_pages, read_feed, read_snapshot_range
 from vitrine.sources.lake import read_table, register_table, write_partitioned
 
