@@ -2,7 +2,7 @@
 
 from tests.compare import duck
 from vitrine.plans import marts
-from vitrine.plans import reference_sql as ref
+from vitrine.plans import tables_sql as ref
 
 
 def test_daily_distinct_customers_within_error(spark, sf001):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from vitrine.plans import gold, reference_sql as ref, silver
+from vitrine.plans import gold, tables_sql as ref, silver
 
 CASES = [
     ("silver_customers", silver.silver_customers, ref.SILVER_CUSTOMERS_SQL),

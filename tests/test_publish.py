@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from vitrine.operators.contracts import ContractViolation, silver_contract
 from vitrine.plans import layers
-from vitrine.plans import reference_sql as ref
+from vitrine.plans import tables_sql as ref
 from vitrine.plans.silver import Silver
 from vitrine.schemas import FEEDS
 

@@ -56,5 +56,5 @@ def test_schema_check_lists_the_raw_differences(spark, sf001):
 
 
 def test_materialized_table_reads_back(spark, sf001):
-    from vitrine.plans import reference_sql
-    assert_same(steps.materialize(spark, sf001), duck(sf001), reference_sql.FCT_RECEITA_DIARIA_SQL)
+    from vitrine.plans import tables_sql
+    assert_same(steps.materialize(spark, sf001), duck(sf001), tables_sql.FCT_RECEITA_DIARIA_SQL)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
-from vitrine.plans import profiling_sql, reference_sql
+from vitrine.plans import profiling_sql, tables_sql
 from vitrine.sources.feeds import read_feed
 from vitrine.streaming import monitor, upsert
 
@@ -23,7 +23,7 @@ def test_upsert_restarted_midway_equals_batch_cleaning(spark, sf0001, scratch):
     upsert.upsert_orders(spark, stream_dir, sf0001, work).count()
     write_dates(spark, sf0001, "orders", stream_dir, ["2026-01-03", "2026-01-04", "2026-01-05"])
     final = upsert.upsert_orders(spark, stream_dir, sf0001, work)
-    assert_same(final, duck(sf0001), reference_sql.SILVER_ORDERS_SQL)
+    assert_same(final, duck(sf0001), tables_sql.SILVER_ORDERS_SQL)
 
 
 def test_monitor_restarted_midway_equals_batch_report(spark, sf0001, scratch):

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # part of the published data contract, so downstream readers match on it.
 UNKNOWN = "Desconhecido"
 
-# Reference instant for "is this timestamp in the future?" and the extraction
+# The instant that decides "is this timestamp in the future?", and the extraction
 # date landed by default.  Jobs take both as parameters and read them once.
 DEFAULT_AS_OF = "2026-01-06 00:00:00"
 DEFAULT_RUN_DATE = "2026-01-06"

@@ -16,6 +16,7 @@ from vitrine.functions import money, money_avg, money_sum
 from vitrine.plans.gold import Gold
 from vitrine.schemas import CANCELED
 
+
 def valid() -> Column:
     """Orders that count as sales: every status but cancelled (unknown included)."""
     return F.col("order_status") != F.lit(CANCELED)

@@ -1,13 +1,13 @@
 """Reporting marts and history reports written as SQL for DuckDB.
 
 Each statement extends the cleaned-table and fact definitions of
-``reference_sql.silver_ctes`` with the report's own query.
+``tables_sql.silver_ctes`` with the report's own query.
 """
 
 from __future__ import annotations
 
 from vitrine.config import DEFAULT_AS_OF
-from vitrine.plans.reference_sql import _money_avg, _money_sum, _strip, _title, _upper, silver_ctes
+from vitrine.plans.tables_sql import _money_avg, _money_sum, _strip, _title, _upper, silver_ctes
 from vitrine.schemas import FEEDS
 
 _VALID = "order_status <> 'Canceled'"
@@ -210,7 +210,7 @@ from v"""
 
 
 def _first_last_sql(as_of: str = DEFAULT_AS_OF) -> str:
-    from vitrine.plans.reference_sql import silver_orders_sql
+    from vitrine.plans.tables_sql import silver_orders_sql
     return f"""
 select f.order_id, f.order_status as first_status, f.data_extracao as first_date,
        l.order_status as last_status, l.data_extracao as last_date,
@@ -269,7 +269,7 @@ def _audit(resource: str, rules: list[tuple[str, str, str]], as_of: str) -> str:
 
 
 def cleaning_audit_sql(as_of: str = DEFAULT_AS_OF) -> str:
-    from vitrine.plans.reference_sql import silver_orders_sql
+    from vitrine.plans.tables_sql import silver_orders_sql
 
     def future(c):
         return f"try_cast(nullif(trim({c}), '') as timestamp) > timestamp '{as_of}'"

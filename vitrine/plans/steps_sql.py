@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from vitrine.config import DEFAULT_AS_OF
 from vitrine.plans.bronze_sql import parsed_pages_sql
-from vitrine.plans.reference_sql import (
+from vitrine.plans.tables_sql import (
     FCT_RECEITA_DIARIA_SQL,
     _strip,
     _title,
