@@ -32,6 +32,8 @@ CASES = [
     ("duplicate_conflict_report", history.duplicate_conflict_report,
      ref.DUPLICATE_CONFLICT_REPORT_SQL),
     ("cleaning_audit", history.cleaning_audit, ref.CLEANING_AUDIT_SQL),
+    ("freight_share_by_route", marts.freight_share_by_route, ref.FREIGHT_SHARE_BY_ROUTE_SQL),
+    ("order_status_funnel", marts.order_status_funnel, ref.ORDER_STATUS_FUNNEL_SQL),
 ]
 
 

@@ -33,7 +33,8 @@ REPORTS = {
                  "payment_type_daily_mix", "order_payment_reconciliation",
                  "orphan_reference_report", "monthly_revenue", "cohort_retention",
                  "revenue_rolling_7d", "seller_customer_state_flows", "installment_profile",
-                 "approx_daily_distinct_customers", "approx_top_sellers"]),
+                 "approx_daily_distinct_customers", "approx_top_sellers",
+                 "freight_share_by_route", "order_status_funnel"]),
         (history, ["order_status_history", "snapshot_change_log", "customer_history_scd2",
                    "lost_update_report", "late_arrival_report", "duplicate_conflict_report",
                    "cleaning_audit"]),

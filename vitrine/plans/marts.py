@@ -224,6 +224,31 @@ def approx_top_sellers_of(lines: DataFrame, share: float = 0.05) -> DataFrame:
             .withColumn("total_lines", F.lit(total).cast("bigint")))
 
 
+def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
+                              dim_customers: DataFrame) -> DataFrame:
+    """Freight against product value per (seller state, customer state) route."""
+    sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
+    customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
+    per_route = (lines.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
+                 .groupBy("seller_state", "customer_state").agg(
+                     F.count(F.lit(1)).alias("lines"),
+                     money_sum("valor_item").alias("product_value"),
+                     money_sum(F.coalesce(F.col("freight_value"), F.lit(0.0))).alias("freight")))
+    return per_route.withColumn("freight_share", F.try_divide(
+        F.col("freight"), F.when(F.col("product_value") != 0, F.col("product_value"))))
+
+
+def order_status_funnel_of(latest_orders: DataFrame) -> DataFrame:
+    """Per purchase month, dated orders by their latest known status."""
+    dated = latest_orders.where(F.col("purchase_ts").isNotNull())
+    month = F.trunc(F.to_date("purchase_ts"), "month").cast("date")
+    per_status = dated.groupBy(month.alias("month"), "order_status").agg(
+        F.count(F.lit(1)).alias("orders"))
+    # One row per (month, status) here, so the per-month window holds a handful of rows.
+    total = F.sum("orders").over(Window.partitionBy("month"))
+    return per_status.withColumn("share", F.col("orders") / total)
+
+
 # Query entry points: (spark, source folder) -> report.
 
 def seller_daily_sales(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -318,3 +343,15 @@ def approx_top_sellers(spark: SparkSession, source: str, as_of: str = DEFAULT_AS
                        share: float = 0.05) -> DataFrame:
     """Sellers that carry at least ``share`` of the valid order lines."""
     return approx_top_sellers_of(_valid_lines(Gold(spark, source, as_of)), share)
+
+
+def freight_share_by_route(spark: SparkSession, source: str,
+                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Freight as a share of product value on each seller-to-customer state route."""
+    g = Gold(spark, source, as_of)
+    return freight_share_by_route_of(_valid_lines(g), g.dim_sellers, g.dim_customers)
+
+
+def order_status_funnel(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders per purchase month by latest status (later cancellations included)."""
+    return order_status_funnel_of(Gold(spark, source, as_of).silver.orders_keep_last)

@@ -304,3 +304,27 @@ def cleaning_audit_sql(as_of: str = DEFAULT_AS_OF) -> str:
 
 
 CLEANING_AUDIT_SQL = cleaning_audit_sql()
+
+
+FREIGHT_SHARE_BY_ROUTE_SQL = _with(f"""
+select seller_state, customer_state, lines, product_value, freight,
+       freight / nullif(product_value, 0) as freight_share
+from (select s.state as seller_state, c.state as customer_state, count(*) as lines,
+             {_money_sum('l.valor_item')} as product_value,
+             {_money_sum('coalesce(l.freight_value, 0)')} as freight
+      from fct_order_items l left join s_sellers s on l.seller_id = s.seller_id
+      left join dim_customers c on l.customer_id = c.customer_id
+      where l.{_VALID} group by 1, 2)""")
+
+
+def _funnel_sql(as_of: str = DEFAULT_AS_OF) -> str:
+    from vitrine.plans.tables_sql import silver_orders_sql
+    return f"""
+select month, order_status, orders, orders / sum(orders) over (partition by month) as share
+from (select cast(date_trunc('month', purchase_ts) as date) as month, order_status,
+             count(*) as orders
+      from ({silver_orders_sql(as_of, order='data_extracao desc, _seq desc')})
+      where purchase_ts is not null group by 1, 2)"""
+
+
+ORDER_STATUS_FUNNEL_SQL = _funnel_sql()
