@@ -44,3 +44,15 @@ def test_build_silver_publishes_all_tables(spark, sf001, scratch):
         rows_in = con.execute(f"select count(*) from {feed.table}").fetchone()[0]
         rows_out = con.execute(f"select count(distinct {feed.key}) from {feed.table}").fetchone()[0]
         assert summary[resource] == (rows_in, rows_out)
+
+
+def test_gold_from_published_silver_equals_gold_from_raw(spark, sf001, scratch):
+    from vitrine.plans import gold
+    from vitrine.plans.silver import PublishedSilver
+
+    layers.build_silver(spark, sf001, scratch).collect()
+    published = gold.Gold(spark, sf001, silver=PublishedSilver(spark, scratch, sf001))
+    assert_same(published.fct_receita_diaria, duck(sf001), ref.FCT_RECEITA_DIARIA_SQL)
+    summary = {r.model: r.rows for r in
+               layers.build_gold(spark, sf001, scratch, from_published=True).collect()}
+    assert summary["fct_receita_diaria"] == published.fct_receita_diaria.count()

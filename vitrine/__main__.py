@@ -2,7 +2,7 @@
 
     python -m vitrine daily-batch --api-log DIR --lake DIR [--run-date D] [--as-of TS]
     python -m vitrine build-silver --source DIR --lake DIR [--as-of TS]
-    python -m vitrine build-gold --source DIR --lake DIR [--as-of TS]
+    python -m vitrine build-gold --source DIR --lake DIR [--as-of TS] [--from-published]
     python -m vitrine report NAME --source DIR [--limit N]
 
 ``--source`` is a folder with one ``bronze_<resource>.parquet`` dataset per
@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=DEFAULT_AS_OF)
     parser.add_argument("--master")
     parser.add_argument("--limit", type=int, default=50)
+    parser.add_argument("--from-published", action="store_true",
+                        help="build gold from the silver tables published under --lake")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "daily-batch":
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "build-silver":
         layers.build_silver(spark, args.source, args.lake, args.as_of).show()
     elif args.command == "build-gold":
-        layers.build_gold(spark, args.source, args.lake, args.as_of).show(50, False)
+        layers.build_gold(spark, args.source, args.lake, args.as_of,
+                          from_published=args.from_published).show(50, False)
     else:
         if args.name not in REPORTS:
             parser.error(f"unknown report; choose from {', '.join(sorted(REPORTS))}")

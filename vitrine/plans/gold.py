@@ -158,8 +158,9 @@ def daily_revenue(fct_orders: DataFrame) -> DataFrame:
 class Gold:
     """All gold models of one source folder, built lazily from one ``Silver``."""
 
-    def __init__(self, spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF):
-        self.silver = Silver(spark, source, as_of)
+    def __init__(self, spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF,
+                 silver: Silver | None = None):
+        self.silver = silver or Silver(spark, source, as_of)
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:

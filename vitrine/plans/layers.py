@@ -17,6 +17,7 @@ from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.operators.contracts import assert_contract, silver_contract
 from vitrine.plans import gold as g
 from vitrine.plans.silver import (
+    PublishedSilver,
     clean_customers,
     clean_order_items,
     clean_orders,
@@ -94,14 +95,18 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
 
 
 def build_gold(spark: SparkSession, source: str, lake: str | None = None,
-               as_of: str = DEFAULT_AS_OF, database: str = "gold") -> DataFrame:
+               as_of: str = DEFAULT_AS_OF, database: str = "gold",
+               from_published: bool = False) -> DataFrame:
     """Build six staging views, three dimensions and three facts, each rebuilt whole.
 
     Models are built after the models they read: staging views first, then
     dimensions and facts, each stored table read back for its dependants.
+    With ``from_published`` the cleaned tables are read from ``lake/silver``
+    (as ``build_silver`` published them) instead of cleaning ``source`` again.
     """
     lake = lake or fresh_dir(spark, "lake")
-    models = g.Gold(spark, source, as_of)
+    silver = PublishedSilver(spark, lake, source, as_of) if from_published else None
+    models = g.Gold(spark, source, as_of, silver=silver)
     built: dict[str, tuple[str, DataFrame]] = {}
     for name in g.Gold.VIEWS:
         built[name] = ("view", materialize(models.model(name), name, "view"))

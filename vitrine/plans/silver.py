@@ -188,6 +188,32 @@ class Silver:
         return getattr(self, resource)
 
 
+class PublishedSilver(Silver):
+    """The cleaned tables as a previous run published them under ``lake``.
+
+    Downstream jobs read these instead of cleaning the raw feeds again;
+    ``source`` is still used where raw rows are needed (history reports).
+    """
+
+    def __init__(self, spark: SparkSession, lake: str, source: str | None = None,
+                 as_of: str = DEFAULT_AS_OF):
+        super().__init__(spark, source or "", as_of)
+        self.lake = lake.rstrip("/")
+
+    def _published(self, resource: str) -> DataFrame:
+        schema = FEEDS[resource].silver_schema
+        return (self.spark.read.schema(schema).parquet(f"{self.lake}/silver/{resource}")
+                .select(*schema.fieldNames()))
+
+    customers = property(lambda self: self._get("customers", lambda: self._published("customers")))
+    sellers = property(lambda self: self._get("sellers", lambda: self._published("sellers")))
+    products = property(lambda self: self._get("products", lambda: self._published("products")))
+    orders = property(lambda self: self._get("orders", lambda: self._published("orders")))
+    order_items = property(lambda self: self._get("order_items",
+                                                  lambda: self._published("order_items")))
+    payments = property(lambda self: self._get("payments", lambda: self._published("payments")))
+
+
 # Query entry points: (spark, source folder) -> cleaned table.
 
 def silver_customers(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
