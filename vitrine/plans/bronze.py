@@ -18,7 +18,7 @@ from vitrine.config import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from vitrine.schemas import FEEDS
 from vitrine.sources.api_pages import parse_pages, window_health
 from vitrine.sources.feeds import read_api_pages, read_feed, read_snapshot_range
-from vitrine.sources.lake import read_table, register_table, write_partitioned
+from vitrine.sources.lake import ensure_database, read_table, register_table, write_partitioned
 
 
 class IncompleteExtraction(Exception):
@@ -86,7 +86,7 @@ def land_bronze(spark: SparkSession, api_source: str, lake: str,
     todo = [r for r in (resources or list(FEEDS)) if r in FEEDS]
     done = landed_resources(spark, lake, run_date) if resume else set()
     pending = [r for r in todo if r not in done]
-    spark.sql("CREATE DATABASE IF NOT EXISTS `bronze`")
+    ensure_database(spark, "bronze", bronze_root(lake))
     # Resources are independent, so their Spark jobs are submitted side by side;
     # a failing resource writes nothing and is reported after the others finish.
     failures: list[Exception] = []

@@ -27,7 +27,13 @@ from vitrine.plans.silver import (
 )
 from vitrine.schemas import FEEDS
 from vitrine.sources.feeds import read_feed
-from vitrine.sources.lake import materialize, read_table, register_table, write_partitioned
+from vitrine.sources.lake import (
+    ensure_database,
+    materialize,
+    read_table,
+    register_table,
+    write_partitioned,
+)
 
 
 def silver_path(lake: str, resource: str) -> str:
@@ -119,7 +125,7 @@ def build_gold(spark: SparkSession, source: str, lake: str | None = None,
         "fct_orders": g.build_fct_orders(stg["stg_orders"], stg["stg_order_items"],
                                          stg["stg_payments"]),
     }
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database, f"{lake.rstrip('/')}/gold")
     # These five tables read only the staging views, so they are written side by side.
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         stored = {name: pool.submit(materialize, df, name, "table", gold_path(lake, name), database)

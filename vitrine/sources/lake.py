@@ -42,12 +42,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the catalog database if needed, located in the lake (not the working folder)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str,
                    schema: StructType, partition_cols: list[str] | None = None) -> str:
     """Point ``database.table`` at the folder and pick up its partitions."""
     quoted = f"`{database}`.`{table}`"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database, path.rstrip("/").rsplit("/", 1)[0])
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     partitioned = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE {quoted} ({cols}) USING parquet{partitioned} LOCATION '{path}'")
