@@ -218,7 +218,10 @@ def approx_top_sellers_of(lines: DataFrame, share: float = 0.05) -> DataFrame:
     it saw; the counts are exact, which is within any stated error.  Only the
     total line count reaches the driver, to set the threshold.
     """
-    per_seller = lines.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    # One pass over the lines: the per-seller counts (one row per seller) are
+    # kept, so the threshold and the report both read them.
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines_estimate")).persist()
     total = per_seller.agg(F.sum("lines_estimate")).first()[0] or 0
     return (per_seller.where(F.col("lines_estimate") >= F.lit(share * total))
             .withColumn("total_lines", F.lit(total).cast("bigint")))
