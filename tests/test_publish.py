@@ -56,3 +56,21 @@ def test_gold_from_published_silver_equals_gold_from_raw(spark, sf001, scratch):
     summary = {r.model: r.rows for r in
                layers.build_gold(spark, sf001, scratch, from_published=True).collect()}
     assert summary["fct_receita_diaria"] == published.fct_receita_diaria.count()
+
+
+def test_build_silver_stops_at_the_first_failing_table(spark, sf001, scratch):
+    from vitrine.sources.feeds import read_feed
+
+    # Made-up damage for the test: every product loses its weight, so products fail.
+    folder = os.path.join(scratch, "src")
+    for resource, feed in FEEDS.items():
+        df = read_feed(spark, sf001, resource)
+        if resource == "products":
+            df = df.withColumn("weight_g", F.lit(None).cast("bigint"))
+        df.write.parquet(os.path.join(folder, f"{feed.table}.parquet"))
+    lake = os.path.join(scratch, "lake")
+    with pytest.raises(ContractViolation) as err:
+        layers.build_silver(spark, folder, lake)
+    assert err.value.table == "silver_products"
+    written = sorted(os.listdir(os.path.join(lake, "silver")))
+    assert written == ["customers", "sellers"]

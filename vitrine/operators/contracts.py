@@ -203,14 +203,19 @@ class ContractViolation(Exception):
         super().__init__(f"{table} failed its contract: {lines}")
 
 
-def assert_contract(df: DataFrame, contract: Contract) -> None:
-    """Evaluate the contract and raise with the full report if anything fails.
+def contract_report(df: DataFrame, contract: Contract) -> list[tuple]:
+    """Every failing (column, check, count); empty when the table passes.
 
     Only the per-check counts reach the driver (a handful of rows).
     """
-    report = [tuple(r) for r in failure_counts(df, contract).collect()]
+    return sorted(tuple(r) for r in failure_counts(df, contract).collect())
+
+
+def assert_contract(df: DataFrame, contract: Contract) -> None:
+    """Evaluate the contract and raise with the full report if anything fails."""
+    report = contract_report(df, contract)
     if report:
-        raise ContractViolation(contract.table, sorted(report))
+        raise ContractViolation(contract.table, report)
 
 
 def silver_contracts(as_of: str) -> dict[str, Contract]:

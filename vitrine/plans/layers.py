@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, fresh_dir
-from vitrine.operators.contracts import assert_contract, silver_contract
+from vitrine.operators.contracts import (
+    ContractViolation,
+    assert_contract,
+    contract_report,
+    silver_contract,
+)
 from vitrine.plans import gold as g
 from vitrine.plans.silver import (
     PublishedSilver,
@@ -69,30 +74,51 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
                  as_of: str = DEFAULT_AS_OF, database: str = "silver") -> DataFrame:
     """Clean, validate and publish the six tables in dependency order.
 
-    Stops at the first table that fails its contract (raising); tables
-    published before it stay published.  Orders are repaired against the
-    customers published by this same run.  Returns rows read and written.
+    All six tables are cleaned and validated side by side (orders are
+    repaired against the cleaned customers of this run).  Tables before the
+    first one, in dependency order, that fails its contract are then
+    published, again side by side, and the job raises for the failing table:
+    the same end state as publishing one table after the other and stopping
+    at the first failure.  Returns rows read and rows written per table.
     """
     lake = lake or fresh_dir(spark, "lake")
-    published: dict[str, DataFrame] = {}
-    bronze: dict[str, DataFrame] = {}
-    for resource, feed in FEEDS.items():
-        bronze[resource] = raw = read_feed(spark, source, resource)
-        if resource == "customers":
-            cleaned = clean_customers(raw, as_of)
-        elif resource == "sellers":
-            cleaned = clean_sellers(raw)
-        elif resource == "products":
-            cleaned = clean_products(raw)
-        elif resource == "orders":
-            cleaned = clean_orders(raw, published["customers"], as_of)
-        elif resource == "order_items":
-            cleaned = clean_order_items(raw)
-        else:
-            cleaned = clean_payments(raw)
-        published[resource] = publish_validated(
-            cleaned, silver_contract(feed, as_of), silver_path(lake, resource), ["data_extracao"],
-            database, resource)
+    bronze = {r: read_feed(spark, source, r) for r in FEEDS}
+    customers = clean_customers(bronze["customers"], as_of).persist()
+    cleaners = {
+        "customers": lambda: customers,
+        "sellers": lambda: clean_sellers(bronze["sellers"]),
+        "products": lambda: clean_products(bronze["products"]),
+        "orders": lambda: clean_orders(bronze["orders"], customers, as_of),
+        "order_items": lambda: clean_order_items(bronze["order_items"]),
+        "payments": lambda: clean_payments(bronze["payments"]),
+    }
+    cleaned = {r: build().persist() for r, build in cleaners.items()}
+    contracts = {r: silver_contract(feed, as_of) for r, feed in FEEDS.items()}
+    try:
+        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+            reports = dict(zip(FEEDS, pool.map(
+                lambda r: contract_report(cleaned[r], contracts[r]), FEEDS)))
+        failing = next((r for r in FEEDS if reports[r]), None)
+        order = list(FEEDS)
+        publish = order[:order.index(failing)] if failing else order
+
+        def write(resource: str) -> None:
+            path = silver_path(lake, resource)
+            write_partitioned(cleaned[resource], path, ["data_extracao"], replace="table")
+            register_table(spark, database, resource, path, cleaned[resource].schema,
+                           ["data_extracao"])
+
+        ensure_database(spark, database, f"{lake.rstrip('/')}/silver")
+        with ThreadPoolExecutor(max_workers=max(1, len(publish))) as pool:
+            list(pool.map(write, publish))
+    finally:
+        for df in cleaned.values():
+            df.unpersist()
+        customers.unpersist()
+    if failing:
+        raise ContractViolation(contracts[failing].table, reports[failing])
+    published = {r: read_table(spark, silver_path(lake, r), FEEDS[r].silver_schema)
+                 for r in FEEDS}
     rows_in = _union([bronze[r].agg(F.count(F.lit(1)).alias("rows_in"))
                       .select(F.lit(r).alias("table_name"), "rows_in") for r in FEEDS])
     rows_out = _union([published[r].agg(F.count(F.lit(1)).alias("rows_out"))
