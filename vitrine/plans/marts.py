@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, UNKNOWN
 from vitrine.functions import money, money_avg, money_sum
+from vitrine.operators.skew import salted_join
 from vitrine.plans.gold import Gold
 from vitrine.schemas import CANCELED
 
@@ -84,11 +85,19 @@ def customer_lifetime_summary_of(orders: DataFrame) -> DataFrame:
 
 
 def state_daily_revenue_of(orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Valid orders, distinct customers and revenue per customer state and day.
+
+    Orders are first reduced to one row per (customer, day), which also folds
+    the unknown customer, a possibly dominant key, into one row per day before
+    the join to the dimension.
+    """
+    per_customer_day = orders.where(valid()).groupBy("customer_id", "dt_pedido").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(money("valor_pedido")).alias("_revenue"))
     states = dim_customers.select("customer_id", "state")
-    return (orders.where(valid()).join(states, "customer_id", "left")
-            .groupBy("state", "dt_pedido").agg(
-                F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
-                money_sum("valor_pedido").alias("revenue")))
+    joined = salted_join(per_customer_day, states, "customer_id", [UNKNOWN], ["dt_pedido"])
+    return joined.groupBy("state", "dt_pedido").agg(
+        F.sum("_orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("_revenue").cast("double").alias("revenue"))
 
 
 def payment_type_daily_mix_of(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
@@ -160,12 +169,20 @@ def revenue_rolling_7d_of(daily: DataFrame) -> DataFrame:
 
 def seller_customer_state_flows_of(lines: DataFrame, dim_sellers: DataFrame,
                                    dim_customers: DataFrame) -> DataFrame:
+    """Lines, distinct orders and revenue per (seller state, customer state).
+
+    Lines are first reduced to one row per (order, seller); the unknown
+    customer keeps all of its orders, so its join is salted.
+    """
+    per_order_seller = lines.groupBy("order_id", "seller_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(money("valor_item")).alias("_revenue"))
     sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
-    return (lines.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
-            .groupBy("seller_state", "customer_state").agg(
-                F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
-                money_sum("valor_item").alias("revenue")))
+    with_seller = per_order_seller.join(sellers, "seller_id", "left")
+    both = salted_join(with_seller, customers, "customer_id", [UNKNOWN], ["order_id", "seller_id"])
+    return both.groupBy("seller_state", "customer_state").agg(
+        F.sum("_lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.sum("_revenue").cast("double").alias("revenue"))
 
 
 def installment_profile_of(stg_payments: DataFrame) -> DataFrame:
@@ -229,14 +246,21 @@ def approx_top_sellers_of(lines: DataFrame, share: float = 0.05) -> DataFrame:
 
 def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
                               dim_customers: DataFrame) -> DataFrame:
-    """Freight against product value per (seller state, customer state) route."""
+    """Freight against product value per (seller state, customer state) route.
+
+    Lines are first summed per (seller, customer), so a dominant seller or the
+    unknown customer reaches the dimension joins as a few rows.
+    """
+    pairs = lines.groupBy("seller_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(money("valor_item")).alias("_value"),
+        F.sum(money(F.coalesce(F.col("freight_value"), F.lit(0.0)))).alias("_freight"))
     sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
-    per_route = (lines.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
-                 .groupBy("seller_state", "customer_state").agg(
-                     F.count(F.lit(1)).alias("lines"),
-                     money_sum("valor_item").alias("product_value"),
-                     money_sum(F.coalesce(F.col("freight_value"), F.lit(0.0))).alias("freight")))
+    routed = salted_join(pairs.join(sellers, "seller_id", "left"), customers, "customer_id",
+                         [UNKNOWN], ["seller_id"])
+    per_route = routed.groupBy("seller_state", "customer_state").agg(
+        F.sum("_lines").alias("lines"), F.sum("_value").cast("double").alias("product_value"),
+        F.sum("_freight").cast("double").alias("freight"))
     return per_route.withColumn("freight_share", F.try_divide(
         F.col("freight"), F.when(F.col("product_value") != 0, F.col("product_value"))))
 
