@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import UNKNOWN
+from vitrine.operators.skew import salted_join
 
 ORDERING = ("data_extracao", "_seq")
 
@@ -37,16 +38,17 @@ def repair_orphan_keys(child: DataFrame, column: str, parent_keys: DataFrame,
     """Replace a foreign key that no parent row has (or NULL) by ``sentinel``.
 
     A left join against the distinct parent keys: row count and order of
-    columns are unchanged.  Spark picks the join strategy from the sizes it
-    sees at run time.
+    columns are unchanged.  Rows with a NULL key, which a shuffle would send
+    to a single task, are spread over all tasks by a salt.
     """
     parent_column = parent_column or column
-    keys = parent_keys.select(F.col(parent_column).alias("_parent_key")).distinct()
+    keys = (parent_keys.select(F.col(parent_column).alias(column)).distinct()
+            .withColumn("_found", F.lit(True)))
     cols = child.columns
-    joined = child.join(keys, child[column] == keys["_parent_key"], "left")
+    joined = salted_join(child, keys, column, [], spread_by=cols)
     return joined.select(*[
-        F.coalesce(F.col("_parent_key"), F.lit(sentinel)).alias(column) if c == column
-        else child[c] for c in cols
+        F.when(F.col("_found"), F.col(column)).otherwise(F.lit(sentinel)).alias(column)
+        if c == column else F.col(c) for c in cols
     ])
 
 
