@@ -34,6 +34,8 @@ CASES = [
     ("cleaning_audit", history.cleaning_audit, ref.CLEANING_AUDIT_SQL),
     ("freight_share_by_route", marts.freight_share_by_route, ref.FREIGHT_SHARE_BY_ROUTE_SQL),
     ("order_status_funnel", marts.order_status_funnel, ref.ORDER_STATUS_FUNNEL_SQL),
+    ("price_realization_by_category", marts.price_realization_by_category,
+     ref.PRICE_REALIZATION_BY_CATEGORY_SQL),
 ]
 
 

@@ -265,6 +265,37 @@ def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
         F.col("freight"), F.when(F.col("product_value") != 0, F.col("product_value"))))
 
 
+def price_realization_by_category_of(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """What lines sold for against the catalogue base price, per category.
+
+    Lines are first reduced to one row per (product, price) with their count,
+    units and value, so a best-selling product reaches the product join as a
+    few rows.  ``list_revenue`` is the base price times units over lines whose
+    product has a base price, and ``revenue`` is what those same lines sold
+    for; ``realization`` is their ratio.
+    """
+    per_price = lines.groupBy("product_id", "price").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"),
+        F.sum(money("valor_item")).alias("_value"))
+    prices = dim_products.select("product_id", F.col("category").alias("_category"), "base_price")
+    joined = per_price.join(prices, "product_id", "left").withColumn(
+        "category", F.coalesce(F.col("_category"), F.lit(UNKNOWN)))
+    priced = F.col("base_price").isNotNull()
+    per_category = joined.groupBy("category").agg(
+        F.sum("_n").alias("lines"),
+        F.coalesce(F.sum(F.when(priced, F.col("_n"))), F.lit(0)).alias("priced_lines"),
+        F.coalesce(F.sum(F.when(F.col("price") < F.col("base_price"), F.col("_n"))), F.lit(0))
+        .alias("below_list_lines"),
+        F.coalesce(F.sum(F.when(F.col("price") > F.col("base_price"), F.col("_n"))), F.lit(0))
+        .alias("above_list_lines"),
+        F.sum("_units").alias("units"),
+        F.sum(F.when(priced, F.col("_value"))).cast("double").alias("revenue"),
+        F.sum(F.when(priced, money("base_price") * F.col("_units"))).cast("double")
+        .alias("list_revenue"))
+    return per_category.withColumn("realization", F.try_divide(
+        F.col("revenue"), F.when(F.col("list_revenue") != 0, F.col("list_revenue"))))
+
+
 def order_status_funnel_of(latest_orders: DataFrame) -> DataFrame:
     """Per purchase month, dated orders by their latest known status."""
     dated = latest_orders.where(F.col("purchase_ts").isNotNull())
@@ -382,3 +413,10 @@ def freight_share_by_route(spark: SparkSession, source: str,
 def order_status_funnel(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Orders per purchase month by latest status (later cancellations included)."""
     return order_status_funnel_of(Gold(spark, source, as_of).silver.orders_keep_last)
+
+
+def price_realization_by_category(spark: SparkSession, source: str,
+                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sold price against base price per product category, over non-cancelled lines."""
+    g = Gold(spark, source, as_of)
+    return price_realization_by_category_of(_valid_lines(g), g.dim_products)

@@ -328,3 +328,19 @@ from (select cast(date_trunc('month', purchase_ts) as date) as month, order_stat
 
 
 ORDER_STATUS_FUNNEL_SQL = _funnel_sql()
+
+
+_BASE = "cast(case when not isnan(p.base_price) then p.base_price end as decimal(38,6))"
+
+PRICE_REALIZATION_BY_CATEGORY_SQL = _with(f"""
+select category, lines, priced_lines, below_list_lines, above_list_lines, units, revenue,
+       list_revenue, revenue / nullif(list_revenue, 0) as realization
+from (select coalesce(p.category, 'Desconhecido') as category, count(*) as lines,
+             count(p.base_price) as priced_lines,
+             count(*) filter (where l.price < p.base_price) as below_list_lines,
+             count(*) filter (where l.price > p.base_price) as above_list_lines,
+             sum(l.quantity) as units,
+             {_money_sum('case when p.base_price is not null then l.valor_item end')} as revenue,
+             cast(sum({_BASE} * l.quantity) as double) as list_revenue
+      from fct_order_items l left join s_products p on l.product_id = p.product_id
+      where l.{_VALID} group by 1)""")
