@@ -56,3 +56,18 @@ def test_random_graphs_match_union_find(spark):
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
            for r in resolve_identities(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == brute_force(rows)
+
+
+def test_long_chain_settles_within_the_round_limit(spark):
+    # Made-up customers linked in one chain of 300: neighbours alternately share an
+    # e-mail or a (name, city).  Plain min-label propagation would need about 300 rounds.
+    rows = []
+    for i in range(300):
+        email = f"m{i // 2}@x.com" if i % 2 == 0 else f"m{(i - 1) // 2}@x.com"
+        name = f"N{(i + 1) // 2}"
+        rows.append((f"k{i:04d}", name, email, "RIO", "RJ"))
+    rows.append(("z0000", "Solo", "solo@x.com", "SP", "SP"))
+    got = {r.customer_id: (r.cluster_id, r.cluster_size)
+           for r in resolve_identities(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_force(rows)
+    assert got["k0299"] == ("k0000", 300) and got["z0000"] == ("z0000", 1)

@@ -5,8 +5,12 @@ to each other, so a value held by millions of records adds one edge per
 record instead of one per pair.  Components are found by min-label
 propagation on this record-group graph: each round a group takes the
 smallest label among its members and each record the smallest label among
-its groups.  Every round is two ``groupBy`` steps and a join; the labels are
-checkpointed each round so the plan does not grow with the number of rounds.
+its groups.  Each record then also takes its label's own label (pointer
+jumping), so a chain of n links settles in about log n rounds instead of n.
+A label is always a member of the record's component and never grows, and
+at the fixed point every component carries its smallest member, so the
+result is exact.  The labels are checkpointed each round so the plan does
+not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -29,9 +33,13 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
                        .agg(F.min("label").alias("group_label")))
         offered = (edges.join(group_label, group).groupBy(node)
                    .agg(F.min("group_label").alias("offered")))
-        updated = (labels.join(offered, node, "left")
+        stepped = (labels.join(offered, node, "left")
                    .select(node, F.least("label", F.coalesce("offered", "label")).alias("label"))
                    .checkpoint())
+        parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_grand"))
+        updated = (stepped.join(parents, F.col("label") == F.col("_parent"), "left")
+                   .select(node, F.least("label", F.coalesce("_grand", "label")).alias("label"))
+                   .checkpoint())
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), node)
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = updated
