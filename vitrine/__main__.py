@@ -35,7 +35,7 @@ REPORTS = {
                  "revenue_rolling_7d", "seller_customer_state_flows", "installment_profile",
                  "approx_daily_distinct_customers", "approx_top_sellers",
                  "freight_share_by_route", "order_status_funnel",
-                 "price_realization_by_category"]),
+                 "price_realization_by_category", "repeat_purchase_lag"]),
         (history, ["order_status_history", "snapshot_change_log", "customer_history_scd2",
                    "lost_update_report", "late_arrival_report", "duplicate_conflict_report",
                    "cleaning_audit"]),

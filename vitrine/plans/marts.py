@@ -153,6 +153,32 @@ def cohort_retention_of(orders: DataFrame) -> DataFrame:
         (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
+def repeat_purchase_lag_of(orders: DataFrame) -> DataFrame:
+    """Days from each customer's first purchase day to the next, per first-purchase month.
+
+    Valid orders of known customers are reduced to distinct (customer, day)
+    pairs, which Spark combines on the map side, then to each customer's two
+    earliest days.  ``row_number() <= 2`` runs as a per-task group limit
+    before the shuffle, so a customer with millions of orders ships at most
+    two rows per task.  A second order on the first day is not a repeat.
+    """
+    days = (orders.where(valid() & (F.col("customer_id") != UNKNOWN))
+            .select("customer_id", "dt_pedido").distinct())
+    w = Window.partitionBy("customer_id").orderBy("dt_pedido")
+    earliest = days.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
+    per_customer = earliest.groupBy("customer_id").agg(
+        F.min("dt_pedido").alias("first_day"),
+        F.max(F.when(F.col("_n") == 2, F.col("dt_pedido"))).alias("second_day"))
+    lag = F.datediff("second_day", "first_day")
+    return per_customer.groupBy(F.trunc("first_day", "month").cast("date").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("second_day").alias("repeat_customers"),
+        (F.count("second_day") / F.count(F.lit(1))).alias("repeat_rate"),
+        F.avg(lag).alias("avg_days_to_repeat"),
+        F.count_if(lag <= 30).alias("repeat_within_30d"),
+        F.count_if(lag <= 90).alias("repeat_within_90d"))
+
+
 def revenue_rolling_7d_of(daily: DataFrame) -> DataFrame:
     """Trailing seven-calendar-day sums over the daily table.
 
@@ -420,3 +446,8 @@ def price_realization_by_category(spark: SparkSession, source: str,
     """Sold price against base price per product category, over non-cancelled lines."""
     g = Gold(spark, source, as_of)
     return price_realization_by_category_of(_valid_lines(g), g.dim_products)
+
+
+def repeat_purchase_lag(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How many customers of each first-purchase month came back, and how soon."""
+    return repeat_purchase_lag_of(Gold(spark, source, as_of).fct_orders_per_order)

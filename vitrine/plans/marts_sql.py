@@ -344,3 +344,18 @@ from (select coalesce(p.category, 'Desconhecido') as category, count(*) as lines
              cast(sum({_BASE} * l.quantity) as double) as list_revenue
       from fct_order_items l left join s_products p on l.product_id = p.product_id
       where l.{_VALID} group by 1)""")
+
+REPEAT_PURCHASE_LAG_SQL = _with(f""",
+days as (select distinct customer_id, dt_pedido from fct_orders_per_order
+         where {_VALID} and customer_id <> 'Desconhecido'),
+ranked as (select customer_id, dt_pedido,
+                  row_number() over (partition by customer_id order by dt_pedido) as n from days),
+pc as (select customer_id, min(dt_pedido) as first_day,
+              max(case when n = 2 then dt_pedido end) as second_day
+       from ranked where n <= 2 group by customer_id)
+select cast(date_trunc('month', first_day) as date) as cohort, count(*) as customers,
+       count(second_day) as repeat_customers, count(second_day) / count(*) as repeat_rate,
+       avg(date_diff('day', first_day, second_day)) as avg_days_to_repeat,
+       count(*) filter (where date_diff('day', first_day, second_day) <= 30) as repeat_within_30d,
+       count(*) filter (where date_diff('day', first_day, second_day) <= 90) as repeat_within_90d
+from pc group by 1""")
