@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from vitrine.plans import profiling_sql, tables_sql
 from vitrine.sources.feeds import read_feed
-from vitrine.streaming import monitor, upsert
+from vitrine.streaming import monitor, revenue, upsert
 
 
 def write_dates(spark, source, resource, folder, dates):
@@ -36,3 +36,21 @@ def test_monitor_restarted_midway_equals_batch_report(spark, sf0001, scratch):
     # Running again with nothing new changes nothing.
     assert_same(monitor.monitor_orders(spark, stream_dir, work), duck(sf0001),
                 profiling_sql.CONTRACT_FAILURE_REPORT_SQL)
+
+
+def test_daily_revenue_corrects_days_when_lines_and_payments_arrive_late(spark, sf0001, scratch):
+    days = ["2026-01-01", "2026-01-02", "2026-01-03", "2026-01-04", "2026-01-05"]
+    folders = {r: os.path.join(scratch, r) for r in ("orders", "order_items", "payments")}
+    work = os.path.join(scratch, "work")
+    # First run: every order, but only the earliest lines and no payments yet.
+    write_dates(spark, sf0001, "orders", folders["orders"], days)
+    write_dates(spark, sf0001, "order_items", folders["order_items"], days[:2])
+    os.makedirs(folders["payments"], exist_ok=True)
+    revenue.daily_revenue_stream(spark, folders["orders"], folders["order_items"],
+                                 folders["payments"], sf0001, work).count()
+    # Second run, restarted from the checkpoint: the late lines and all payments.
+    write_dates(spark, sf0001, "order_items", folders["order_items"], days[2:])
+    write_dates(spark, sf0001, "payments", folders["payments"], days)
+    final = revenue.daily_revenue_stream(spark, folders["orders"], folders["order_items"],
+                                         folders["payments"], sf0001, work)
+    assert_same(final, duck(sf0001), tables_sql.FCT_RECEITA_DIARIA_PER_ORDER_SQL)

@@ -20,7 +20,8 @@ from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.plans.gold import build_fct_orders_per_order, daily_revenue, stage, stage_orders
 from vitrine.schemas import FEEDS
 from vitrine.sources.lake import read_table
-from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, write_batch
+from vitrine.streaming.common import (BATCH, latest_per_key, read_stream, run_until_drained,
+                                      write_batch)
 from vitrine.streaming.upsert import cleaner, insert_if_absent, published_customers
 
 STREAMED = ("orders", "order_items", "payments")
@@ -53,8 +54,15 @@ def daily_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, p
 
             # The three state tables are independent: their inserts run side by side.
             with ThreadPoolExecutor(max_workers=len(STREAMED)) as pool:
-                touched = [new.select("order_id") for new in pool.map(insert, STREAMED)]
-            ids = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
+                list(pool.map(insert, STREAMED))
+            # Order ids this batch inserted, read back from its own partitions
+            # rather than by cleaning and anti-joining the batch again.
+            ids = None
+            for r in STREAMED:
+                mine = (spark.read.schema(f"order_id string, {BATCH} bigint").parquet(state[r])
+                        .where(F.col(BATCH) == batch_id).select("order_id"))
+                ids = mine if ids is None else ids.unionByName(mine)
+            ids = ids.distinct()
             orders = stage_orders(current("orders"))
             days = (orders.join(ids, "order_id", "left_semi")
                     .where(F.col("dt_pedido").isNotNull()).select("dt_pedido").distinct())
