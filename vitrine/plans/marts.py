@@ -94,7 +94,7 @@ def state_daily_revenue_of(orders: DataFrame, dim_customers: DataFrame) -> DataF
     per_customer_day = orders.where(valid()).groupBy("customer_id", "dt_pedido").agg(
         F.count(F.lit(1)).alias("_orders"), F.sum(money("valor_pedido")).alias("_revenue"))
     states = dim_customers.select("customer_id", "state")
-    joined = salted_join(per_customer_day, states, "customer_id", [UNKNOWN], ["dt_pedido"])
+    joined = per_customer_day.join(states, "customer_id", "left")
     return joined.groupBy("state", "dt_pedido").agg(
         F.sum("_orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
         F.sum("_revenue").cast("double").alias("revenue"))
@@ -282,8 +282,7 @@ def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
         F.sum(money(F.coalesce(F.col("freight_value"), F.lit(0.0)))).alias("_freight"))
     sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
-    routed = salted_join(pairs.join(sellers, "seller_id", "left"), customers, "customer_id",
-                         [UNKNOWN], ["seller_id"])
+    routed = pairs.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
     per_route = routed.groupBy("seller_state", "customer_state").agg(
         F.sum("_lines").alias("lines"), F.sum("_value").cast("double").alias("product_value"),
         F.sum("_freight").cast("double").alias("freight"))
