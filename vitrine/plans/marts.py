@@ -45,9 +45,17 @@ def with_category(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def category_daily_sales_of(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
-    return with_category(lines, dim_products).groupBy("category", "dt_pedido").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
-        money_sum("valor_item").alias("revenue"))
+    """Lines, units and revenue per category and day.
+
+    Lines are first summed per (product, day), so a best-selling product
+    reaches the product join as one row per day.
+    """
+    per_product_day = lines.groupBy("product_id", "dt_pedido").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+        F.sum(money("valor_item")).alias("_revenue"))
+    return with_category(per_product_day, dim_products).groupBy("category", "dt_pedido").agg(
+        F.sum("_lines").alias("lines"), F.sum("_units").alias("units"),
+        F.sum("_revenue").cast("double").alias("revenue"))
 
 
 def top_products_by_category_of(lines: DataFrame, dim_products: DataFrame,
