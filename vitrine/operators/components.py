@@ -33,16 +33,19 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
                        .agg(F.min("label").alias("group_label")))
         offered = (edges.join(group_label, group).groupBy(node)
                    .agg(F.min("group_label").alias("offered")))
+        # Each row keeps the label it started the round with, so the
+        # convergence test needs no join back to the previous labels.
         stepped = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offered", "label")).alias("label"))
+                   .select(node, F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("offered", "label")).alias("label"))
                    .checkpoint())
         parents = stepped.select(F.col(node).alias("_parent"), F.col("label").alias("_grand"))
         updated = (stepped.join(parents, F.col("label") == F.col("_parent"), "left")
-                   .select(node, F.least("label", F.coalesce("_grand", "label")).alias("label"))
+                   .select(node, "_old",
+                           F.least("label", F.coalesce("_grand", "label")).alias("label"))
                    .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
+        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = updated.drop("_old")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
