@@ -1,5 +1,7 @@
 """A salted join returns exactly what the plain join returns."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vitrine.operators.skew import salted_join
@@ -43,3 +45,17 @@ def test_hot_rows_are_spread(spark):
             spark.conf.set(k, v)
     assert sum(r["count"] for r in tasks) == 500
     assert len(tasks) > 1
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(fact_keys=st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d"])), max_size=20),
+       dim_keys=st.lists(st.sampled_from(["a", "b", "c", "e"]), max_size=6),
+       hot=st.lists(st.sampled_from(["a", "b", "z"]), max_size=2),
+       buckets=st.integers(1, 5), how=st.sampled_from(["left", "inner"]))
+def test_any_salted_join_equals_plain_join(spark, fact_keys, dim_keys, hot, buckets, how):
+    fact = spark.createDataFrame([(f"f{i}", k) for i, k in enumerate(fact_keys)],
+                                 "fact_id string, key string")
+    dim = spark.createDataFrame([(k, f"v{i}") for i, k in enumerate(dim_keys)],
+                                "key string, label string")
+    salted = salted_join(fact, dim, "key", hot, ["fact_id"], how=how, buckets=buckets)
+    assert _rows(salted) == _rows(fact.join(dim, "key", how))
