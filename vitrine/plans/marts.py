@@ -205,18 +205,19 @@ def seller_customer_state_flows_of(lines: DataFrame, dim_sellers: DataFrame,
                                    dim_customers: DataFrame) -> DataFrame:
     """Lines, distinct orders and revenue per (seller state, customer state).
 
-    Lines are first reduced to one row per (order, seller); the unknown
-    customer keeps all of its orders, so its join is salted.
+    Orders must stay apart to be counted once, so lines are not reduced
+    before the joins; the unknown customer, which can carry a large share of
+    the lines, is salted in the customer join.
     """
-    per_order_seller = lines.groupBy("order_id", "seller_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(money("valor_item")).alias("_revenue"))
     sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
-    with_seller = per_order_seller.join(sellers, "seller_id", "left")
-    both = salted_join(with_seller, customers, "customer_id", [UNKNOWN], ["order_id", "seller_id"])
+    with_seller = (lines.select("order_item_id", "order_id", "seller_id", "customer_id",
+                                "valor_item")
+                   .join(sellers, "seller_id", "left"))
+    both = salted_join(with_seller, customers, "customer_id", [UNKNOWN], ["order_item_id"])
     return both.groupBy("seller_state", "customer_state").agg(
-        F.sum("_lines").alias("lines"), F.count_distinct("order_id").alias("orders"),
-        F.sum("_revenue").cast("double").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+        money_sum("valor_item").alias("revenue"))
 
 
 def installment_profile_of(stg_payments: DataFrame) -> DataFrame:
