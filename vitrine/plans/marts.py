@@ -45,17 +45,9 @@ def with_category(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def category_daily_sales_of(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines, units and revenue per category and day.
-
-    Lines are first summed per (product, day), so a best-selling product
-    reaches the product join as one row per day.
-    """
-    per_product_day = lines.groupBy("product_id", "dt_pedido").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
-        F.sum(money("valor_item")).alias("_revenue"))
-    return with_category(per_product_day, dim_products).groupBy("category", "dt_pedido").agg(
-        F.sum("_lines").alias("lines"), F.sum("_units").alias("units"),
-        F.sum("_revenue").cast("double").alias("revenue"))
+    return with_category(lines, dim_products).groupBy("category", "dt_pedido").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+        money_sum("valor_item").alias("revenue"))
 
 
 def top_products_by_category_of(lines: DataFrame, dim_products: DataFrame,
@@ -95,17 +87,14 @@ def customer_lifetime_summary_of(orders: DataFrame) -> DataFrame:
 def state_daily_revenue_of(orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Valid orders, distinct customers and revenue per customer state and day.
 
-    Orders are first reduced to one row per (customer, day), which also folds
-    the unknown customer, a possibly dominant key, into one row per day before
-    the join to the dimension.
+    The unknown customer can carry a large share of the orders, so its rows
+    are salted in the join to the dimension.
     """
-    per_customer_day = orders.where(valid()).groupBy("customer_id", "dt_pedido").agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum(money("valor_pedido")).alias("_revenue"))
     states = dim_customers.select("customer_id", "state")
-    joined = per_customer_day.join(states, "customer_id", "left")
+    joined = salted_join(orders.where(valid()), states, "customer_id", [UNKNOWN], ["order_id"])
     return joined.groupBy("state", "dt_pedido").agg(
-        F.sum("_orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-        F.sum("_revenue").cast("double").alias("revenue"))
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        money_sum("valor_pedido").alias("revenue"))
 
 
 def payment_type_daily_mix_of(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:
@@ -283,18 +272,16 @@ def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
                               dim_customers: DataFrame) -> DataFrame:
     """Freight against product value per (seller state, customer state) route.
 
-    Lines are first summed per (seller, customer), so a dominant seller or the
-    unknown customer reaches the dimension joins as a few rows.
+    The unknown customer's lines are salted in the customer join.
     """
-    pairs = lines.groupBy("seller_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(money("valor_item")).alias("_value"),
-        F.sum(money(F.coalesce(F.col("freight_value"), F.lit(0.0)))).alias("_freight"))
     sellers = dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
     customers = dim_customers.select("customer_id", F.col("state").alias("customer_state"))
-    routed = pairs.join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
+    routed = salted_join(lines.join(sellers, "seller_id", "left"), customers, "customer_id",
+                         [UNKNOWN], ["order_item_id"])
     per_route = routed.groupBy("seller_state", "customer_state").agg(
-        F.sum("_lines").alias("lines"), F.sum("_value").cast("double").alias("product_value"),
-        F.sum("_freight").cast("double").alias("freight"))
+        F.count(F.lit(1)).alias("lines"),
+        money_sum("valor_item").alias("product_value"),
+        money_sum(F.coalesce(F.col("freight_value"), F.lit(0.0))).alias("freight"))
     return per_route.withColumn("freight_share", F.try_divide(
         F.col("freight"), F.when(F.col("product_value") != 0, F.col("product_value"))))
 
@@ -302,30 +289,22 @@ def freight_share_by_route_of(lines: DataFrame, dim_sellers: DataFrame,
 def price_realization_by_category_of(lines: DataFrame, dim_products: DataFrame) -> DataFrame:
     """What lines sold for against the catalogue base price, per category.
 
-    Lines are first reduced to one row per (product, price) with their count,
-    units and value, so a best-selling product reaches the product join as a
-    few rows.  ``list_revenue`` is the base price times units over lines whose
-    product has a base price, and ``revenue`` is what those same lines sold
-    for; ``realization`` is their ratio.
+    ``list_revenue`` is the base price times units over lines whose product
+    has a base price, and ``revenue`` is what those same lines sold for;
+    ``realization`` is their ratio.  Both sums are exact decimals.
     """
-    per_price = lines.groupBy("product_id", "price").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"),
-        F.sum(money("valor_item")).alias("_value"))
     prices = dim_products.select("product_id", F.col("category").alias("_category"), "base_price")
-    joined = per_price.join(prices, "product_id", "left").withColumn(
+    joined = lines.join(prices, "product_id", "left").withColumn(
         "category", F.coalesce(F.col("_category"), F.lit(UNKNOWN)))
     priced = F.col("base_price").isNotNull()
     per_category = joined.groupBy("category").agg(
-        F.sum("_n").alias("lines"),
-        F.coalesce(F.sum(F.when(priced, F.col("_n"))), F.lit(0)).alias("priced_lines"),
-        F.coalesce(F.sum(F.when(F.col("price") < F.col("base_price"), F.col("_n"))), F.lit(0))
-        .alias("below_list_lines"),
-        F.coalesce(F.sum(F.when(F.col("price") > F.col("base_price"), F.col("_n"))), F.lit(0))
-        .alias("above_list_lines"),
-        F.sum("_units").alias("units"),
-        F.sum(F.when(priced, F.col("_value"))).cast("double").alias("revenue"),
-        F.sum(F.when(priced, money("base_price") * F.col("_units"))).cast("double")
-        .alias("list_revenue"))
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(priced).alias("priced_lines"),
+        F.count_if(F.col("price") < F.col("base_price")).alias("below_list_lines"),
+        F.count_if(F.col("price") > F.col("base_price")).alias("above_list_lines"),
+        F.sum("quantity").alias("units"),
+        money_sum(F.when(priced, F.col("valor_item"))).alias("revenue"),
+        F.sum(money("base_price") * F.col("quantity")).cast("double").alias("list_revenue"))
     return per_category.withColumn("realization", F.try_divide(
         F.col("revenue"), F.when(F.col("list_revenue") != 0, F.col("list_revenue"))))
 
