@@ -1,10 +1,14 @@
 """A salted join returns exactly what the plain join returns."""
 
+import datetime
+from collections import defaultdict
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vitrine.operators.skew import salted_join
+from vitrine.plans.marts import state_daily_revenue_of
 
 
 def _rows(df):
@@ -59,3 +63,30 @@ def test_any_salted_join_equals_plain_join(spark, fact_keys, dim_keys, hot, buck
                                 "key string, label string")
     salted = salted_join(fact, dim, "key", hot, ["fact_id"], how=how, buckets=buckets)
     assert _rows(salted) == _rows(fact.join(dim, "key", how))
+
+
+def test_state_revenue_with_a_dominant_unknown_customer(spark):
+    # Made-up orders: most belong to the unknown customer, some are cancelled.
+    day = [datetime.date(2026, 1, d) for d in (1, 2, 3)]
+    orders = []
+    for i in range(300):
+        customer = "Desconhecido" if i % 4 else f"c{i % 9}"
+        status = "Canceled" if i % 7 == 0 else "Delivered"
+        orders.append((f"o{i}", customer, status, day[i % 3], float(i % 50) + 0.25))
+    fact = spark.createDataFrame(
+        orders, "order_id string, customer_id string, order_status string, dt_pedido date, "
+                "valor_pedido double")
+    dim = spark.createDataFrame(
+        [(f"c{j}", "SP" if j % 2 else "RJ") for j in range(9)] + [("Desconhecido", None)],
+        "customer_id string, state string")
+    states = {f"c{j}": ("SP" if j % 2 else "RJ") for j in range(9)}
+    want = defaultdict(lambda: [0, set(), 0.0])
+    for _, customer, status, d, value in orders:
+        if status != "Canceled":
+            cell = want[(states.get(customer), d)]
+            cell[0] += 1
+            cell[1].add(customer)
+            cell[2] += value
+    got = {(r.state, r.dt_pedido): (r.orders, r.customers, round(r.revenue, 6))
+           for r in state_daily_revenue_of(fact, dim).collect()}
+    assert got == {k: (v[0], len(v[1]), round(v[2], 6)) for k, v in want.items()}
