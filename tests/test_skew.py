@@ -1,4 +1,4 @@
-"""A salted join returns exactly what the plain join returns."""
+"""Salted joins return exactly what plain joins return, also when one key dominates."""
 
 import datetime
 from collections import defaultdict
