@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from vitrine.plans.identity import resolve_identities
 
 SCHEMA = "customer_id string, customer_name string, email string, city string, state string"
@@ -58,16 +60,21 @@ def test_random_graphs_match_union_find(spark):
     assert got == brute_force(rows)
 
 
-def test_long_chain_settles_within_the_round_limit(spark):
+@pytest.mark.parametrize("order", ["rising", "falling", "random"])
+def test_long_chain_settles_whatever_the_id_order(spark, order):
     # Made-up customers linked in one chain of 300: neighbours alternately share an
-    # e-mail or a (name, city).  Plain min-label propagation would need about 300 rounds.
+    # e-mail or a (name, city).
+    ids = list(range(300))
+    if order == "falling":
+        ids = [0, *range(299, 0, -1)]
+    elif order == "random":
+        random.Random(3).shuffle(ids)
     rows = []
     for i in range(300):
         email = f"m{i // 2}@x.com" if i % 2 == 0 else f"m{(i - 1) // 2}@x.com"
-        name = f"N{(i + 1) // 2}"
-        rows.append((f"k{i:04d}", name, email, "RIO", "RJ"))
+        rows.append((f"k{ids[i]:04d}", f"N{(i + 1) // 2}", email, "RIO", "RJ"))
     rows.append(("z0000", "Solo", "solo@x.com", "SP", "SP"))
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
            for r in resolve_identities(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == brute_force(rows)
-    assert got["k0299"] == ("k0000", 300) and got["z0000"] == ("z0000", 1)
+    assert {v for k, v in got.items() if k != "z0000"} == {("k0000", 300)}
+    assert len(got) == 301 and got["z0000"] == ("z0000", 1)
