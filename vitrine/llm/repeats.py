@@ -42,7 +42,7 @@ BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 POSITION = np.uint64((1 << 20) - 1)
 # An anchor: its document, its place there, and how far before it its first and last window start.
-ANCHOR = np.dtype([("order", "<i8"), ("place", "<i8"), ("before", "u1"), ("after", "u1")])
+ANCHOR = np.dtype([("order", "<i8"), ("place", "<u4"), ("before", "u1"), ("after", "u1")])
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def _binary(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
 
 
 def _contents(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of a binary column end to end, and where each value ends."""
+    """Bytes of a string or binary column end to end, and where each value ends."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
@@ -109,7 +109,7 @@ def find_anchors(length: int):
     """Documents to (gram, places): one row per batch and k-gram, its ANCHOR rows packed."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, ends = _contents(batch.column("_bytes"))
+            text, ends = _contents(batch.column("text"))
             grams, rows = anchors(text, ends, batch.column("_order").to_numpy(), length)
             order = np.argsort(grams, kind="stable")
             grams, rows = grams[order], rows[order]
@@ -165,7 +165,7 @@ def cut_segments(length: int):
             order = np.repeat(batch.column("_order").to_numpy(), counts)
             segments, at = [None] * gram.size, 0
             starts, stops = (place - before).tolist(), (place - after + length).tolist()
-            for text, n in zip(batch.column("_bytes"), counts.tolist()):
+            for text, n in zip(batch.column("text").cast(pa.binary()), counts.tolist()):
                 text = text.as_py()
                 for i in range(at, at + n):
                     segments[i] = text[starts[i]:stops[i]]
@@ -274,9 +274,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         raise ValueError("length must be over 32 and at most 150")
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     own = [c for c in docs.columns if c.lower() not in added]
-    keyed = in_order(docs.select(*own)).withColumn("_bytes", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+    # Both joins below take the same columns of it, so the texts are shuffled once.
+    keyed = in_order(docs.select(*own)).where("_order IS NOT NULL")
     places = ", ".join(f"{c} long" for c in ANCHOR.names)
-    found = (keyed.select("_order", "_bytes").mapInArrow(find_anchors(length), "gram long, places binary")
+    found = (keyed.select("_order", "text").mapInArrow(find_anchors(length), "gram long, places binary")
              .repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(keep_repeated, f"gram long, {places}")
              .groupBy(F.col("order").alias("_order"))
@@ -290,8 +291,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("_bytes"), batch.column("_spans")):
-                text = text.as_py()
+            for text, found in zip(batch.column("text").cast(pa.binary()), batch.column("_spans")):
+                text = text.as_py() or b""
                 runs = np.empty((0, 2), np.int64)
                 if found.is_valid:
                     runs = merged(np.column_stack([found.values.field(c).to_numpy() for c in ("start", "stop")]))
