@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import Pieces, piece_encoder, tokenizer
+from vitrine.llm.tokens import Pieces, piece_encoder, tokenizer, word_and_marks
 
 END = 2
 STRETCH = 1 << 20
@@ -39,9 +39,18 @@ PACKED = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 @lru_cache(maxsize=None)
 def worker_ids(path: str) -> Pieces:
-    """This worker's lookup from words to their ids in bytes."""
+    """This worker's lookup from words to their ids in bytes, for a tokenizer that ignores case."""
     encode = piece_encoder(path)
-    return Pieces(lambda word: array("I", encode(word.decode(errors="replace"))).tobytes())
+
+    def ids(word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        parts = word_and_marks(text)
+        if parts and text != parts[0].lower():
+            return b"".join(found[part.lower().encode()] for part in parts if part)
+        return array("I", encode(text)).tobytes()
+
+    found = Pieces(ids)
+    return found
 
 
 def best_cuts(places: list[int], costs: list[int], window: int) -> list[int]:
@@ -113,7 +122,8 @@ def pack(docs: DataFrame, path: str, window: int = 4096, sentence_cost: int = 2,
     (there) and ids (little-endian unsigned 32-bit).  Every token lies in one
     piece, and the pieces of a sequence follow each other without a gap.  A
     NULL or empty text is its end token alone.  Repeated rows are packed like
-    any other.  The tokenizer file at ``path`` must drop white space.
+    any other.  The tokenizer file at ``path`` must drop white space
+    and case.
     """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -111,14 +111,24 @@ def find_anchors(length: int):
         for batch in batches:
             text, ends = _contents(batch.column("text"))
             grams, rows = anchors(text, ends, batch.column("_order").to_numpy(), length)
+            grams >>= np.uint64(16)  # 48 bits tell enough apart: a clash costs a comparison, not a wrong result
             order = np.argsort(grams, kind="stable")
             grams, rows = grams[order], rows[order]
             starts = _changes(grams)
-            yield pa.record_batch({"gram": grams[starts].view(np.int64),
+            yield pa.record_batch({"gram": grams[starts].astype(np.int64),
                                    "places": _binary(np.append(starts, grams.size) * ANCHOR.itemsize, rows)})
     return of_batches
 
 
+def packed(rows: np.ndarray) -> np.ndarray:
+    """Place, before and after of ANCHOR rows in one number."""
+    return rows["place"].astype(np.int64) << 16 | rows["before"].astype(np.int64) << 8 | rows["after"]
+
+
+def unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return at >> 16, at >> 8 & 255, at & 255
+
+
 def keep_repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors, one row each, whose k-gram stands at two places or more; the rows come sorted by gram."""
     def rows_of(batch: pa.RecordBatch, repeated: np.ndarray) -> pa.RecordBatch:
@@ -127,8 +137,7 @@ def keep_repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         kept = np.repeat(repeated | (counts > 1), counts)
         rows = data.view(ANCHOR)[kept]
         grams = np.repeat(batch.column("gram").to_numpy(), counts)[kept]
-        return pa.record_batch({"gram": grams, **{c: np.ascontiguousarray(rows[c]).astype(np.int64)
-                                                  for c in ANCHOR.names}})
+        return pa.record_batch({"gram": grams, "order": np.ascontiguousarray(rows["order"]), "at": packed(rows)})
 
     held, held_repeats = None, False  # the last row, until the next gram is known
     for batch in batches:
@@ -146,7 +155,7 @@ def keep_repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rows_of(held, np.array([held_repeats]))
 
 
-SEGMENTS = "gram long, order long, place long, before long, after long, segment binary"
+SEGMENTS = "gram long, order long, at long, segment binary"
 
 
 def cut_segments(length: int):
@@ -159,25 +168,25 @@ def cut_segments(length: int):
         for batch in batches:
             lists = batch.column("_anchors")
             fields = lists.flatten()
-            gram, place, before, after = (fields.field(c).to_numpy().copy() for c in
-                                          ("gram", "place", "before", "after"))
+            gram, at = fields.field("gram").to_numpy().copy(), fields.field("at").to_numpy()
+            place, before, after = unpacked(at)
             counts = np.diff(lists.offsets.to_numpy())
             order = np.repeat(batch.column("_order").to_numpy(), counts)
-            segments, at = [None] * gram.size, 0
+            segments, done = [None] * gram.size, 0
             starts, stops = (place - before).tolist(), (place - after + length).tolist()
             for text, n in zip(batch.column("text").cast(pa.binary()), counts.tolist()):
                 text = text.as_py()
-                for i in range(at, at + n):
+                for i in range(done, done + n):
                     segments[i] = text[starts[i]:stops[i]]
-                at += n
+                done += n
             seen = set()
             for i in np.lexsort((place, order)).tolist():
                 stretch = (segments[i], int(before[i]))
                 if stretch in seen:
                     segments[i], gram[i] = None, order[i]
                 seen.add(stretch)
-            yield pa.record_batch({"gram": gram, "order": order, "place": place, "before": before,
-                                   "after": after, "segment": pa.array(segments, pa.binary())})
+            yield pa.record_batch({"gram": gram, "order": order, "at": at,
+                                   "segment": pa.array(segments, pa.binary())})
     return of_batches
 
 
@@ -230,7 +239,8 @@ def find_repeats(length: int):
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["gram"], SEGMENTS_AT_ONCE):
-            order, place, before, after = (table.column(c).to_numpy() for c in ("order", "place", "before", "after"))
+            order = table.column("order").to_numpy()
+            place, before, after = unpacked(table.column("at").to_numpy())
             low, high = reach - before, reach - after
             segment = table.column("segment").combine_chunks()
             kept = np.flatnonzero(segment.is_valid().to_numpy(zero_copy_only=False))
@@ -276,12 +286,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     own = [c for c in docs.columns if c.lower() not in added]
     # Both joins below take the same columns of it, so the texts are shuffled once.
     keyed = in_order(docs.select(*own)).where("_order IS NOT NULL")
-    places = ", ".join(f"{c} long" for c in ANCHOR.names)
     found = (keyed.select("_order", "text").mapInArrow(find_anchors(length), "gram long, places binary")
              .repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(keep_repeated, f"gram long, {places}")
+             .mapInArrow(keep_repeated, "gram long, order long, at long")
              .groupBy(F.col("order").alias("_order"))
-             .agg(F.collect_list(F.struct("gram", "place", "before", "after")).alias("_anchors")))
+             .agg(F.collect_list(F.struct("gram", "at")).alias("_anchors")))
     spans = (keyed.join(found, "_order").mapInArrow(cut_segments(length), SEGMENTS)
              .repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(find_repeats(length), "order long, start long, stop long")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import Pieces, piece_encoder, tokenizer
+from vitrine.llm.tokens import Pieces, piece_encoder, tokenizer, word_and_marks
 
 # White space as Unicode and the tokenizers have it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -32,7 +32,12 @@ def worker_lengths(path: str, frequent: dict[str, int]) -> Pieces:
     """This worker's lookup: the frequent lengths, and every other piece at its first use."""
     if path not in _caches:
         encode = piece_encoder(path)
-        _caches[path] = Pieces(lambda piece: len(encode(piece)), frequent)
+
+        def length(piece: str) -> int:
+            parts = word_and_marks(piece)
+            return sum(map(found.__getitem__, parts)) if parts and parts[1] else len(encode(piece))
+
+        found = _caches[path] = Pieces(length, frequent)
     return _caches[path]
 
 

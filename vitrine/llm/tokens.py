@@ -9,28 +9,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
-# A worker's cache is emptied when it holds this many entries, about 100 MB.
-CACHED = 600_000
+# The most entries of a worker's cache, about 150 MB.
+CACHED = 800_000
+MARKS = ".,;:!?"
 
 
 class Pieces(dict):
-    """What ``encode`` gives for a piece of text, computed at its first use."""
+    """What ``encode`` gives for a piece of text, computed at its first use.
+
+    A full cache forgets the newer half of its entries: pieces that are common
+    everywhere turn up early.
+    """
 
     def __init__(self, encode: Callable, known: dict | None = None):
         super().__init__(known or {})
-        self.encode, self.known = encode, known or {}
+        self.encode = encode
 
     def __missing__(self, piece):
-        if len(self) >= CACHED + len(self.known):
+        found = self.encode(piece)
+        if len(self) >= CACHED:
+            older = list(islice(self.items(), CACHED // 2))
             self.clear()
-            self.update(self.known)
-        found = self[piece] = self.encode(piece)
+            self.update(older)
+        self[piece] = found
         return found
 
 
+def word_and_marks(piece: str) -> tuple[str, str] | None:
+    """A piece that is letters, then perhaps punctuation, as these two parts.
+
+    Tokenizers never merge over that boundary.  Only Latin letters count, whose
+    class no Unicode version changes; None stands for any other piece.
+    """
+    word = piece.rstrip(MARKS)
+    letters = word.removeprefix(" ")
+    if letters.isalpha() and max(letters) < "\u0250":
+        return word, piece[len(word):]
+    return None
+
+
 @lru_cache(maxsize=None)
 def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
