@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.config import UNKNOWN
-from vitrine.operators.skew import salted_join
 
 ORDERING = ("data_extracao", "_seq")
 
@@ -38,17 +37,19 @@ def repair_orphan_keys(child: DataFrame, column: str, parent_keys: DataFrame,
     """Replace a foreign key that no parent row has (or NULL) by ``sentinel``.
 
     A left join against the distinct parent keys: row count and order of
-    columns are unchanged.  Rows with a NULL key, which a shuffle would send
-    to a single task, are spread over all tasks by a salt.
+    columns are unchanged.  Rows without a parent by definition (NULL or already
+    the sentinel), which a shuffle would send to a single task, join on a hash
+    of the row that no id equals.  The parent keys stay plain and distinct, so
+    Spark drops the whole join where the repaired column is not used.
     """
     parent_column = parent_column or column
-    keys = (parent_keys.select(F.col(parent_column).alias(column)).distinct()
-            .withColumn("_found", F.lit(True)))
+    keys = parent_keys.select(F.col(parent_column).alias("_parent")).distinct()
     cols = child.columns
-    joined = salted_join(child, keys, column, [], spread_by=cols)
+    spread = F.concat(F.lit("\0"), F.xxhash64(*cols).cast("string"))
+    join_key = F.when(F.col(column) != sentinel, F.col(column)).otherwise(spread)
+    joined = child.withColumn("_child", join_key).join(keys, F.col("_child") == F.col("_parent"), "left")
     return joined.select(*[
-        F.when(F.col("_found"), F.col(column)).otherwise(F.lit(sentinel)).alias(column)
-        if c == column else F.col(c) for c in cols
+        F.coalesce("_parent", F.lit(sentinel)).alias(column) if c == column else F.col(c) for c in cols
     ])
 
 

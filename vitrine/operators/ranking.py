@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.config import written
+
 
 def running_counts(hist: DataFrame, group_cols: list[str], order_cols: list[str],
                    count_col: str = "n", partitions: int | None = None) -> DataFrame:
@@ -19,14 +21,13 @@ def running_counts(hist: DataFrame, group_cols: list[str], order_cols: list[str]
 
     ``hist`` has one row per (group, ordered value) with its weight
     ``count_col``; order is by ``order_cols`` within ``group_cols``.  The
-    range-partitioned histogram is checkpointed so both passes see the same
+    range-partitioned histogram is written down so both passes see the same
     partitioning.
     """
     spark = hist.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (hist.repartitionByRange(parts, *group_cols, *order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
+    ranged = written(hist.repartitionByRange(parts, *group_cols, *order_cols)
+                     .withColumn("_pid", F.spark_partition_id()), "ranged")
     totals = ranged.groupBy("_pid", *group_cols).agg(F.sum(count_col).alias("_part_total"))
     # At most (partitions x groups) rows: small enough to broadcast.
     prior = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

@@ -3,8 +3,9 @@
 Landing turns the responses of one extraction date into rows of the six
 feeds and replaces only that date's partition of each feed in the lake, so
 earlier extractions are untouched and a rerun of the same date is
-idempotent.  A resource with a window that never answered 200 fails and
-writes nothing.
+idempotent.  A resource with a window that never answered 200, a gap between
+its windows, an unreadable response or no response at all fails and writes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from vitrine.schemas import FEEDS
-from vitrine.sources.api_pages import parse_pages, window_health
+from vitrine.sources.api_pages import extraction_fault, parse_pages, window_health
 from vitrine.sources.feeds import read_api_pages, read_feed, read_snapshot_range
-from vitrine.sources.lake import ensure_database, read_table, register_table, write_partitioned
+from vitrine.sources.lake import ensure_database, read_if_stored, read_table, register_table, write_partitioned
 
 
 class IncompleteExtraction(Exception):
-    """A resource has page windows without any successful response."""
+    """The logged responses do not hold the whole extraction of a resource."""
 
 
 def bronze_root(lake: str) -> str:
@@ -41,10 +42,8 @@ def failed_windows(pages: DataFrame, resource: str, run_date: str) -> DataFrame:
 
 def landed_resources(spark: SparkSession, lake: str, run_date: str) -> set[str]:
     """Resources whose landing for ``run_date`` completed (from the progress log)."""
-    try:
-        done = spark.read.schema("landed boolean, resource string, data_extracao string").parquet(
-            _progress_path(lake))
-    except Exception:
+    done = read_if_stored(spark, _progress_path(lake), "landed boolean, resource string, data_extracao string")
+    if done is None:
         return set()
     rows = done.where(F.col("data_extracao") == run_date).select("resource").distinct().collect()
     return {r.resource for r in rows}
@@ -59,6 +58,9 @@ def land_resource(spark: SparkSession, pages: DataFrame, lake: str, resource: st
         raise IncompleteExtraction(
             f"{resource} {run_date}: window offset {w.page_offset} limit {w.page_limit} never "
             f"answered 200 (last status {w.last_status}); nothing written")
+    fault = extraction_fault(pages, resource, run_date)
+    if fault:
+        raise IncompleteExtraction(f"{resource} {run_date}: {fault}; nothing written")
     feed = FEEDS[resource]
     rows = parse_pages(pages, resource, run_date)
     path = f"{bronze_root(lake)}/{feed.table}.parquet"

@@ -19,16 +19,14 @@ from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.operators.cleaning import repair_orphan_keys
 from vitrine.plans.silver import clean_customers, clean_orders
 from vitrine.sources.feeds import read_feed
+from vitrine.sources.lake import read_if_stored
 
 MERGED = "_merged"
 
 
 def _stored(spark: SparkSession, path: str, before: str | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.where(F.col(MERGED) < before) if before is not None else df
+    df = read_if_stored(spark, path)
+    return df.where(F.col(MERGED) < before) if df is not None and before is not None else df
 
 
 def _insert_if_absent(rows: DataFrame, path: str, key: str, day: str) -> None:
@@ -43,11 +41,8 @@ def _insert_if_absent(rows: DataFrame, path: str, key: str, day: str) -> None:
 
 
 def merged_dates(spark: SparkSession, target: str) -> list[str]:
-    try:
-        log = spark.read.schema("data_extracao string").parquet(f"{target}/_merged_dates")
-    except Exception:
-        return []
-    return sorted(r[0] for r in log.distinct().collect())
+    log = read_if_stored(spark, f"{target}/_merged_dates", "data_extracao string")
+    return [] if log is None else sorted(r[0] for r in log.distinct().collect())
 
 
 def merge_date(spark: SparkSession, source: str, target: str, day: str,

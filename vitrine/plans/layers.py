@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
 
     All six tables are cleaned and validated side by side (orders are
     repaired against the cleaned customers of this run).  Tables before the
-    first one, in dependency order, that fails its contract are then
+    first one, in dependency order, that fails its contract or cannot be cleaned are then
     published, again side by side, and the job raises for the failing table:
     the same end state as publishing one table after the other and stopping
     at the first failure.  Returns rows read and rows written per table.
@@ -94,10 +95,17 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
     }
     cleaned = {r: build().persist() for r, build in cleaners.items()}
     contracts = {r: silver_contract(feed, as_of) for r, feed in FEEDS.items()}
+
+    def report(resource: str):
+        """Failed checks, or the error that kept the table from being cleaned."""
+        try:
+            return contract_report(cleaned[resource], contracts[resource])
+        except PySparkException as err:
+            return err
+
     try:
         with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-            reports = dict(zip(FEEDS, pool.map(
-                lambda r: contract_report(cleaned[r], contracts[r]), FEEDS)))
+            reports = dict(zip(FEEDS, pool.map(report, FEEDS)))
         failing = next((r for r in FEEDS if reports[r]), None)
         order = list(FEEDS)
         publish = order[:order.index(failing)] if failing else order
@@ -115,6 +123,8 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
         for df in cleaned.values():
             df.unpersist()
         customers.unpersist()
+    if failing and isinstance(reports[failing], PySparkException):
+        raise reports[failing]
     if failing:
         raise ContractViolation(contracts[failing].table, reports[failing])
     published = {r: read_table(spark, silver_path(lake, r), FEEDS[r].silver_schema)

@@ -38,7 +38,7 @@ from vitrine.plans.contracts import cast_orders
 from vitrine.plans.silver import Silver, cast_to_silver
 from vitrine.schemas import ORDER_STATUSES, ORDERS, PAYMENT_TYPES
 from vitrine.sources.api_pages import records_of, usable_responses
-from vitrine.sources.feeds import read_api_pages, read_feed
+from vitrine.sources.feeds import read_api_pages, read_feed, read_feed_as_found
 from vitrine.sources.lake import materialize as store, read_table, register_table, write_partitioned
 
 
@@ -230,7 +230,7 @@ def _check(df: DataFrame, checks, unique: str | None = None) -> DataFrame:
 
 def check_schema(spark: SparkSession, source: str) -> DataFrame:
     """Columns of the raw orders that differ from the cleaned orders' declared schema."""
-    return schema_differences(spark, _orders(spark, source).schema, ORDERS.silver_schema,
+    return schema_differences(spark, read_feed_as_found(spark, source, "orders").schema, ORDERS.silver_schema,
                               "bronze_orders")
 
 

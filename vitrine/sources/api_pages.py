@@ -63,6 +63,32 @@ def parse_pages(pages: DataFrame, resource: str, run_date: str | None = None) ->
     return records_of(usable_responses(pages, resource, run_date), resource)
 
 
+def extraction_fault(pages: DataFrame, resource: str, run_date: str) -> str | None:
+    """What keeps the successful responses of one extraction from being complete, if anything.
+
+    The count probe has to name a total, every body has to parse, and the
+    windows have to follow each other from offset 0 up to that total.
+    """
+    logged = pages.where((F.col("resource") == resource) & (F.col("data_extracao") == run_date)
+                         & (F.col("http_status") == 200))
+    total = logged.where("page_limit = 1").agg(
+        F.max(F.get_json_object("body", "$.total").cast("bigint"))).first()[0]
+    if total is None:
+        return "no count probe with a total"
+    end = F.col("page_offset") + F.col("page_limit")
+    seen = (usable_responses(pages, resource, run_date)
+            .select("page_offset", "page_limit", F.get_json_object("body", "$.data").isNull().alias("unreadable"))
+            .agg(F.count(F.lit(1)).alias("windows"), F.count_if("unreadable").alias("unreadable"),
+                 F.sum("page_limit").alias("covered"), F.max(end).alias("end")).first())
+    if seen.unreadable:
+        return f"{seen.unreadable} responses cannot be read"
+    if total and not seen.windows:
+        return "no response holds data"
+    if seen.windows and (seen.covered != seen.end or seen.end < total):
+        return f"the windows cover {seen.covered} records of {max(seen.end, total)}"
+    return None
+
+
 def window_health(pages: DataFrame) -> DataFrame:
     """Fetch health per page window: attempts, failures, final status, timing.
 

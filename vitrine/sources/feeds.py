@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from vitrine.schemas import API_PAGES_SCHEMA, FEEDS, Feed
 
 
+class DriftedFeed(Exception):
+    """A feed's files do not have the declared columns."""
+
+
 def feed_path(root: str, resource: str) -> str:
     return f"{root.rstrip('/')}/{FEEDS[resource].table}.parquet"
 
@@ -23,8 +27,15 @@ def api_pages_path(root: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, resource: str) -> DataFrame:
-    """All extractions of one feed, with the declared columns in declared order."""
+    """All extractions of one feed, with the declared columns in declared order.
+
+    Raises ``DriftedFeed`` when a declared column is missing or renamed.
+    """
     feed: Feed = FEEDS[resource]
+    found = read_feed_as_found(spark, root, resource).columns
+    missing = [c for c in feed.schema.fieldNames() if c not in found]
+    if missing:
+        raise DriftedFeed(f"{feed_path(root, resource)} lacks {', '.join(missing)}; it has {', '.join(found)}")
     df = spark.read.schema(feed.schema).parquet(feed_path(root, resource))
     return df.select(*feed.schema.fieldNames())
 

@@ -7,6 +7,7 @@ that point at those folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,11 +21,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None
     ``replace='append'`` adds files.  The overwrite mode is given per write, so
     the result does not depend on the session's default.
     """
+    if partition_cols:
+        # Gather each date in few tasks, or every task writes a file for every
+        # date; adaptive execution splits a date that is too large for one.
+        df = df.hint("rebalance", *partition_cols)
     writer = df.write.format("parquet")
     if partition_cols:
-        # No shuffle onto the partition column: one date may hold most rows, so
-        # every task writes its own share of each date (Spark sorts each task's
-        # rows by the partition column and keeps one file open at a time).
         writer = writer.partitionBy(*partition_cols)
     if replace == "append":
         writer = writer.mode("append")
@@ -42,6 +44,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing is stored there yet; other errors pass through."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the catalog database if needed, located in the lake (not the working folder)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.config import fresh_dir
 from vitrine.schemas import API_PAGES_SCHEMA, FEEDS
 from vitrine.sources.api_pages import WINDOW, records_of, usable_responses
-from vitrine.sources.lake import read_table
+from vitrine.sources.lake import read_if_stored
 from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, write_batch
 from vitrine.streaming.upsert import stored_before
 
@@ -53,7 +53,5 @@ def land_pages_stream(spark: SparkSession, stream_dir: str, work: str | None = N
     run_until_drained(read_stream(spark, stream_dir, API_PAGES_SCHEMA), f"{work}/checkpoint",
                       handle)
     schema = FEEDS[resource].schema
-    try:
-        return read_table(spark, feed_path, schema)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    landed = read_if_stored(spark, feed_path, schema)
+    return spark.createDataFrame([], schema) if landed is None else landed.select(*schema.fieldNames())

@@ -15,17 +15,14 @@ from pyspark.sql import functions as F
 from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.plans.silver import Silver, clean_order_items, clean_orders, clean_payments
 from vitrine.schemas import FEEDS, ORDERS
-from vitrine.sources.lake import read_table, write_partitioned
+from vitrine.sources.lake import read_if_stored, read_table, write_partitioned
 from vitrine.streaming.common import BATCH, read_stream, run_until_drained, write_batch
 
 
 def stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows stored by batches before ``batch_id`` (None when nothing is stored yet)."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return None
-    return stored.where(F.col(BATCH) < batch_id)
+    stored = read_if_stored(spark, path)
+    return None if stored is None else stored.where(F.col(BATCH) < batch_id)
 
 
 def insert_if_absent(batch: DataFrame, target: str, key: str, batch_id: int) -> DataFrame:
