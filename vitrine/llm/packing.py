@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import Pieces, piece_encoder, tokenizer, word_and_marks
+from vitrine.llm.tokens import Pieces, letters_encoder, piece_encoder, tokenizer, word_and_marks
 
 END = 2
 STRETCH = 1 << 20
@@ -40,14 +40,14 @@ PACKED = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 @lru_cache(maxsize=None)
 def worker_ids(path: str) -> Pieces:
     """This worker's lookup from words to their ids in bytes, for a tokenizer that ignores case."""
-    encode = piece_encoder(path)
+    encode, encode_letters = piece_encoder(path), letters_encoder(path)
 
     def ids(word: bytes) -> bytes:
         text = word.decode(errors="replace")
         parts = word_and_marks(text)
         if parts and text != parts[0].lower():
             return b"".join(found[part.lower().encode()] for part in parts if part)
-        return array("I", encode(text)).tobytes()
+        return array("I", (encode_letters if parts else encode)(text)).tobytes()
 
     found = Pieces(ids)
     return found

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 # The most entries of a worker's cache, about 150 MB.
 CACHED = 800_000
 MARKS = ".,;:!?"
+LATIN_END = "\u0250"
 
 
 class Pieces(dict):
@@ -47,7 +48,7 @@ def word_and_marks(piece: str) -> tuple[str, str] | None:
     """
     word = piece.rstrip(MARKS)
     letters = word.removeprefix(" ")
-    if letters.isalpha() and max(letters) < "\u0250":
+    if letters.isalpha() and max(letters) < LATIN_END:
         return word, piece[len(word):]
     return None
 
@@ -75,3 +76,20 @@ def piece_encoder(path: str) -> Callable[[str], list[int]]:
         return [token.id for part, _ in splitter.pre_tokenize_str(piece) for token in model.tokenize(part)]
 
     return encode
+
+
+def letters_encoder(path: str) -> Callable[[str], list[int]]:
+    """Ids of a word of Latin letters that the tokenizer's normaliser leaves alone.
+
+    Such a word is one pre-token, so it goes straight to the merges, in the
+    characters that the tokenizer writes its letters with.  That costs a third
+    of ``piece_encoder``.
+    """
+    tok = tokenizer(path)
+    model, split = tok.model, tok.pre_tokenizer.pre_tokenize_str
+    written = {i: "".join(part for part, _ in split(chr(i))) for i in range(ord(LATIN_END)) if chr(i).isalpha()}
+
+    def encode(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word.translate(written))]
+
+    return encode
