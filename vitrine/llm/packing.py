@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from vitrine.llm.tokens import Pieces, letters_encoder, piece_encoder, tokenizer
 
 END = 2
 STRETCH = 1 << 20
+BYTES_AT_ONCE = 1 << 25
 SHORT_COST = 16  # of a sequence that is short but needs no padding
 PACKED = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -109,9 +111,22 @@ def sentence_tokens(path: str) -> np.ndarray:
     return ends
 
 
-def token_ids(text: bytes | None, pieces: Pieces) -> np.ndarray:
-    """A document's ids, closed by END."""
-    return np.frombuffer(b"".join([*map(pieces.__getitem__, (text or b"").split()), END.to_bytes(4, "little")]), "<u4")
+def token_ids(texts: pa.Array, pieces: Pieces) -> Iterator[np.ndarray]:
+    """Every document's ids, closed by END; each distinct word is looked up once per BYTES_AT_ONCE of text."""
+    blocks = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+    for start, stop in zip(edges, edges[1:]):
+        block = pc.fill_null(texts.slice(start, stop - start), b"").cast(pa.string(), safe=False)
+        split = pc.ascii_split_whitespace(block)
+        words = split.flatten().dictionary_encode()
+        known = [pieces[word] for word in words.dictionary.cast(pa.binary()).to_pylist()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, firsts, word = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes, words.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[word]))
+        stream = ids[np.repeat(firsts[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        of_docs = ends[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))].tolist()
+        for a, b in zip(of_docs, of_docs[1:]):
+            yield np.append(stream[a:b], np.uint32(END))
 
 
 def pack(docs: DataFrame, path: str, window: int = 4096, sentence_cost: int = 2, hard_cost: int = 64) -> DataFrame:
@@ -165,8 +180,7 @@ def pack(docs: DataFrame, path: str, window: int = 4096, sentence_cost: int = 2,
 
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_ids(text.as_py(), pieces)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), pieces)):
                 held.append((doc_id, 0, ids.size, ids))
                 waiting += ids.size
                 if waiting >= STRETCH:
