@@ -41,8 +41,9 @@ SEGMENTS_AT_ONCE = 1 << 15
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 POSITION = np.uint64((1 << 20) - 1)
-# An anchor: its document, its place there, and how far before it its first and last window start.
-ANCHOR = np.dtype([("order", "<i8"), ("place", "<u4"), ("before", "u1"), ("after", "u1")])
+# An anchor: its place in its document, how far before it its first and last window start, and the document.
+# The zeros of small numbers lie at the outer ends, so that shuffled rows compress well.
+ANCHOR = np.dtype([("place", ">u4"), ("before", "u1"), ("after", "u1"), ("order", "<i8")])
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
