@@ -85,7 +85,7 @@ def anchors(text: np.ndarray, ends: np.ndarray, orders: np.ndarray, length: int)
         row["before"], row["after"] = (place - first)[whole], (place - last)[whole]
         grams.append(gram[whole])
         rows.append(row)
-    return np.concatenate(grams), np.concatenate(rows)
+    return np.concatenate(grams), np.concatenate(rows, dtype=ANCHOR)  # else it turns to native byte order
 
 
 def _binary(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
