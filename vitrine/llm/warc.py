@@ -153,4 +153,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                                      refers_to))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return archives.select("path").repartition("path").mapInArrow(of_batches, RECORD)
+    # One task per archive: the rows are short, so adaptive execution would put all of them in one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(of_batches, RECORD)
