@@ -1,5 +1,8 @@
 """Models: held-out accuracy of category inference and sanity of the scored outputs."""
 
+import random
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from vitrine.plans import models
@@ -45,6 +48,30 @@ def test_risk_scores_open_orders_only(spark, sf001):
     assert all(0.0 <= r.cancel_risk <= 1.0 for r in rows)
 
 
+def test_risk_uses_the_latest_status(spark, sf001):
+    latest = {r.order_id: r.order_status for r in Silver(spark, sf001).orders_keep_last.collect()}
+    rows = models.cancellation_risk_model(spark, sf001).collect()
+    assert all(r.order_status == latest[r.order_id] for r in rows)
+
+
+def test_risk_ranks_held_out_cancellations_first(spark):
+    # Made-up orders for the test: unpaid ones are mostly cancelled.
+    rnd = random.Random(3)
+    rows = []
+    for i in range(600):
+        unpaid = rnd.random() < 0.4
+        status = "Canceled" if rnd.random() < (0.9 if unpaid else 0.1) else "Delivered"
+        rows.append((i, status, "none" if unpaid else "Pix", float(unpaid), float(not unpaid),
+                     *(rnd.random() for _ in range(8))))
+    others = ["items", "log_value", "log_freight", "installments", "weekday", "known_customer", "prior_orders",
+              "prior_cancelled"]
+    orders = spark.createDataFrame(rows, ["id", "order_status", "payment_type", "unpaid", "n_payments", *others])
+    model = models.train_risk_model(orders.where("id < 400"))
+    scored = model.transform(orders.where("id >= 400").withColumn(
+        "label", (F.col("order_status") == "Canceled").cast("double")))
+    assert BinaryClassificationEvaluator().evaluate(scored) > 0.8
+
+
 def test_segments_and_forecast(spark, sf001):
     seg = models.customer_segments(spark, sf001).collect()
     assert seg and {r.segment for r in seg} <= set(range(4))

@@ -85,8 +85,10 @@ CLOSED_STATUSES = ["Delivered", "Canceled"]
 
 
 def order_features(gold: Gold) -> DataFrame:
-    """Per dated order: basket, payment and the customer's earlier history."""
-    orders = gold.fct_orders_per_order
+    """Per dated order: latest status, basket, payment and the customer's earlier history."""
+    # The first copy of an order misses what became of it, so the status is that of the last copy.
+    latest = gold.silver.orders_keep_last.select("order_id", "order_status")
+    orders = gold.fct_orders_per_order.drop("order_status").join(latest, "order_id")
     pays = gold.stg_payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_payments"))
     history = Window.partitionBy("customer_id").orderBy("purchase_ts", "order_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -126,15 +128,19 @@ def risk_pipeline() -> Pipeline:
     ])
 
 
+def train_risk_model(features: DataFrame) -> PipelineModel:
+    """Learn from delivered and cancelled orders; open ones are left out."""
+    closed = features.where(F.col("order_status").isin(CLOSED_STATUSES))
+    return risk_pipeline().fit(closed.withColumn("label", (F.col("order_status") == CANCELED).cast("double")))
+
+
 def cancellation_risk_model(spark: SparkSession, source: str,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Chance that each open order ends cancelled, learned from closed orders."""
-    features = order_features(Gold(spark, source, as_of)).persist()
-    closed = features.where(F.col("order_status").isin(CLOSED_STATUSES)).withColumn(
-        "label", (F.col("order_status") == CANCELED).cast("double"))
     # Each pipeline stage and every optimiser iteration re-reads the training
     # rows, so the features are computed once and kept for the fit.
-    model = risk_pipeline().fit(closed)
+    features = order_features(Gold(spark, source, as_of)).persist()
+    model = train_risk_model(features)
     open_orders = features.where(F.col("order_status").isin(OPEN_STATUSES))
     scored = model.transform(open_orders)
     return scored.select("order_id", "customer_id", "order_status",
