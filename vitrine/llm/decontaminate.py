@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.tokens import Pieces
+
 WINDOW = 5
 BITMAP_BITS = 24
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
@@ -38,10 +40,10 @@ EDGES = "\"'()[]{}<>,;:.!?…«»“”‘’-–—*_"
 @lru_cache(maxsize=1 << 18)
 def template(word: str, starts_sentence: bool, after_number: bool) -> tuple[int, str | None, bool, bool]:
     """Hash of a word's template, the value it replaces, and whether it ends a sentence or is a number."""
-    ends = word[-1] in ".!?" or word.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
+    ends = not word[-1].isalnum() and word.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
     core = word.strip(EDGES) or word
     value = None
-    amount = AMOUNT.fullmatch(core)
+    amount = AMOUNT.fullmatch(core) if core[0] in "$€£" or core[0].isdecimal() else None
     if amount:
         value, core = core.lower(), NUMBER + (UNIT if amount[1] or amount[3].lower() in UNITS else "")
     elif after_number and core.lower() in UNITS:
@@ -51,13 +53,24 @@ def template(word: str, starts_sentence: bool, after_number: bool) -> tuple[int,
     return xxhash.xxh64_intdigest(core.lower()), value, ends, amount is not None
 
 
+def fixed_template(word: str) -> tuple[int, str | None, bool, bool] | None:
+    """The template of a word that has the same one everywhere; None for names and units, which depend on their place."""
+    core = word.strip(EDGES) or word
+    if core[0].isupper() or core.lower() in UNITS:
+        return None
+    return template.__wrapped__(word, False, False)
+
+
+fixed = Pieces(fixed_template)
+
+
 def templates(text: str) -> tuple[np.ndarray, list[str | None]]:
     """Template hash and replaced value of every word; a line starts a sentence."""
     hashes, values = [], []
     for line in text.split("\n"):
         starts, number = True, False
         for word in line.split():
-            code, value, starts, number = template(word, starts, number)
+            code, value, starts, number = fixed[word] or template(word, starts, number)
             hashes.append(code)
             values.append(value)
     return np.array(hashes, np.uint64), values
