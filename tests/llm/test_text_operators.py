@@ -202,6 +202,18 @@ def test_licences_are_told_apart_by_wording(spark):
     assert [{r.licence for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
+def licences_by_text(spark, texts):
+    found = licenses.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [{r.licence for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_every_licence_of_a_line_is_reported(spark):
+    texts = {"This work is licensed under the GNU General Public License, version 3. Released under the MIT License.":
+             {"GPL-3.0", "MIT"},
+             "Licensed under CC BY-NC-SA 4.0. All rights reserved.": {"CC-BY-NC-SA-4.0", "Proprietary"}}
+    assert licences_by_text(spark, texts) == list(texts.values())
+
+
 def test_leaks_are_found_with_other_names_and_numbers(spark):
     item = "A farmer called Anna sells 12 apples to Peter and keeps 5 kg of pears. How many apples has Anna left?"
     other = item.replace("Anna", "Zoe").replace("Peter", "Omar").replace("12", "31").replace("5 kg", "8 lb")

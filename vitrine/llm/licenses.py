@@ -3,7 +3,7 @@
 A line that talks about rights is compressed with zstandard once plainly and
 once per template, with the template as a raw dictionary.  The more of the line
 the template explains, the smaller it gets, whatever was reworded around it.
-The best-ranked templates are then compared word by word: a licence is only
+Every template that helps is then compared word by word: a licence is only
 reported if none of its template's wording is missing or changed, which tells
 "CC BY" from "CC BY-NC" and version 2 from version 3.
 """
@@ -49,7 +49,6 @@ TEMPLATES = (
 )
 CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|public domain|permission|redistribution|free of charge"
 WORD = re.compile(r"[\w.-]*\w")
-RANKED = 4
 
 
 def words(text: str) -> list[str]:
@@ -69,7 +68,7 @@ def licences_of(block: str) -> tuple[tuple[str, int, int], ...]:
     """(licence, bytes saved, words of the block that are not the template's), best first."""
     data = block.lower().encode(errors="replace")
     *sizes, plain = (len(p.compress(data)) for p in packers())
-    ranked = sorted(range(len(sizes)), key=lambda i: (sizes[i], i))[:RANKED]
+    ranked = sorted(range(len(sizes)), key=lambda i: (sizes[i], i))
     found, own = {}, words(block)
     for i in ranked:
         name, text = TEMPLATES[i]
