@@ -214,6 +214,13 @@ def test_every_licence_of_a_line_is_reported(spark):
     assert licences_by_text(spark, texts) == list(texts.values())
 
 
+def test_licences_are_found_in_long_lines_and_across_line_breaks(spark):
+    prose = " ".join(sentence(random.Random(3), 12) for _ in range(300))
+    texts = {f"{prose} {text} {prose}": {name} for name, text in licenses.TEMPLATES}
+    texts |= {"\n# ".join(text.split(" ")): {name} for name, text in licenses.TEMPLATES}
+    assert licences_by_text(spark, texts) == list(texts.values())
+
+
 def test_leaks_are_found_with_other_names_and_numbers(spark):
     item = "A farmer called Anna sells 12 apples to Peter and keeps 5 kg of pears. How many apples has Anna left?"
     other = item.replace("Anna", "Zoe").replace("Peter", "Omar").replace("12", "31").replace("5 kg", "8 lb")

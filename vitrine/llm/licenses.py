@@ -1,9 +1,10 @@
 """Licence notices in documents, found by conditional compression.
 
-A line that talks about rights is compressed with zstandard once plainly and
-once per template, with the template as a raw dictionary.  The more of the line
-the template explains, the smaller it gets, whatever was reworded around it.
-Every template that helps is then compared word by word: a licence is only
+Wherever a document has a word that notices are recognised by, the words around
+it are cut out, across line breaks, as far as each template reaches.  Such a
+stretch is compressed with zstandard once plainly and once with the template as
+a raw dictionary: the more of it the template explains, the smaller it gets.
+The templates that help are then compared word by word: a licence is only
 reported if none of its template's wording is missing or changed, which tells
 "CC BY" from "CC BY-NC" and version 2 from version 3.
 """
@@ -11,8 +12,9 @@ reported if none of its template's wording is missing or changed, which tells
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -47,7 +49,8 @@ TEMPLATES = (
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("Proprietary", "All rights reserved."),
 )
-CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|public domain|permission|redistribution|free of charge"
+# Every template has one of these words.
+ANCHOR = "licensed?|permission|redistribution|unencumbered|reserved"
 WORD = re.compile(r"[\w.-]*\w")
 
 
@@ -55,52 +58,75 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+WORDINGS = tuple(" ".join(words(text)) for _, text in TEMPLATES)
+
+
+@lru_cache(maxsize=None)
+def anchors() -> dict[str, list[tuple[int, int, int]]]:
+    """By anchor word, the templates it is the first anchor of: (template, words before the anchor, words in all)."""
+    found = defaultdict(list)
+    for i, wording in enumerate(WORDINGS):
+        own = wording.split(" ")
+        before = next(k for k, word in enumerate(own) if re.fullmatch(ANCHOR, word))
+        found[own[before]].append((i, before, len(own)))
+    return dict(found)
+
+
 @lru_cache(maxsize=None)
-def packers() -> tuple[zstandard.ZstdCompressor, ...]:
-    """A compressor per template, and at the end a plain one."""
-    return tuple(zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in TEMPLATES) + (
-        zstandard.ZstdCompressor(level=3, write_content_size=False),)
+def packer(template: int | None) -> zstandard.ZstdCompressor:
+    """A compressor that knows a template, or a plain one."""
+    known = None if template is None else zstandard.ZstdCompressionDict(
+        WORDINGS[template].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=known)
 
 
 @lru_cache(maxsize=1 << 16)
-def licences_of(block: str) -> tuple[tuple[str, int, int], ...]:
-    """(licence, bytes saved, words of the block that are not the template's), best first."""
-    data = block.lower().encode(errors="replace")
-    *sizes, plain = (len(p.compress(data)) for p in packers())
-    ranked = sorted(range(len(sizes)), key=lambda i: (sizes[i], i))
-    found, own = {}, words(block)
-    for i in ranked:
-        name, text = TEMPLATES[i]
-        expected = words(text)
-        same = SequenceMatcher(None, expected, own, autojunk=False).get_matching_blocks()
-        # The wording must stand in one piece: nothing left out, changed or put between.
-        if sizes[i] < plain and any(m.size == len(expected) for m in same):
-            found.setdefault(name, (name, plain - sizes[i], len(own) - len(expected)))
-    return tuple(found.values())
+def saved_bytes(stretch: str, template: int) -> int:
+    """By how much the template shrinks the compressed stretch."""
+    data = stretch.encode(errors="replace")
+    return len(packer(None).compress(data)) - len(packer(template).compress(data))
+
+
+def licences_of(text: str) -> Iterator[tuple[int, str, int, int, str]]:
+    """(line, licence, bytes saved, other words of its lines, its lines), once per licence and line it starts on."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    own = [text[a:b].lower() for a, b in spans]
+    breaks = [m.start() for m in re.finditer("\n", text)]
+    seen = set()
+    for at, word in enumerate(own):
+        for i, before, size in anchors().get(word, ()):
+            first, end = at - before, at - before + size
+            stretch = " ".join(own[max(first, 0):end])
+            # The wording must stand in one piece: nothing left out, changed or put between.
+            if (saved := saved_bytes(stretch, i)) <= 0 or stretch != WORDINGS[i]:
+                continue
+            line, last = (bisect_right(breaks, spans[k][0]) for k in (first, end - 1))
+            name = TEMPLATES[i][0]
+            if (line, name) not in seen:
+                seen.add((line, name))
+                notice = text[breaks[line - 1] + 1 if line else 0:breaks[last] if last < len(breaks) else len(text)]
+                yield line, name, saved, len(words(notice)) - size, notice
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, line, licence, saved_bytes, other_words, notice): every licence notice of ``docs``.
 
-    ``line`` counts from 0.  Documents without a notice, and NULL texts, have
-    no row; a repeated row repeats its notices.  Other columns of ``docs`` are
-    ignored.
+    ``line`` is the line a notice starts on, from 0, and ``notice`` all lines it
+    stands on.  Documents without a notice, and NULL texts, have no row; a
+    repeated row repeats its notices.  Other columns of ``docs`` are ignored.
     """
-    candidates = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-                  .where(F.col("notice").rlike(CANDIDATE)))
+    candidates = docs.select("doc_id", "text").where(F.col("text").rlike(f"(?i){ANCHOR}"))
 
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *licence) for row, notice in enumerate(batch.column("notice").to_pylist())
-                     for licence in licences_of(notice)]
+            found = [(row, *licence) for row, text in enumerate(batch.column("text"))
+                     for licence in licences_of(text.as_py())]
             if found:
-                row, name, saved, other = zip(*found)
-                kept = batch.take(pa.array(row))
+                row, line, name, saved, other, notice = zip(*found)
                 yield pa.record_batch({
-                    "doc_id": kept.column("doc_id"), "line": kept.column("line"), "licence": pa.array(name),
-                    "saved_bytes": pa.array(saved, pa.int32()), "other_words": pa.array(other, pa.int32()),
-                    "notice": kept.column("notice")})
+                    "doc_id": batch.column("doc_id").take(pa.array(row)), "line": pa.array(line, pa.int32()),
+                    "licence": pa.array(name), "saved_bytes": pa.array(saved, pa.int32()),
+                    "other_words": pa.array(other, pa.int32()), "notice": pa.array(notice)})
 
     return candidates.mapInArrow(
         of_batches, "doc_id long, line int, licence string, saved_bytes int, other_words int, notice string")
