@@ -232,6 +232,18 @@ def test_leaks_are_found_with_other_names_and_numbers(spark):
     assert got == {0: (7, 0), 1: (7, 5)}
 
 
+def leaks_by_text(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    return sorted(r.doc_id for r in found)
+
+
+def test_leaks_are_found_when_equal_numbers_change_apart(spark):
+    item = "a shop sells 5 red pens and 5 blue pens for 3 coins each, so how much are all of them"
+    texts = [item.replace("5 blue", "6 blue"), item.replace("5 red", "3 red").replace("5 blue", "3 blue")]
+    assert leaks_by_text(spark, item, texts) == [0, 1]
+
+
 def test_quality_model_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.score_quality(spark.read.parquet(f"{folder}/documents.parquet"))

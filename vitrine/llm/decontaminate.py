@@ -3,9 +3,11 @@
 Numbers, names and units are replaced by typed placeholders, so that a question
 asked again about other people and other amounts keeps its template.  Windows
 of ``WINDOW`` template words are joined by hash between the benchmark and the
-documents.  Where they meet, the replaced values have to correspond one to one
-over the whole passage: the same value in the item is always the same value in
-the document.  An item counts as leaked if enough of its windows are found.
+documents.  Where they meet, the names have to correspond one to one over the
+whole passage: the same name in the item is always the same name in the
+document.  Numbers and units are free, since equal amounts need not stay equal
+when they are changed.  An item counts as leaked if enough of its windows are
+found.
 
 Before the join, the documents' windows pass a bitmap of the benchmark's
 hashes.  It has a fixed size whatever the benchmark's, so it can be broadcast,
@@ -29,6 +31,8 @@ from vitrine.llm.tokens import Pieces
 WINDOW = 5
 BITMAP_BITS = 24
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+# A replaced value starts with its kind.
+AMOUNTS, NAMED = "#", "@"
 # Units of measure and money that may follow a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min h hr hrs hour hours minute minutes "
                   "second seconds day days week weeks month months year years % percent $ € £ usd eur gbp dollar "
@@ -45,11 +49,11 @@ def template(word: str, starts_sentence: bool, after_number: bool) -> tuple[int,
     value = None
     amount = AMOUNT.fullmatch(core) if core[0] in "$€£" or core[0].isdecimal() else None
     if amount:
-        value, core = core.lower(), NUMBER + (UNIT if amount[1] or amount[3].lower() in UNITS else "")
+        value, core = AMOUNTS + core.lower(), NUMBER + (UNIT if amount[1] or amount[3].lower() in UNITS else "")
     elif after_number and core.lower() in UNITS:
-        value, core = core.lower(), UNIT
+        value, core = AMOUNTS + core.lower(), UNIT
     elif core[0].isupper() and not starts_sentence:
-        value, core = core.lower(), NAME
+        value, core = NAMED + core.lower(), NAME
     return xxhash.xxh64_intdigest(core.lower()), value, ends, amount is not None
 
 
@@ -115,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
     """(doc_id, item_id, share, changed_values): benchmark items found in documents.
 
     ``share`` is the part of the item's distinct windows found in the document
-    under consistent values, at least ``min_share``.  ``changed_values`` counts
+    under consistent names, at least ``min_share``.  ``changed_values`` counts
     the values that differ from the item's.  Rows without an id or words, in
     either table, match nothing; repeated rows count once.  Other columns are
     ignored.
@@ -144,9 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
                 .groupBy("doc_id", "item_id", "item_windows", (F.col("position") - F.col("item_position")).alias("at"))
                 .agg(F.collect_set("item_position").alias("positions"),
                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    n_pairs = F.size("pairs")
-    one_to_one = ((F.size(F.array_distinct(F.col("pairs.item"))) == n_pairs)
-                  & (F.size(F.array_distinct(F.col("pairs.doc"))) == n_pairs))
+    passages = passages.withColumn("names", F.filter("pairs", lambda p: p["item"].startswith(NAMED)))
+    one_to_one = ((F.size(F.array_distinct(F.col("names.item"))) == F.size("names"))
+                  & (F.size(F.array_distinct(F.col("names.doc"))) == F.size("names")))
     changed = F.size(F.filter("pairs", lambda p: ~p["item"].eqNullSafe(p["doc"])))
     return (passages.where(one_to_one)
             .select("doc_id", "item_id", "item_windows", changed.alias("changed"), F.explode("positions").alias("p"))
