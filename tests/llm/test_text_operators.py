@@ -244,6 +244,14 @@ def test_leaks_are_found_when_equal_numbers_change_apart(spark):
     assert leaks_by_text(spark, item, texts) == [0, 1]
 
 
+def test_leaks_are_found_when_names_start_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    texts = [item.replace("Tom", "Ann"), item.replace("Tom buys", "Ann buys"), "He asked: " + item.replace("How", "how")]
+    assert leaks_by_text(spark, item, texts) == [0, 2]
+    item = "What is the capital of France?"
+    assert leaks_by_text(spark, item, ["Question: " + item, "Rome is the capital of Italy.", item]) == [0, 2]
+
+
 def test_quality_model_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.score_quality(spark.read.parquet(f"{folder}/documents.parquet"))

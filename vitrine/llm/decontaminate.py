@@ -9,6 +9,9 @@ document.  Numbers and units are free, since equal amounts need not stay equal
 when they are changed.  An item counts as leaked if enough of its windows are
 found.
 
+A capital at the start of a sentence may belong to a name or to any word, so
+windows with such a word are hashed both ways.
+
 Before the join, the documents' windows pass a bitmap of the benchmark's
 hashes.  It has a fixed size whatever the benchmark's, so it can be broadcast,
 and lets only a small share of other windows through.
@@ -23,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tokens import Pieces
@@ -31,8 +34,8 @@ from vitrine.llm.tokens import Pieces
 WINDOW = 5
 BITMAP_BITS = 24
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
-# A replaced value starts with its kind.
-AMOUNTS, NAMED = "#", "@"
+# A replaced value starts with its kind; OPENING is a capitalised word that starts a sentence.
+AMOUNTS, NAMED, OPENING = "#", "@", "^"
 # Units of measure and money that may follow a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min h hr hrs hour hours minute minutes "
                   "second seconds day days week weeks month months year years % percent $ € £ usd eur gbp dollar "
@@ -42,7 +45,7 @@ EDGES = "\"'()[]{}<>,;:.!?…«»“”‘’-–—*_"
 
 
 @lru_cache(maxsize=1 << 18)
-def template(word: str, starts_sentence: bool, after_number: bool) -> tuple[int, str | None, bool, bool]:
+def template(word: str, after_number: bool) -> tuple[int, str | None, bool, bool]:
     """Hash of a word's template, the value it replaces, and whether it ends a sentence or is a number."""
     ends = not word[-1].isalnum() and word.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
     core = word.strip(EDGES) or word
@@ -52,32 +55,38 @@ def template(word: str, starts_sentence: bool, after_number: bool) -> tuple[int,
         value, core = AMOUNTS + core.lower(), NUMBER + (UNIT if amount[1] or amount[3].lower() in UNITS else "")
     elif after_number and core.lower() in UNITS:
         value, core = AMOUNTS + core.lower(), UNIT
-    elif core[0].isupper() and not starts_sentence:
+    elif core[0].isupper():
         value, core = NAMED + core.lower(), NAME
     return xxhash.xxh64_intdigest(core.lower()), value, ends, amount is not None
 
 
 def fixed_template(word: str) -> tuple[int, str | None, bool, bool] | None:
-    """The template of a word that has the same one everywhere; None for names and units, which depend on their place."""
+    """The template of a word that has the same one everywhere; None for units, which depend on their place."""
     core = word.strip(EDGES) or word
-    if core[0].isupper() or core.lower() in UNITS:
-        return None
-    return template.__wrapped__(word, False, False)
+    return None if core.lower() in UNITS else template.__wrapped__(word, False)
 
 
 fixed = Pieces(fixed_template)
+plain = Pieces(lambda word: xxhash.xxh64_intdigest((word.strip(EDGES) or word).lower()))
+
 
+def templates(text: str) -> tuple[np.ndarray, list[str | None], dict[int, int]]:
+    """Template hash and replaced value of every word, and the plain hash of capitalised words that start a sentence.
 
-def templates(text: str) -> tuple[np.ndarray, list[str | None]]:
-    """Template hash and replaced value of every word; a line starts a sentence."""
-    hashes, values = [], []
+    A line starts a sentence.
+    """
+    hashes, values, openings = [], [], {}
     for line in text.split("\n"):
         starts, number = True, False
         for word in line.split():
-            code, value, starts, number = fixed[word] or template(word, starts, number)
+            code, value, ends, number = fixed[word] or template(word, number)
+            if starts and value and value[0] == NAMED:
+                openings[len(hashes)] = plain[word]
+                value = OPENING + value[1:]
             hashes.append(code)
             values.append(value)
-    return np.array(hashes, np.uint64), values
+            starts = ends
+    return np.array(hashes, np.uint64), values, openings
 
 
 def window_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -95,18 +104,26 @@ def windows_of(key: str, bitmap=None):
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places, counts, hashes, slots = [], [], [], [], []
-            for owner, text in zip(batch.column(key).to_pylist(), batch.column("text")):
-                codes, values = templates(text.as_py() or "")
-                windows = window_hashes(codes)
-                found = np.arange(windows.size)
+
+            def add(owner: int, windows: np.ndarray, found: np.ndarray, values: list[str | None]) -> None:
                 if bitmap is not None:
-                    at = (windows >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                    found = np.flatnonzero(bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                keys += [owner] * found.size
-                places += found.tolist()
-                counts += [windows.size] * found.size
+                    at = (windows[found] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                    found = found[(bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
+                keys.extend([owner] * found.size)
+                places.extend(found.tolist())
+                counts.extend([windows.size] * found.size)
                 hashes.append(windows[found])
-                slots += [values[i:i + WINDOW] for i in found.tolist()]
+                slots.extend(values[i:i + WINDOW] for i in found.tolist())
+
+            for owner, text in zip(batch.column(key).to_pylist(), batch.column("text")):
+                codes, values, openings = templates(text.as_py() or "")
+                windows = window_hashes(codes)
+                add(owner, windows, np.arange(windows.size), values)
+                if openings:
+                    codes[list(openings)] = np.fromiter(openings.values(), np.uint64, len(openings))
+                    as_words = window_hashes(codes)
+                    add(owner, as_words, np.flatnonzero(as_words != windows),
+                        [None if i in openings else value for i, value in enumerate(values)])
             if keys:
                 yield pa.record_batch({
                     key: pa.array(keys, pa.int64()), "position": pa.array(places, pa.int64()),
@@ -148,11 +165,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
                 .groupBy("doc_id", "item_id", "item_windows", (F.col("position") - F.col("item_position")).alias("at"))
                 .agg(F.collect_set("item_position").alias("positions"),
                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    passages = passages.withColumn("names", F.filter("pairs", lambda p: p["item"].startswith(NAMED)))
+
+    def values(kind: Column) -> Column:
+        """The pairs of a kind, without the kinds."""
+        return F.array_distinct(F.transform(kind, lambda p: F.struct(
+            F.substring(p["item"], 2, 1 << 30).alias("item"), F.substring(p["doc"], 2, 1 << 30).alias("doc"))))
+
+    def is_opening(p: Column) -> Column:
+        return p["item"].startswith(OPENING) | F.coalesce(p["doc"].startswith(OPENING), F.lit(False))
+
+    passages = passages.select(
+        "*", values(F.filter("pairs", lambda p: p["item"].startswith(NAMED) & ~is_opening(p))).alias("names"),
+        values(F.filter("pairs", is_opening)).alias("openings"), values(F.col("pairs")).alias("values"))
+    # A word that starts a sentence is held to the mapping if it is one of the names elsewhere.
+    passages = passages.withColumn("names", F.array_union("names", F.filter("openings", lambda p: (
+        F.array_contains("names.item", p["item"]) | F.array_contains("names.doc", p["doc"])))))
     one_to_one = ((F.size(F.array_distinct(F.col("names.item"))) == F.size("names"))
                   & (F.size(F.array_distinct(F.col("names.doc"))) == F.size("names")))
-    changed = F.size(F.filter("pairs", lambda p: ~p["item"].eqNullSafe(p["doc"])))
-    return (passages.where(one_to_one)
+    # Of an item this short too little is left otherwise: "Rome is the capital of Italy" would pass for a question.
+    same_openings = (F.col("item_windows") >= WINDOW) | F.forall("openings", lambda p: p["item"] == p["doc"])
+    changed = F.size(F.filter("values", lambda p: ~p["item"].eqNullSafe(p["doc"])))
+    return (passages.where(one_to_one & same_openings)
             .select("doc_id", "item_id", "item_windows", changed.alias("changed"), F.explode("positions").alias("p"))
             .groupBy("doc_id", "item_id", "item_windows")
             .agg(F.count_distinct("p").alias("hits"), F.max("changed").alias("changed_values"))
