@@ -252,6 +252,12 @@ def test_leaks_are_found_when_names_start_sentences(spark):
     assert leaks_by_text(spark, item, ["Question: " + item, "Rome is the capital of Italy.", item]) == [0, 2]
 
 
+def test_short_items_are_found_by_their_own_words(spark):
+    texts = ["Some words first. Who wrote Hamlet? And more.", "Shakespeare wrote Macbeth.", "who wrote hamlet", "Who",
+             None]
+    assert leaks_by_text(spark, "Who wrote Hamlet?", texts) == [0, 2]
+
+
 def test_quality_model_keeps_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_model.score_quality(spark.read.parquet(f"{folder}/documents.parquet"))

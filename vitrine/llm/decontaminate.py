@@ -12,6 +12,9 @@ found.
 A capital at the start of a sentence may belong to a name or to any word, so
 windows with such a word are hashed both ways.
 
+An item shorter than a window has too few words for a template, so it is looked
+up by its own words, in windows of its own length.
+
 Before the join, the documents' windows pass a bitmap of the benchmark's
 hashes.  It has a fixed size whatever the benchmark's, so it can be broadcast,
 and lets only a small share of other windows through.
@@ -44,9 +47,16 @@ AMOUNT = re.compile(r"([$€£]?)(\d[\d.,:/]*)(.*)", re.DOTALL)
 EDGES = "\"'()[]{}<>,;:.!?…«»“”‘’-–—*_"
 
 
+def hashed(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.lower()) & ~1
+
+
 @lru_cache(maxsize=1 << 18)
-def template(word: str, after_number: bool) -> tuple[int, str | None, bool, bool]:
-    """Hash of a word's template, the value it replaces, and whether it ends a sentence or is a number."""
+def template(word: str, after_number: bool) -> tuple[int, str | None, bool]:
+    """Hash of a word's template, the value it replaces, and whether a unit may follow.
+
+    The lowest bit of the hash tells whether the word ends a sentence.
+    """
     ends = not word[-1].isalnum() and word.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
     core = word.strip(EDGES) or word
     value = None
@@ -57,55 +67,59 @@ def template(word: str, after_number: bool) -> tuple[int, str | None, bool, bool
         value, core = AMOUNTS + core.lower(), UNIT
     elif core[0].isupper():
         value, core = NAMED + core.lower(), NAME
-    return xxhash.xxh64_intdigest(core.lower()), value, ends, amount is not None
+    return hashed(core) | ends, value, amount is not None and not ends and word[-1] != ":"
 
 
-def fixed_template(word: str) -> tuple[int, str | None, bool, bool] | None:
+def fixed_template(word: str) -> tuple[int, str | None, bool] | None:
     """The template of a word that has the same one everywhere; None for units, which depend on their place."""
     core = word.strip(EDGES) or word
     return None if core.lower() in UNITS else template.__wrapped__(word, False)
 
 
 fixed = Pieces(fixed_template)
-plain = Pieces(lambda word: xxhash.xxh64_intdigest((word.strip(EDGES) or word).lower()))
+plain = Pieces(lambda word: hashed(word.strip(EDGES) or word))
 
 
-def templates(text: str) -> tuple[np.ndarray, list[str | None], dict[int, int]]:
-    """Template hash and replaced value of every word, and the plain hash of capitalised words that start a sentence.
+def templates(text: str) -> tuple[np.ndarray, list[str], list[tuple], np.ndarray]:
+    """Template hashes, words and templates of a text, and where capitalised words start a sentence.
 
     A line starts a sentence.
     """
-    hashes, values, openings = [], [], {}
-    for line in text.split("\n"):
-        starts, number = True, False
-        for word in line.split():
-            code, value, ends, number = fixed[word] or template(word, number)
-            if starts and value and value[0] == NAMED:
-                openings[len(hashes)] = plain[word]
-                value = OPENING + value[1:]
-            hashes.append(code)
-            values.append(value)
-            starts = ends
-    return np.array(hashes, np.uint64), values, openings
-
-
-def window_hashes(hashes: np.ndarray) -> np.ndarray:
-    """One hash per window of WINDOW words; a shorter text is a single window."""
-    size = min(WINDOW, hashes.size)
-    total = np.full(max(0, hashes.size - size + 1) if size else 0, size, np.uint64)
+    lines = [line.split() for line in text.split("\n")]
+    words = [word for line in lines for word in line]
+    starts = np.zeros(len(words) + 1, bool)
+    starts[np.cumsum([0, *map(len, lines)])] = True
+    found = [fixed[word] for word in words]
+    at = -1
+    for _ in range(found.count(None)):
+        at = found.index(None, at + 1)
+        found[at] = template(words[at], not starts[at] and found[at - 1][2])
+    codes = np.array([code for code, _, _ in found], np.uint64)
+    starts[1:] |= (codes & np.uint64(1)).astype(bool)
+    codes &= ~np.uint64(1)
+    return codes, words, found, np.flatnonzero(starts[:-1] & (codes == np.uint64(hashed(NAME))))
+
+
+def window_hashes(hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """One hash per window of ``size`` words."""
+    total = np.full(max(0, hashes.size - size + 1), size, np.uint64)
     for i in range(size):
         total = (total ^ hashes[i:i + total.size]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(32)
     return total
 
 
-def windows_of(key: str, bitmap=None):
-    """Rows (key, text) to (key, position, n_windows, window, values), those in the bitmap only if there is one."""
+def windows_of(key: str, bitmap=None, short: Iterable[int] = ()):
+    """Rows (key, text) to (key, position, n_windows, window, values), those in the bitmap only if there is one.
+
+    ``short`` are sizes below WINDOW to hash the plain words in as well; a text
+    of fewer words than WINDOW is hashed in its own size if there is no bitmap.
+    """
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places, counts, hashes, slots = [], [], [], [], []
 
-            def add(owner: int, windows: np.ndarray, found: np.ndarray, values: list[str | None]) -> None:
+            def add(windows: np.ndarray, found: np.ndarray, value, size: int = WINDOW) -> None:
                 if bitmap is not None:
                     at = (windows[found] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                     found = found[(bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
@@ -113,17 +127,24 @@ def windows_of(key: str, bitmap=None):
                 places.extend(found.tolist())
                 counts.extend([windows.size] * found.size)
                 hashes.append(windows[found])
-                slots.extend(values[i:i + WINDOW] for i in found.tolist())
+                slots.extend([value(k) for k in range(i, i + size)] for i in found.tolist())
 
             for owner, text in zip(batch.column(key).to_pylist(), batch.column("text")):
-                codes, values, openings = templates(text.as_py() or "")
+                codes, words, found, openings = templates(text.as_py() or "")
+                opens = set(openings.tolist())
                 windows = window_hashes(codes)
-                add(owner, windows, np.arange(windows.size), values)
-                if openings:
-                    codes[list(openings)] = np.fromiter(openings.values(), np.uint64, len(openings))
+                add(windows, np.arange(windows.size),
+                    lambda k: OPENING + found[k][1][1:] if k in opens else found[k][1])
+                if opens:
+                    codes[openings] = np.array([plain[words[k]] for k in openings.tolist()], np.uint64)
                     as_words = window_hashes(codes)
-                    add(owner, as_words, np.flatnonzero(as_words != windows),
-                        [None if i in openings else value for i, value in enumerate(values)])
+                    add(as_words, np.flatnonzero(as_words != windows), lambda k: None if k in opens else found[k][1])
+                sizes = [codes.size] if bitmap is None and 0 < codes.size < WINDOW else short
+                if sizes:
+                    codes = np.array([plain[word] for word in words], np.uint64)
+                for size in sizes:
+                    windows = window_hashes(codes, size)
+                    add(windows, np.unique(windows, return_index=True)[1], lambda k: None, size)
             if keys:
                 yield pa.record_batch({
                     key: pa.array(keys, pa.int64()), "position": pa.array(places, pa.int64()),
@@ -150,11 +171,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
     items = rows(benchmark, "item_id").mapInArrow(windows_of("item_id"), schema.format("item_id"))
     # At most 2^BITMAP_BITS / 8 bytes, whatever the benchmark holds.
     place = F.shiftrightunsigned("window", 64 - BITMAP_BITS)
-    used = (items.select(F.shiftright(place, 3).alias("byte"), place.bitwiseAND(F.lit(7)).cast("int").alias("bit"))
-            .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas())
+    used = (items.select(F.shiftright(place, 3).alias("byte"), place.bitwiseAND(F.lit(7)).cast("int").alias("bit"),
+                         F.size("slots").alias("size"))
+            .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits"),
+                                 F.bit_or(F.expr("shiftleft(1, size)")).alias("sizes")).toPandas())
+    short = [size for size in range(1, WINDOW) if (used["sizes"].to_numpy(np.int64) >> size & 1).any()]
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     bitmap[used["byte"].to_numpy(np.int64)] = used["bits"].to_numpy(np.uint8)
-    found = rows(docs, "doc_id").mapInArrow(windows_of("doc_id", spark.sparkContext.broadcast(bitmap)),
+    found = rows(docs, "doc_id").mapInArrow(windows_of("doc_id", spark.sparkContext.broadcast(bitmap), short),
                                             schema.format("doc_id"))
     items = items.select("item_id", F.col("position").alias("item_position"), F.col("n_windows").alias("item_windows"),
                          "window", F.col("slots").alias("item_slots"))
