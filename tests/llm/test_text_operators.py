@@ -134,6 +134,15 @@ def test_quality_rules_reject_what_loses_its_text(spark):
     assert kept == {1: good, 3: good}
 
 
+def test_quality_rules_keep_sentences_that_hold_a_boilerplate_phrase(spark):
+    rnd = random.Random(1)
+    good = "\n".join([*(sentence(rnd, 20) for _ in range(5)), "She began her blog in 2019.", "A catalog in print.",
+                      "They spread more rumours.", "Subscribers came.", "You can read more about it in the last chapter."])
+    furniture = "\n".join(["Read more »", "Log in | Sign up", "© 2024. All rights reserved."])
+    docs = spark.createDataFrame([(1, f"{good}\n{furniture}")], "doc_id long, text string")
+    assert quality_rules.clean_documents(docs).first().clean_text == good
+
+
 def test_tokens_match_the_library(docs):
     folder = os.environ["TOKENIZER_DIR"]
     path, words = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "word_bpe_49k.json")

@@ -2,7 +2,7 @@
 
 Each line is judged on its own: it fails when it is navigation (a row of
 separators), decoration (symbols instead of punctuation), shouting (capitals
-and exclamation marks), or a boilerplate phrase.  Failing lines are removed,
+and exclamation marks), or mostly boilerplate phrases.  Failing lines are removed,
 and a document that loses too much of its text that way is rejected.  Before
 that, very short documents and documents made of repeated phrases fail
 outright.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]"
 SYMBOLS = "[#*$%&|<>]"
-# Phrases of page furniture; a line of up to BOILERPLATE_CHARS that holds one is removed.
+# Phrases of page furniture; a line of up to BOILERPLATE_CHARS that mostly consists of them is removed.
 BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of service",
                "terms of use", "click here", "read more", "sign up", "log in", "subscribe", "enable javascript",
                "share this", "back to top")
@@ -26,7 +26,10 @@ def _line_passes(line: Column) -> Column:
     navigation = F.regexp_count(line, F.lit("[|]")) >= 3
     decoration = F.regexp_count(line, F.lit(SYMBOLS)) * 10 > F.length(line)
     shouting = line.contains("!!") & (F.upper(line) == line)
-    boilerplate = (F.length(line) <= BOILERPLATE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    # Whole words only: "catalog in print" does not hold "log in".
+    phrases = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
+    other = F.length(F.regexp_replace(F.lower(line), phrases, ""))
+    boilerplate = (F.length(line) <= BOILERPLATE_CHARS) & (2 * other < F.length(line))
     return ~(navigation | decoration | shouting | boilerplate)
 
 
