@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from vitrine.plans import bronze_sql
+from vitrine.schemas import API_PAGES_SCHEMA
 from vitrine.sources import paged_api
 from vitrine.sources.paged_api import FetchError, fetch_page
 
@@ -62,3 +63,30 @@ def test_replayed_extraction_equals_the_logged_pages(spark, request, scale, reso
     folder = request.getfixturevalue(scale)
     df = paged_api.paged_api_scan(spark, folder, resource)
     assert_same(df, duck(folder), bronze_sql.parsed_pages_sql(resource, "2026-01-06"))
+
+
+def test_count_probe_without_a_total_fails(monkeypatch):
+    monkeypatch.setattr(paged_api.HttpTransport, "get", lambda *_: (200, json.dumps({"data": []})))
+    reader = paged_api.PagedApiReader({"resource": "orders", "base_url": "http://api.invalid"})
+    with pytest.raises(FetchError, match="no total"):
+        reader.partitions()
+
+
+@pytest.mark.parametrize("bodies, fault", [
+    ([page(1, 4), page(2, 4), page(2, 4)], None),
+    ([page(1, 4), page(1, 4), page(2, 4)], "short pages"),
+    ([json.dumps({"data": []}), page(2, 4), page(2, 4)], "total"),
+])
+def test_logged_extraction_has_to_be_whole(spark, scratch, bodies, fault):
+    # Made-up responses: the count probe, then two pages of two orders.
+    rows = [{"request_id": i, "resource": "orders", "data_extracao": "2026-01-06", "page_offset": offset,
+             "page_limit": limit, "attempt": 1, "http_status": 200, "body": body}
+            for i, ((offset, limit), body) in enumerate(zip([(0, 1), (0, 2), (2, 2)], bodies))]
+    spark.createDataFrame(rows, API_PAGES_SCHEMA).write.parquet(f"{scratch}/api_pages.parquet")
+    if fault:
+        with pytest.raises(FetchError, match=fault):
+            paged_api.paged_api_scan(spark, scratch, "orders")
+    else:
+        # The log is an ordinary scan of Spark, so its size does not matter.
+        scan = paged_api.paged_api_scan(spark, scratch, "orders")
+        assert scan.count() == 4 and scan.inputFiles()

@@ -9,9 +9,9 @@ bodies that are not JSON; any other status fails at once.  A short page that
 is not the last one fails the read instead of silently losing rows.  Rows
 carry the extraction date and ``_seq`` = page offset + index in the page.
 
-The transport is pluggable: ``http`` for a live API, or ``replay`` to serve
-a recorded response log (one row per response, with window and attempt), so
-a logged extraction can be re-read through exactly the same code path.
+A recorded response log (one row per response, with window and attempt) is
+read by Spark itself, so it may be larger than any one machine's memory.  It
+gives the same rows, and is held to the same rule of whole pages.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ import urllib.request
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from vitrine.schemas import FEEDS
+from vitrine.sources.api_pages import extraction_fault, parse_pages, usable_responses
+from vitrine.sources.feeds import read_api_pages
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 MAX_ATTEMPTS = 5
@@ -63,55 +66,6 @@ class HttpTransport:
             raise FetchError(f"transport error on {url}: {err}", retry=True) from err
 
 
-class ReplayTransport:
-    """Serves the responses of a recorded log, attempt after attempt.
-
-    The n-th request for a window gets the window's n-th distinct logged
-    response (by attempt); once the log is exhausted the last one repeats.
-    """
-
-    def __init__(self, log_path: str, run_date: str | None):
-        self.log_path, self.run_date = log_path, run_date
-        self.calls: dict[tuple[int, int], int] = {}
-        self._cache: dict[str, dict] = {}
-
-    def _responses(self, resource: str) -> dict:
-        if resource not in self._cache:
-            import pyarrow.compute as pc
-            import pyarrow.parquet as pq
-
-            table = pq.read_table(self.log_path, columns=[
-                "request_id", "resource", "data_extracao", "page_offset", "page_limit", "attempt",
-                "http_status", "body"])
-            mask = pc.equal(table["resource"], resource)
-            if self.run_date:
-                mask = pc.and_(mask, pc.equal(table["data_extracao"], self.run_date))
-            windows: dict[tuple[int, int], dict[int, tuple]] = {}
-            for row in table.filter(mask).to_pylist():
-                key = (row["page_offset"], row["page_limit"])
-                windows.setdefault(key, {})[row["request_id"]] = (
-                    row["attempt"], row["http_status"], row["body"])
-            self._cache[resource] = {k: sorted(v.values(), key=lambda r: r[0])
-                                     for k, v in windows.items()}
-        return self._cache[resource]
-
-    def get(self, resource: str, offset: int, limit: int) -> tuple[int, str | None]:
-        log = self._responses(resource).get((offset, limit))
-        if not log:
-            return 404, None
-        n = self.calls.get((offset, limit), 0)
-        self.calls[(offset, limit)] = n + 1
-        _, status, body = log[min(n, len(log) - 1)]
-        return status, body
-
-
-def make_transport(options: dict):
-    kind = options.get("transport", "http")
-    if kind == "replay":
-        return ReplayTransport(options["log_path"], options.get("run_date"))
-    return HttpTransport(options["base_url"], float(options.get("timeout", "10")))
-
-
 def fetch_page(transport, resource: str, offset: int, limit: int,
                backoff: float = 1.0, sleep=time.sleep) -> dict:
     """One page as parsed JSON, with retries and exponential backoff."""
@@ -139,11 +93,13 @@ class PagedApiReader(DataSourceReader):
         self.resource = options["resource"]
         self.page_size = int(options.get("page_size", "2000"))
         self.backoff = float(options.get("backoff", "1"))
+        self.transport = HttpTransport(options["base_url"], float(options.get("timeout", "10")))
 
     def partitions(self):
-        probe = fetch_page(make_transport(self.options), self.resource, 0, 1, self.backoff)
-        total = int(probe.get("total") or 0)
-        offsets = list(range(0, total, self.page_size))
+        probe = fetch_page(self.transport, self.resource, 0, 1, self.backoff)
+        if probe.get("total") is None:
+            raise FetchError(f"{self.resource}: the count probe has no total", retry=False)
+        offsets = list(range(0, int(probe["total"]), self.page_size))
         n = max(1, min(int(self.options.get("max_partitions", "8")), len(offsets)))
         # Pages dealt round-robin so every task gets a similar share.
         last = offsets[-1] if offsets else 0
@@ -152,12 +108,11 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition):
         if partition is None:
             return
-        transport = make_transport(self.options)
         fields = FEEDS[self.resource].payload
         run_date = self.options.get("run_date")
         last = partition.last_offset
         for offset in partition.offsets:
-            page = fetch_page(transport, self.resource, offset, self.page_size, self.backoff)
+            page = fetch_page(self.transport, self.resource, offset, self.page_size, self.backoff)
             data = page.get("data") or []
             if offset != last and len(data) < self.page_size:
                 raise FetchError(f"{self.resource}@{offset}: short page of {len(data)} rows",
@@ -167,8 +122,8 @@ class PagedApiReader(DataSourceReader):
 
 
 class PagedApiDataSource(DataSource):
-    """``spark.read.format("paged_api")``: options resource, transport, base_url or
-    log_path, run_date, page_size, max_partitions, backoff, timeout."""
+    """``spark.read.format("paged_api")``: options resource, base_url, run_date,
+    page_size, max_partitions, backoff, timeout."""
 
     @classmethod
     def name(cls) -> str:
@@ -191,6 +146,14 @@ def read_paged_api(spark: SparkSession, resource: str, run_date: str, **options)
 
 def paged_api_scan(spark: SparkSession, source: str, resource: str = "order_items",
                    run_date: str = "2026-01-06") -> DataFrame:
-    """Re-read a logged extraction through the paged reader (retries included)."""
-    log = f"{source.rstrip('/')}/api_pages.parquet"
-    return read_paged_api(spark, resource, run_date, transport="replay", log_path=log, backoff=0)
+    """The records of a logged extraction; fails if the log does not hold all of them."""
+    pages = read_api_pages(spark, source)
+    fault = extraction_fault(pages, resource, run_date)
+    if fault:
+        raise FetchError(f"{resource} {run_date}: {fault}", retry=False)
+    short = F.coalesce(F.json_array_length(F.get_json_object("body", "$.data")), F.lit(0)) < F.col("page_limit")
+    found = usable_responses(pages, resource, run_date).agg(
+        F.count_if(short).alias("short"), F.max_by(short, "page_offset").alias("last_is_short")).first()
+    if found.short > bool(found.last_is_short):
+        raise FetchError(f"{resource} {run_date}: short pages before the last one", retry=False)
+    return parse_pages(pages, resource, run_date)
