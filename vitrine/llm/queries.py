@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import fresh_dir, written
-from vitrine.llm import (decontaminate, language, licenses, packing, quality_model, quality_rules, repeats, simhash,
-                         token_counts, warc)
+from vitrine.llm import (arrivals, decontaminate, language, licenses, packing, quality_model, quality_rules, repeats,
+                         simhash, token_counts, warc)
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -84,3 +84,9 @@ def document_tokens(spark: SparkSession, source: str, tokenizers: str | None = N
     """Every document's token count, and whether it is over 1024."""
     return token_counts.token_counts(_table(spark, source, "documents"),
                                      _tokenizer(tokenizers, "byte_bpe_50k.json"), limit=1024)
+
+
+def exact_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the one that stays of all documents with the same text."""
+    found = arrivals.find_copies(_table(spark, source, "documents"), fresh_dir(spark, "copies"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
