@@ -33,18 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.sources.lake import read_if_stored
-from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, write_batch
+from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, state_on_disk, write_batch
 
 LANDED = "doc_id long, digest binary, file string, row long, offset long, length long, arrival long"
 GROUPS = ("digest binary, copies long, stays struct<doc_id: long, file: string, row: long>, "
           "first struct<arrival: long, file: string, offset: long, length: long>, _batch long")
 PLACE = ["file", "offset", "length"]
-# State on disk, without reserving megabytes for each partition of it in advance.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 # A digest that at least one row in this many has is hot; so there are no more hot digests than this.
 HOT = 1000
 
@@ -105,17 +99,8 @@ def count_copies(spark: SparkSession, store: str, files_per_batch: int = 1000) -
     groups = rows.groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max(F.struct("doc_id", "file", "row")).alias("stays"),
         F.min(F.struct("arrival", *PLACE)).alias("first"))
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         run_until_drained(groups, f"{store}/checkpoint", lambda df, i: write_batch(df, f"{store}/groups", i), "update")
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def _groups(spark: SparkSession, store: str) -> DataFrame:
