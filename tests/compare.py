@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["bronze_customers", "bronze_sellers", "bronze_products", "bronze_orders",
-          "bronze_order_items", "bronze_payments", "api_pages"]
+          "bronze_order_items", "bronze_payments", "api_pages", "bronze_order_events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -72,3 +72,32 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
     q = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))
     wide = picked.groupBy(*group_cols).pivot("_i", list(range(len(probs)))).agg(F.first(q))
     return wide.select(*group_cols, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+
+
+def exact_quantiles_of_many(long: DataFrame, group_cols: list[str], probs: list[float],
+                            value_col: str = "value", hot: int = 1000) -> DataFrame:
+    """``exact_quantiles`` for any number of groups, some of them very large.
+
+    Groups with at least one in ``hot`` of all rows (no more than ``hot`` groups)
+    are ranked in a distributed way; each of the others fits into one task by
+    far and is finished by Spark's own exact percentile.  ``long`` should be
+    stored, since it is read several times.
+    """
+    sizes = long.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    total = long.count()
+    # At most ``hot`` rows, so they are sent to every task.
+    large = F.broadcast(sizes.where(F.col("_size") * hot >= total).select(
+        *[F.col(c).alias(f"_hot_{c}") for c in group_cols]))
+    in_large = F.lit(True)
+    for c in group_cols:
+        in_large = in_large & F.col(c).eqNullSafe(F.col(f"_hot_{c}"))
+    few = long.join(large, in_large, "left_anti").groupBy(*group_cols).agg(
+        F.percentile(value_col, [float(p) for p in probs]).alias("_q"))
+    # The ranking joins on the group's columns, so a NULL in them travels inside JSON.
+    named = F.to_json(F.struct(*group_cols))
+    ranked = exact_quantiles(long.join(large, in_large, "left_semi").select(named.alias("_group"), value_col),
+                             ["_group"], probs, value_col)
+    back = F.from_json("_group", long.select(*group_cols).schema)
+    return (few.select(*group_cols, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+            .unionByName(ranked.withColumn("_of", back).select(*[F.col(f"_of.{c}").alias(c) for c in group_cols],
+                                                              *[f"q{i}" for i in range(len(probs))])))

@@ -105,3 +105,7 @@ API_PAGES_SCHEMA = struct(
     ("request_id", L), ("resource", S), ("data_extracao", S), ("page_offset", L),
     ("page_limit", L), ("attempt", IntegerType()), ("http_status", IntegerType()), ("fetched_at", TS), ("body", S),
 )
+
+# The order system's log of status changes; it does not come through the API.
+ORDER_EVENTS_SCHEMA = struct(("event_id", L), ("order_id", S), ("order_status", S), ("changed_at", TS),
+                             ("data_extracao", S))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.schemas import API_PAGES_SCHEMA, FEEDS, Feed
+from vitrine.schemas import API_PAGES_SCHEMA, FEEDS, ORDER_EVENTS_SCHEMA, Feed
 
 
 class DriftedFeed(Exception):
@@ -63,6 +63,12 @@ def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*API_PAGES_SCHEMA.fieldNames())
 
 
+def read_order_events(spark: SparkSession, root: str) -> DataFrame:
+    """The order system's log of status changes, in all its exports."""
+    df = spark.read.schema(ORDER_EVENTS_SCHEMA).parquet(f"{root.rstrip('/')}/bronze_order_events.parquet")
+    return df.select(*ORDER_EVENTS_SCHEMA.fieldNames())
+
+
 def _iso(day: str) -> str:
     """Normalise a date given as text to ``yyyy-MM-dd`` (raises on a bad date)."""
     import datetime as _dt
