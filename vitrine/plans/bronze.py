@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, DEFAULT_RUN_DATE
 from vitrine.schemas import FEEDS
-from vitrine.sources.api_pages import extraction_fault, parse_pages, window_health
+from vitrine.sources.api_pages import extraction_fault, listings, parse_pages, window_health
 from vitrine.sources.feeds import read_api_pages, read_feed, read_snapshot_range
 from vitrine.sources.lake import ensure_database, read_if_stored, read_table, register_table, write_partitioned
 
@@ -174,6 +174,11 @@ def failed_page_report(spark: SparkSession, source: str) -> DataFrame:
     return window_health(read_api_pages(spark, source))
 
 
+def landing_completeness_report(spark: SparkSession, source: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per resource and listing of a logged extraction: what is missing before it can be landed."""
+    return listings(read_api_pages(spark, source), run_date, list(FEEDS))
+
+
 def snapshot_range_scan(spark: SparkSession, source: str, lo: str = "2026-01-02",
                         hi: str = "2026-01-04", resource: str = "orders") -> DataFrame:
     """Raw rows of the extractions dated ``lo`` to ``hi`` inclusive."""

@@ -86,3 +86,36 @@ def partition_counts_sql(run_date: str = DEFAULT_RUN_DATE) -> str:
 
 BUILD_BRONZE_SQL = build_bronze_sql()
 RESUME_BRONZE_AFTER_STOP_SQL = partition_counts_sql()
+
+LANDING_COMPLETENESS_REPORT_SQL = f"""with
+read as (
+  select resource, page_offset, page_limit, attempt, request_id,
+         case when http_status <> 200 or not coalesce(json_valid(body), false) then null
+              when page_limit = 1 then try_cast(body ->> '$.total' as bigint)
+              when json_type(body, '$.data') = 'ARRAY' then cast(json_array_length(body, '$.data') as bigint) end as value
+  from api_pages where data_extracao = '{DEFAULT_RUN_DATE}'),
+windows as (select resource, page_offset, page_limit, arg_max(value, (attempt, request_id))
+              filter (where value is not null) as value from read group by all),
+probes as (select resource, page_offset as listing_start, value as announced from windows where page_limit = 1),
+placed as (select w.*, (select max(listing_start) from probes p where p.resource = w.resource
+                        and p.listing_start <= w.page_offset) as listing_start
+           from windows w where page_limit <> 1),
+listed as (
+  select * from probes
+  union all select distinct r, null, null from (values {", ".join(f"('{r}')" for r in FEEDS)}) v(r)
+  where r not in (select resource from probes) or r in (select resource from placed where listing_start is null)),
+missing as (
+  select resource, listing_start, count(*) as gap
+  from (select resource, listing_start, unnest(range(listing_start, listing_start + announced)) as at_position
+        from probes) a
+  where not exists (select 1 from placed p where p.resource = a.resource and p.listing_start = a.listing_start
+                    and at_position >= page_offset and at_position < page_offset + page_limit)
+  group by all),
+counted as (
+  select l.resource, l.listing_start, l.announced, count(p.page_offset) as windows,
+         count(p.page_offset) filter (where p.value is null) as unanswered, coalesce(sum(p.value), 0) as records
+  from listed l left join placed p on l.resource = p.resource and l.listing_start is not distinct from p.listing_start
+  group by all)
+select c.resource, c.listing_start, c.announced, c.windows, c.unanswered, cast(c.records as bigint) as records,
+       coalesce(m.gap, 0) as gap, announced is not null and unanswered = 0 and coalesce(m.gap, 0) = 0 as complete
+from counted c left join missing m on c.resource = m.resource and c.listing_start = m.listing_start"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from vitrine.config import written
 from vitrine.schemas import FEEDS
 
 WINDOW = ["resource", "data_extracao", "page_offset", "page_limit"]
@@ -63,29 +64,83 @@ def parse_pages(pages: DataFrame, resource: str, run_date: str | None = None) ->
     return records_of(usable_responses(pages, resource, run_date), resource)
 
 
+# Positions are checked in stretches of this many, so that a long listing is spread over many tasks.
+STRETCH = 1 << 24
+
+
+def _covered(windows: DataFrame, keys: list[str]) -> DataFrame:
+    """Positions that windows cover, per key; overlaps count once.
+
+    ``windows`` has ``_from`` and ``_to`` (exclusive), cut to the range that counts.
+    """
+    stretches = F.sequence(F.floor(F.col("_from") / STRETCH), F.floor((F.col("_to") - 1) / STRETCH))
+    cut = (windows.where("_from < _to").select("*", F.explode(stretches).alias("_stretch"))
+           .withColumn("_from", F.greatest("_from", F.col("_stretch") * STRETCH))
+           .withColumn("_to", F.least("_to", (F.col("_stretch") + 1) * STRETCH)))
+    before = (Window.partitionBy(*keys, "_stretch").orderBy("_from", "_to")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.coalesce(F.max("_to").over(before), F.col("_from"))
+    new = F.greatest(F.lit(0), F.col("_to") - F.greatest("_from", reached))
+    return cut.withColumn("_new", new).groupBy(*keys).agg(F.sum("_new").alias("_covered"))
+
+
+def listings(pages: DataFrame, run_date: str, resources: list[str]) -> DataFrame:
+    """Whether the logged responses of one extraction hold the whole of each listing.
+
+    A count probe opens a listing, which the windows from its offset up to the
+    next probe's belong to.  Windows of a resource before its first probe, and
+    resources without one, are reported with ``listing_start`` NULL.
+    """
+    logged = pages.where((F.col("data_extracao") == run_date) & F.col("resource").isin(resources))
+    body = F.try_parse_json(F.when(F.col("http_status") == 200, F.col("body")))
+    data = F.size(F.try_variant_get(body, "$.data", "array<variant>"))
+    total = F.try_variant_get(body, "$.total", "bigint")
+    value = F.when(F.col("page_limit") == 1, total).otherwise(F.when(data >= 0, data))
+    answers = logged.select("resource", "page_offset", "page_limit", "attempt", "request_id", value.alias("value"))
+    windows = answers.groupBy("resource", "page_offset", "page_limit").agg(
+        F.max(F.when(F.col("value").isNotNull(), F.struct("attempt", "request_id", "value")))["value"].alias("value"))
+    windows = written(windows, "windows")
+    probes = windows.where("page_limit = 1").select(
+        "resource", F.col("page_offset").alias("listing_start"), F.col("value").alias("announced"))
+    starts = probes.groupBy("resource").agg(F.collect_list("listing_start").alias("starts"))
+    placed = windows.where("page_limit != 1").join(starts, "resource", "left").withColumn(
+        "listing_start", F.array_max(F.filter("starts", lambda s: s <= F.col("page_offset"))))
+    counts = placed.groupBy("resource", "listing_start").agg(
+        F.count(F.lit(1)).alias("windows"), F.count_if(F.col("value").isNull()).alias("unanswered"),
+        F.sum("value").alias("records"))
+    end = F.col("listing_start") + F.col("announced")
+    covered = _covered(placed.join(probes, ["resource", "listing_start"]).select(
+        "resource", "listing_start", F.col("page_offset").alias("_from"),
+        F.least(F.col("page_offset") + F.col("page_limit"), end).alias("_to")), ["resource", "listing_start"])
+    listed = pages.sparkSession.createDataFrame([(r,) for r in resources], "resource string")
+    without = listed.join(starts, "resource", "left_anti").select("resource", F.lit(None).cast("long").alias(
+        "listing_start")).unionByName(counts.where("listing_start IS NULL").select("resource", "listing_start")).distinct()
+    rows = probes.unionByName(without.withColumn("announced", F.lit(None).cast("long")))
+    counts, covered = (df.withColumnsRenamed({"resource": "_r", "listing_start": "_s"}) for df in (counts, covered))
+    same = (F.col("resource") == F.col("_r")) & F.col("listing_start").eqNullSafe(F.col("_s"))
+    found = (rows.join(counts, same, "left").drop("_r", "_s").join(covered, same, "left")
+             .fillna(0, ["windows", "unanswered", "records", "_covered"])
+             .withColumn("gap", F.greatest(F.lit(0), F.coalesce(F.col("announced") - F.col("_covered"), F.lit(0)))))
+    return found.select("resource", "listing_start", "announced", "windows", "unanswered", "records", "gap",
+                        F.expr("announced IS NOT NULL AND unanswered = 0 AND gap = 0").alias("complete"))
+
+
 def extraction_fault(pages: DataFrame, resource: str, run_date: str) -> str | None:
     """What keeps the successful responses of one extraction from being complete, if anything.
 
-    The count probe has to name a total, every body has to parse, and the
-    windows have to follow each other from offset 0 up to that total.
+    The count probes have to name a total, every body has to parse, and the
+    windows have to cover every announced position.
     """
-    logged = pages.where((F.col("resource") == resource) & (F.col("data_extracao") == run_date)
-                         & (F.col("http_status") == 200))
-    total = logged.where("page_limit = 1").agg(
-        F.max(F.get_json_object("body", "$.total").cast("bigint"))).first()[0]
-    if total is None:
-        return "no count probe with a total"
-    end = F.col("page_offset") + F.col("page_limit")
-    seen = (usable_responses(pages, resource, run_date)
-            .select("page_offset", "page_limit", F.get_json_object("body", "$.data").isNull().alias("unreadable"))
-            .agg(F.count(F.lit(1)).alias("windows"), F.count_if("unreadable").alias("unreadable"),
-                 F.sum("page_limit").alias("covered"), F.max(end).alias("end")).first())
-    if seen.unreadable:
-        return f"{seen.unreadable} responses cannot be read"
-    if total and not seen.windows:
-        return "no response holds data"
-    if seen.windows and (seen.covered != seen.end or seen.end < total):
-        return f"the windows cover {seen.covered} records of {max(seen.end, total)}"
+    unreadable = (usable_responses(pages, resource, run_date)
+                  .where(F.get_json_object("body", "$.data").isNull()).count())
+    if unreadable:
+        return f"{unreadable} responses cannot be read"
+    for listing in listings(pages, run_date, [resource]).where("NOT complete").orderBy("listing_start").collect():
+        if listing.announced is None:
+            return "no count probe with a total"
+        if listing.unanswered:
+            return f"{listing.unanswered} windows were not answered"
+        return f"no window covers {listing.gap} of {listing.announced} records"
     return None
 
 

@@ -7,9 +7,12 @@ that point at those folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None = None,
@@ -39,6 +42,47 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None
     writer.save(path)
 
 
+def _swaps(path: str) -> str:
+    """Where a dataset's swaps are prepared; readers skip folders that start with an underscore."""
+    return f"{path.rstrip('/')}/_swaps"
+
+
+def swap_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the partitions in ``df`` so that a failure leaves none of them half written or lost.
+
+    ``df`` may read the dataset itself.  The new partitions are first written in
+    full beside the old ones.  A journal then says that they are ready, and only
+    now are the old ones replaced.  Before that entry a failure changes nothing;
+    after it, ``finish_swaps`` replaces them (again) from the complete copy.
+    """
+    spark, name = df.sparkSession, uuid.uuid4().hex
+    write_partitioned(df, f"{_swaps(path)}/{name}", partition_cols)
+    _note_swap(spark, path, name, ",".join(partition_cols), done=False)
+    finish_swaps(spark, path)
+
+
+def _note_swap(spark: SparkSession, path: str, name: str, partition_cols: str, done: bool) -> None:
+    entry = spark.range(1).select(F.lit(name).alias("name"), F.lit(partition_cols).alias("cols"), F.lit(done).alias("done"))
+    entry.write.mode("append").parquet(f"{_swaps(path)}/journal")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Carry out the swaps of the dataset at ``path`` that are ready but not done, if any."""
+    journal = read_if_stored(spark, f"{_swaps(path)}/journal", "name string, cols string, done boolean")
+    if journal is None:
+        return
+    ready = journal.groupBy("name", "cols").agg(F.max("done").alias("done")).where("NOT done").collect()
+    for swap in ready:
+        staged = f"{_swaps(path)}/{swap.name}"
+        # The partition columns are read as the text they were written from.
+        schema = spark.read.parquet(staged).schema
+        for field in schema:
+            if field.name in swap.cols.split(","):
+                field.dataType = StringType()
+        write_partitioned(spark.read.schema(schema).parquet(staged), path, swap.cols.split(","), replace="partitions")
+        _note_swap(spark, path, swap.name, swap.cols, done=True)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a dataset written by ``write_partitioned`` with its declared schema."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
