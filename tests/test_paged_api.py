@@ -1,6 +1,8 @@
 """The paged API reader: retries, backoff, failures and a replayed extraction."""
 
+import io
 import json
+from urllib.parse import parse_qs, urlparse
 
 import pytest
 
@@ -65,6 +67,42 @@ def test_replayed_extraction_equals_the_logged_pages(spark, request, scale, reso
     assert_same(df, duck(folder), bronze_sql.parsed_pages_sql(resource, "2026-01-06"))
 
 
+def answering(total, broken=None):
+    """Made-up API behind urlopen: pages of customers; ``broken`` replaces the page at that offset."""
+    def urlopen(url, timeout):
+        query = {k: int(v[0]) for k, v in parse_qs(urlparse(url).query).items()}
+        offset, limit = query["offset"], query["limit"]
+        records = [{"customer_id": f"c{i}", "city": None} for i in range(offset, min(total, offset + limit))]
+        content = {"total": total, "data": records}
+        if limit > 1 and broken and broken[0] == offset:
+            content = broken[1]
+        response = io.BytesIO(json.dumps(content).encode())
+        response.status = 200
+        return response
+    return urlopen
+
+
+def read_live(total):
+    reader = paged_api.PagedApiReader({"resource": "customers", "base_url": "http://api.invalid", "page_size": "3",
+                                       "run_date": "2026-01-06", "max_partitions": "2"})
+    return [row for part in reader.partitions() for row in reader.read(part)]
+
+
+@pytest.mark.parametrize("total", [0, 1, 7, 9])
+def test_live_reader_gives_every_record_its_position(monkeypatch, total):
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", answering(total))
+    rows = read_live(total)
+    assert sorted((r[0], r[-2], r[-1]) for r in rows) == [(f"c{i}", "2026-01-06", i) for i in range(total)]
+
+
+@pytest.mark.parametrize("broken, fault", [((6, {"total": 7}), "no data"), ((3, {"total": 7, "data": None}), "no data"),
+                                           ((0, {"total": 7, "data": [{}]}), "short page")])
+def test_live_reader_fails_on_pages_without_data(monkeypatch, broken, fault):
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", answering(7, broken))
+    with pytest.raises(FetchError, match=fault):
+        read_live(7)
+
+
 def test_count_probe_without_a_total_fails(monkeypatch):
     monkeypatch.setattr(paged_api.HttpTransport, "get", lambda *_: (200, json.dumps({"data": []})))
     reader = paged_api.PagedApiReader({"resource": "orders", "base_url": "http://api.invalid"})

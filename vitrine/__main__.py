@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
         layers.build_silver(spark, args.source, args.lake, args.as_of).show()
     elif args.command == "build-gold":
         layers.build_gold(spark, args.source, args.lake, args.as_of,
-                          from_published=args.from_published).show(50, False)
+                          from_published=args.from_published or None).show(50, False)
     else:
         if args.name not in REPORTS:
             parser.error(f"unknown report; choose from {', '.join(sorted(REPORTS))}")

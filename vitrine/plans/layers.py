@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.config import DEFAULT_AS_OF, fresh_dir
+from vitrine.config import DEFAULT_AS_OF, fresh_dir, written
 from vitrine.operators.contracts import (
     ContractViolation,
     assert_contract,
@@ -22,20 +22,12 @@ from vitrine.operators.contracts import (
     silver_contract,
 )
 from vitrine.plans import gold as g
-from vitrine.plans.silver import (
-    PublishedSilver,
-    clean_customers,
-    clean_order_items,
-    clean_orders,
-    clean_payments,
-    clean_products,
-    clean_sellers,
-)
-from vitrine.schemas import FEEDS
-from vitrine.sources.feeds import read_feed
+from vitrine.plans.silver import PublishedSilver, StoredSilver
+from vitrine.schemas import CUSTOMERS, FEEDS
 from vitrine.sources.lake import (
     ensure_database,
     materialize,
+    read_if_stored,
     read_table,
     register_table,
     write_partitioned,
@@ -54,18 +46,14 @@ def publish_validated(df: DataFrame, contract, path: str, partition_cols: list[s
                       database: str | None = None, table: str | None = None) -> DataFrame:
     """Validate, then write only if every check passed; return the stored table.
 
-    The table is persisted so the checks and the write read the same rows
-    without computing them twice; lost blocks are recomputed from the
-    (deterministic) plan.  On any failure the contract error is raised and
-    nothing is written.
+    The table is first written to the shared work folder, so the checks judge
+    the very rows that are published.  On any failure the contract error is
+    raised and nothing is published.
     """
     spark = df.sparkSession
-    cached = df.persist()
-    try:
-        assert_contract(cached, contract)
-        write_partitioned(cached, path, partition_cols, replace="table")
-    finally:
-        cached.unpersist()
+    staged = written(df, "staged")
+    assert_contract(staged, contract)
+    write_partitioned(staged, path, partition_cols, replace="table")
     if database and table:
         register_table(spark, database, table, path, df.schema, partition_cols)
     return read_table(spark, path, df.schema)
@@ -75,61 +63,49 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
                  as_of: str = DEFAULT_AS_OF, database: str = "silver") -> DataFrame:
     """Clean, validate and publish the six tables in dependency order.
 
-    All six tables are cleaned and validated side by side (orders are
-    repaired against the cleaned customers of this run).  Tables before the
-    first one, in dependency order, that fails its contract or cannot be cleaned are then
-    published, again side by side, and the job raises for the failing table:
-    the same end state as publishing one table after the other and stopping
-    at the first failure.  Returns rows read and rows written per table.
+    All six tables are cleaned, staged in the shared work folder and validated
+    there side by side (orders are repaired against the cleaned customers of
+    this run).  Tables before the first one, in dependency order, that fails its
+    contract or cannot be cleaned are then published from what was staged, again
+    side by side, and the job raises for the failing table: the same end state
+    as publishing one table after the other and stopping at the first failure.
+    Returns rows read and rows written per table.
     """
     lake = lake or fresh_dir(spark, "lake")
-    bronze = {r: read_feed(spark, source, r) for r in FEEDS}
-    customers = clean_customers(bronze["customers"], as_of).persist()
-    cleaners = {
-        "customers": lambda: customers,
-        "sellers": lambda: clean_sellers(bronze["sellers"]),
-        "products": lambda: clean_products(bronze["products"]),
-        "orders": lambda: clean_orders(bronze["orders"], customers, as_of),
-        "order_items": lambda: clean_order_items(bronze["order_items"]),
-        "payments": lambda: clean_payments(bronze["payments"]),
-    }
-    cleaned = {r: build().persist() for r, build in cleaners.items()}
+    staged = StoredSilver(spark, source, as_of)
     contracts = {r: silver_contract(feed, as_of) for r, feed in FEEDS.items()}
 
     def report(resource: str):
         """Failed checks, or the error that kept the table from being cleaned."""
         try:
-            return contract_report(cleaned[resource], contracts[resource])
+            return contract_report(staged.table(resource), contracts[resource])
         except PySparkException as err:
             return err
 
-    try:
-        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
-            reports = dict(zip(FEEDS, pool.map(report, FEEDS)))
-        failing = next((r for r in FEEDS if reports[r]), None)
-        order = list(FEEDS)
-        publish = order[:order.index(failing)] if failing else order
-
-        def write(resource: str) -> None:
-            path = silver_path(lake, resource)
-            write_partitioned(cleaned[resource], path, ["data_extracao"], replace="table")
-            register_table(spark, database, resource, path, cleaned[resource].schema,
-                           ["data_extracao"])
-
-        ensure_database(spark, database, f"{lake.rstrip('/')}/silver")
-        with ThreadPoolExecutor(max_workers=max(1, len(publish))) as pool:
-            list(pool.map(write, publish))
-    finally:
-        for df in cleaned.values():
-            df.unpersist()
-        customers.unpersist()
+    # Customers come first, since orders read them.
+    reports = {CUSTOMERS.resource: report(CUSTOMERS.resource)}
+    others = [r for r in FEEDS if r not in reports]
+    with ThreadPoolExecutor(max_workers=len(others)) as pool:
+        reports |= dict(zip(others, pool.map(report, others)))
+    order = list(FEEDS)
+    failing = next((r for r in order if reports[r]), None)
+    publish = order[:order.index(failing)] if failing else order
+
+    def write(resource: str) -> None:
+        path, table = silver_path(lake, resource), staged.table(resource)
+        write_partitioned(table, path, ["data_extracao"], replace="table")
+        register_table(spark, database, resource, path, table.schema, ["data_extracao"])
+
+    ensure_database(spark, database, f"{lake.rstrip('/')}/silver")
+    with ThreadPoolExecutor(max_workers=max(1, len(publish))) as pool:
+        list(pool.map(write, publish))
     if failing and isinstance(reports[failing], PySparkException):
         raise reports[failing]
     if failing:
         raise ContractViolation(contracts[failing].table, reports[failing])
     published = {r: read_table(spark, silver_path(lake, r), FEEDS[r].silver_schema)
                  for r in FEEDS}
-    rows_in = _union([bronze[r].agg(F.count(F.lit(1)).alias("rows_in"))
+    rows_in = _union([staged.bronze(r).agg(F.count(F.lit(1)).alias("rows_in"))
                       .select(F.lit(r).alias("table_name"), "rows_in") for r in FEEDS])
     rows_out = _union([published[r].agg(F.count(F.lit(1)).alias("rows_out"))
                        .select(F.lit(r).alias("table_name"), "rows_out") for r in FEEDS])
@@ -138,16 +114,20 @@ def build_silver(spark: SparkSession, source: str, lake: str | None = None,
 
 def build_gold(spark: SparkSession, source: str, lake: str | None = None,
                as_of: str = DEFAULT_AS_OF, database: str = "gold",
-               from_published: bool = False) -> DataFrame:
+               from_published: bool | None = None) -> DataFrame:
     """Build six staging views, three dimensions and three facts, each rebuilt whole.
 
     Models are built after the models they read: staging views first, then
     dimensions and facts, each stored table read back for its dependants.
-    With ``from_published`` the cleaned tables are read from ``lake/silver``
-    (as ``build_silver`` published them) instead of cleaning ``source`` again.
+    The cleaned tables are read from ``lake/silver`` if ``build_silver`` has
+    published all of them there.  Otherwise, or with ``from_published=False``,
+    each feed of ``source`` is cleaned once.
     """
     lake = lake or fresh_dir(spark, "lake")
-    silver = PublishedSilver(spark, lake, source, as_of) if from_published else None
+    if from_published is None:
+        from_published = all(read_if_stored(spark, silver_path(lake, r)) is not None for r in FEEDS)
+    silver = (PublishedSilver(spark, lake, source, as_of) if from_published
+              else StoredSilver(spark, source, as_of))
     models = g.Gold(spark, source, as_of, silver=silver)
     built: dict[str, tuple[str, DataFrame]] = {}
     for name in g.Gold.VIEWS:

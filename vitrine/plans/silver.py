@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.config import DEFAULT_AS_OF, UNKNOWN
+from vitrine.config import DEFAULT_AS_OF, UNKNOWN, written
 from vitrine.functions import (
     clean_title,
     clean_upper,
@@ -188,6 +188,17 @@ class Silver:
         return getattr(self, resource)
 
 
+class StoredSilver(Silver):
+    """Cleaned tables that are written to the shared work folder at their first use.
+
+    Every raw feed is then read and cleaned once, however many jobs read the
+    result, and no table is held in the executors' storage.
+    """
+
+    def _get(self, name: str, build) -> DataFrame:
+        return super()._get(name, lambda: written(build(), f"silver-{name}"))
+
+
 class PublishedSilver(Silver):
     """The cleaned tables as a previous run published them under ``lake``.
 

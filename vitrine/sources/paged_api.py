@@ -113,7 +113,9 @@ class PagedApiReader(DataSourceReader):
         last = partition.last_offset
         for offset in partition.offsets:
             page = fetch_page(self.transport, self.resource, offset, self.page_size, self.backoff)
-            data = page.get("data") or []
+            data = page.get("data")
+            if not isinstance(data, list):
+                raise FetchError(f"{self.resource}@{offset}: the page has no data", retry=False)
             if offset != last and len(data) < self.page_size:
                 raise FetchError(f"{self.resource}@{offset}: short page of {len(data)} rows",
                                  retry=False)
