@@ -2,22 +2,26 @@
 
 Numbers, names and units are replaced by typed placeholders, so that a question
 asked again about other people and other amounts keeps its template.  Windows
-of ``WINDOW`` template words are joined by hash between the benchmark and the
-documents.  Where they meet, the names have to correspond one to one over the
-whole passage: the same name in the item is always the same name in the
-document.  Numbers and units are free, since equal amounts need not stay equal
-when they are changed.  An item counts as leaked if enough of its windows are
-found.
+of ``WINDOW`` words are joined by hash between the benchmark and the documents,
+in two views: the words themselves, whatever their case, and the template.
 
-A capital at the start of a sentence may belong to a name or to any word, so
-windows with such a word are hashed both ways.
+A template says little where it has hardly any words of its own, as in a
+headline or a list of names.  So only windows with ``ORDINARY`` ordinary words or
+more count in that view, and words written in capitals throughout are not names.
+Where templates meet, the names have to correspond one to one over the whole
+passage: the same name in the item is always the same name in the document.
+Numbers and units are free, since equal amounts need not stay equal when they
+are changed.  An item counts as leaked if enough of its windows are found in one
+of the views.
 
-An item shorter than a window has too few words for a template, so it is looked
-up by its own words, in windows of its own length.
+An item shorter than a window is looked up by its own words, in windows of its
+own length.
 
 Before the join, the documents' windows pass a bitmap of the benchmark's
 hashes.  It has a fixed size whatever the benchmark's, so it can be broadcast,
-and lets only a small share of other windows through.
+and lets only a small share of other windows through.  Documents and items are
+then paired by each item's rarest windows alone: as many as can be missing at
+most, and one more, so that no leak is lost.
 """
 
 from __future__ import annotations
@@ -29,14 +33,20 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.tokens import Pieces
+from vitrine.config import written
+from vitrine.llm.words import distinct_words, runs
 
 WINDOW = 5
+ORDINARY = 3
 BITMAP_BITS = 24
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+TEXT_AT_ONCE = 1 << 22
+# What a word is; a unit counts as one only after a number.
+WORD, NAME, NUMBER, MEASURE, UNIT = range(5)
+PLACEHOLDERS = ["", "<name>", "<number>", "<number><unit>", "<unit>"]
+CODES = np.array([xxhash.xxh64_intdigest(p) for p in PLACEHOLDERS], np.uint64)
 # A replaced value starts with its kind; OPENING is a capitalised word that starts a sentence.
 AMOUNTS, NAMED, OPENING = "#", "@", "^"
 # Units of measure and money that may follow a number.
@@ -45,148 +55,182 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l s sec min
                   "dollars euro euros pound pounds cent cents mph kmh kwh w kw v °c °f".split())
 AMOUNT = re.compile(r"([$€£]?)(\d[\d.,:/]*)(.*)", re.DOTALL)
 EDGES = "\"'()[]{}<>,;:.!?…«»“”‘’-–—*_"
+BLANKS = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 
 
-def hashed(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.lower()) & ~1
-
-
-@lru_cache(maxsize=1 << 18)
-def template(word: str, after_number: bool) -> tuple[int, str | None, bool]:
-    """Hash of a word's template, the value it replaces, and whether a unit may follow.
-
-    The lowest bit of the hash tells whether the word ends a sentence.
-    """
-    ends = not word[-1].isalnum() and word.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
-    core = word.strip(EDGES) or word
-    value = None
+def described(word: bytes) -> tuple[int, int, bool, bool]:
+    """A word's hash, what it is, whether it ends a sentence, and whether a unit may follow it."""
+    text = word.decode("utf-8", "replace")
+    core = text.strip(EDGES) or text
+    ends = not text[-1].isalnum() and text.rstrip("\"')]»”’")[-1:] in (".", "!", "?")
     amount = AMOUNT.fullmatch(core) if core[0] in "$€£" or core[0].isdecimal() else None
+    lower = core.lower()
     if amount:
-        value, core = AMOUNTS + core.lower(), NUMBER + (UNIT if amount[1] or amount[3].lower() in UNITS else "")
-    elif after_number and core.lower() in UNITS:
-        value, core = AMOUNTS + core.lower(), UNIT
-    elif core[0].isupper():
-        value, core = NAMED + core.lower(), NAME
-    return hashed(core) | ends, value, amount is not None and not ends and word[-1] != ":"
-
-
-def fixed_template(word: str) -> tuple[int, str | None, bool] | None:
-    """The template of a word that has the same one everywhere; None for units, which depend on their place."""
-    core = word.strip(EDGES) or word
-    return None if core.lower() in UNITS else template.__wrapped__(word, False)
-
-
-fixed = Pieces(fixed_template)
-plain = Pieces(lambda word: hashed(word.strip(EDGES) or word))
-
-
-def templates(text: str) -> tuple[np.ndarray, list[str], list[tuple], np.ndarray]:
-    """Template hashes, words and templates of a text, and where capitalised words start a sentence.
-
-    A line starts a sentence.
-    """
-    lines = [line.split() for line in text.split("\n")]
-    words = [word for line in lines for word in line]
-    starts = np.zeros(len(words) + 1, bool)
-    starts[np.cumsum([0, *map(len, lines)])] = True
-    found = [fixed[word] for word in words]
-    at = -1
-    for _ in range(found.count(None)):
-        at = found.index(None, at + 1)
-        found[at] = template(words[at], not starts[at] and found[at - 1][2])
-    codes = np.array([code for code, _, _ in found], np.uint64)
-    starts[1:] |= (codes & np.uint64(1)).astype(bool)
-    codes &= ~np.uint64(1)
-    return codes, words, found, np.flatnonzero(starts[:-1] & (codes == np.uint64(hashed(NAME))))
-
-
-def window_hashes(hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+        kind = MEASURE if amount[1] or amount[3].lower() in UNITS else NUMBER
+    elif lower in UNITS:
+        kind = UNIT
+    else:
+        kind = NAME if core[0].isupper() and core != core.upper() else WORD
+    return xxhash.xxh64_intdigest(lower), kind, ends, amount is not None and not ends and text[-1] != ":"
+
+
+# Short words come again and again; longer ones are not worth the memory.
+known = lru_cache(maxsize=1 << 18)(described)
+
+
+class Words:
+    """The words of some texts, one after the other, with their codes in both views."""
+
+    def __init__(self, texts: list[bytes]):
+        joined = b"\n".join(texts).replace(b"\xc2\xa0", b"  ")
+        letters = np.frombuffer(joined.translate(BLANKS), np.uint8)
+        starts, _ = runs(letters)
+        self.words, self.which = distinct_words(letters)
+        told = [known(w) if len(w) <= 32 else described(w) for w in self.words.to_pylist()]
+        codes, kinds, ends, before_unit = (np.array(c, t)[self.which] for c, t in zip(
+            zip(*told) if told else ([],) * 4, (np.uint64, np.uint8, bool, bool)))
+        first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        self.owner = np.searchsorted(first, starts, "right") - 1
+        self.place = np.arange(starts.size) - np.searchsorted(self.owner, self.owner)
+        line = np.searchsorted(np.flatnonzero(np.frombuffer(joined, np.uint8) == 10), starts)
+        # A line starts a sentence.
+        self.opening = np.append(True, (line[1:] != line[:-1]) | ends[:-1])[:starts.size]
+        after_number = np.append(False, before_unit[:-1])[:starts.size] & ~self.opening
+        self.kinds = np.where((kinds == UNIT) & ~after_number, WORD, kinds)
+        self.codes, self.template = codes, np.where(self.kinds == WORD, codes, CODES[self.kinds])
+
+    def windows(self, size: int = WINDOW) -> np.ndarray:
+        """Whether a window of ``size`` words that starts here stays inside its text."""
+        return self.owner[:max(0, self.owner.size - size + 1)] == self.owner[size - 1:]
+
+    def telling(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows have enough ordinary words, and which have placeholders."""
+        ordinary = np.cumsum(np.append(0, self.kinds == WORD))
+        ordinary = (ordinary[WINDOW:] - ordinary[:-WINDOW])[:max(0, self.owner.size - WINDOW + 1)]
+        return self.windows() & (ordinary >= ORDINARY), ordinary < WINDOW
+
+    def slots(self, at: int) -> list[str | None]:
+        """The values that placeholders stand for in the window that starts here."""
+        found = []
+        for i in range(at, at + WINDOW):
+            value = None
+            if self.kinds[i] != WORD:
+                text = self.words[self.which[i]].as_py().decode("utf-8", "replace")
+                kind = AMOUNTS if self.kinds[i] != NAME else OPENING if self.opening[i] else NAMED
+                value = kind + (text.strip(EDGES) or text).lower()
+            found.append(value)
+        return found
+
+
+def window_hashes(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
     """One hash per window of ``size`` words."""
-    total = np.full(max(0, hashes.size - size + 1), size, np.uint64)
+    total = np.full(max(0, codes.size - size + 1), size, np.uint64)
     for i in range(size):
-        total = (total ^ hashes[i:i + total.size]) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total ^ codes[i:i + total.size]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(32)
     return total
 
 
-def windows_of(key: str, bitmap=None, short: Iterable[int] = ()):
-    """Rows (key, text) to (key, position, n_windows, window, values), those in the bitmap only if there is one.
+def _in_slices(batch: pa.RecordBatch, key: str) -> Iterator[tuple[np.ndarray, Words]]:
+    """The batch's ids and words, ``TEXT_AT_ONCE`` bytes of text or one longer text at a time."""
+    ids, texts, size, start = batch.column(key).to_numpy(), [], 0, 0
+    for at, text in enumerate(batch.column("text")):
+        texts.append(text.as_py() or b"")
+        size += len(texts[-1])
+        if size >= TEXT_AT_ONCE or at == len(ids) - 1:
+            yield ids[start:at + 1], Words(texts)
+            texts, size, start = [], 0, at + 1
+
+
+ITEM = "item_id long, view int, item_position long, item_windows long, window long, item_slots array<string>, size int"
+FOUND = "doc_id long, position long, window long, slots array<string>"
+
+
+def item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the items, in both views; ``item_windows`` is their number in the view."""
+    for batch in batches:
+        for ids, words in _in_slices(batch, "item_id"):
+            lengths = np.bincount(words.owner, minlength=ids.size)
+            telling, changed = words.telling()
+            views = [(0, WINDOW, words.windows(), words.codes)]
+            views += [(0, size, words.windows(size) & (lengths[words.owner[:words.owner.size - size + 1]] == size),
+                       words.codes) for size in range(1, WINDOW) if (lengths == size).any()]
+            if changed.any():
+                has_values = np.bincount(words.owner, words.kinds != WORD, ids.size) > 0
+                views.append((1, WINDOW, telling & has_values[words.owner[:telling.size]], words.template))
+            for view, size, there, codes in views:
+                at = np.flatnonzero(there)
+                owner = words.owner[at]
+                slots = [words.slots(i) for i in at.tolist()] if view else [None] * at.size
+                yield pa.record_batch({
+                    "item_id": ids[owner], "view": np.full(at.size, view, np.int32), "item_position": words.place[at],
+                    "item_windows": np.bincount(owner, minlength=ids.size)[owner],
+                    "window": window_hashes(codes, size)[at].view(np.int64),
+                    "item_slots": pa.array(slots, pa.list_(pa.string())), "size": np.full(at.size, size, np.int32)})
 
-    ``short`` are sizes below WINDOW to hash the plain words in as well; a text
-    of fewer words than WINDOW is hashed in its own size if there is no bitmap.
-    """
+
+def document_windows(bitmap, short: list[int]):
+    """The documents' windows that the bitmap lets through; ``short`` are the lengths of items below WINDOW."""
     def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, places, counts, hashes, slots = [], [], [], [], []
-
-            def add(windows: np.ndarray, found: np.ndarray, value, size: int = WINDOW) -> None:
-                if bitmap is not None:
-                    at = (windows[found] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                    found = found[(bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
-                keys.extend([owner] * found.size)
-                places.extend(found.tolist())
-                counts.extend([windows.size] * found.size)
-                hashes.append(windows[found])
-                slots.extend([value(k) for k in range(i, i + size)] for i in found.tolist())
-
-            for owner, text in zip(batch.column(key).to_pylist(), batch.column("text")):
-                codes, words, found, openings = templates(text.as_py() or "")
-                opens = set(openings.tolist())
-                windows = window_hashes(codes)
-                add(windows, np.arange(windows.size),
-                    lambda k: OPENING + found[k][1][1:] if k in opens else found[k][1])
-                if opens:
-                    codes[openings] = np.array([plain[words[k]] for k in openings.tolist()], np.uint64)
-                    as_words = window_hashes(codes)
-                    add(as_words, np.flatnonzero(as_words != windows), lambda k: None if k in opens else found[k][1])
-                sizes = [codes.size] if bitmap is None and 0 < codes.size < WINDOW else short
-                if sizes:
-                    codes = np.array([plain[word] for word in words], np.uint64)
-                for size in sizes:
-                    windows = window_hashes(codes, size)
-                    add(windows, np.unique(windows, return_index=True)[1], lambda k: None, size)
-            if keys:
-                yield pa.record_batch({
-                    key: pa.array(keys, pa.int64()), "position": pa.array(places, pa.int64()),
-                    "n_windows": pa.array(counts, pa.int64()), "window": np.concatenate(hashes).view(np.int64),
-                    "slots": pa.array(slots, pa.list_(pa.string()))})
+            for ids, words in _in_slices(batch, "doc_id"):
+                telling, changed = words.telling()
+                views = [(size, words.windows(size), words.codes) for size in (WINDOW, *short)]
+                for i, (size, there, codes) in enumerate([*views, (WINDOW, telling & changed, words.template)]):
+                    hashes = window_hashes(codes, size)
+                    bit = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                    at = np.flatnonzero(there & (bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
+                    slots = [words.slots(k) for k in at.tolist()] if i == len(views) else [None] * at.size
+                    yield pa.record_batch({
+                        "doc_id": ids[words.owner[at]], "position": words.place[at], "window": hashes[at].view(np.int64),
+                        "slots": pa.array(slots, pa.list_(pa.string()))})
     return of_batches
 
 
+def rarest(items: DataFrame, found: DataFrame, min_share: float) -> DataFrame:
+    """(item_id, window): of each item and view, the windows that fewest documents have.
+
+    They are one more than can be missing from a leak.
+    """
+    common = found.groupBy("window").agg(F.count(F.lit(1)).alias("times"))
+    order = Window.partitionBy("item_id", "view").orderBy("times", "item_position")
+    missing = F.col("item_windows") - F.ceil(F.col("item_windows") * min_share - 1e-9)
+    return (items.join(common, "window", "left").fillna(0, ["times"]).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= missing + 1).select("item_id", "window").distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, share, changed_values): benchmark items found in documents.
 
-    ``share`` is the part of the item's distinct windows found in the document
-    under consistent names, at least ``min_share``.  ``changed_values`` counts
-    the values that differ from the item's.  Rows without an id or words, in
-    either table, match nothing; repeated rows count once.  Other columns are
-    ignored.
+    ``share`` is the part of the item's windows found in the document under
+    consistent names, at least ``min_share``.  ``changed_values`` counts the
+    values that differ from the item's.  Rows without an id or words, in either
+    table, match nothing; repeated rows count once.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    schema = "{} long, position long, n_windows long, window long, slots array<string>"
 
     def rows(table: DataFrame, key: str) -> DataFrame:
-        return table.select(F.col(key).cast("long").alias(key), "text").where(F.col(key).isNotNull())
+        return table.select(F.col(key).cast("long").alias(key), F.col("text").cast("binary").alias("text")).where(
+            F.col(key).isNotNull())
 
-    items = rows(benchmark, "item_id").mapInArrow(windows_of("item_id"), schema.format("item_id"))
+    items = written(rows(benchmark, "item_id").mapInArrow(item_windows, ITEM).distinct(), "item-windows")
     # At most 2^BITMAP_BITS / 8 bytes, whatever the benchmark holds.
     place = F.shiftrightunsigned("window", 64 - BITMAP_BITS)
-    used = (items.select(F.shiftright(place, 3).alias("byte"), place.bitwiseAND(F.lit(7)).cast("int").alias("bit"),
-                         F.size("slots").alias("size"))
-            .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits"),
-                                 F.bit_or(F.expr("shiftleft(1, size)")).alias("sizes")).toPandas())
-    short = [size for size in range(1, WINDOW) if (used["sizes"].to_numpy(np.int64) >> size & 1).any()]
+    used = (items.select(F.shiftright(place, 3).alias("byte"), place.bitwiseAND(F.lit(7)).cast("int").alias("bit"))
+            .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas())
+    short = [r[0] for r in items.where(F.col("size") < WINDOW).select("size").distinct().orderBy("size").collect()]
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     bitmap[used["byte"].to_numpy(np.int64)] = used["bits"].to_numpy(np.uint8)
-    found = rows(docs, "doc_id").mapInArrow(windows_of("doc_id", spark.sparkContext.broadcast(bitmap), short),
-                                            schema.format("doc_id"))
-    items = items.select("item_id", F.col("position").alias("item_position"), F.col("n_windows").alias("item_windows"),
-                         "window", F.col("slots").alias("item_slots"))
+    found = written(rows(docs, "doc_id").mapInArrow(document_windows(spark.sparkContext.broadcast(bitmap), short), FOUND),
+                    "found-windows")
+    candidates = found.join(rarest(items, found, min_share), "window").select("doc_id", "item_id").distinct()
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")),
                      lambda p: p["item"].isNotNull())
+    pairs = F.coalesce(pairs, F.array().cast("array<struct<item: string, doc: string>>"))
     # One row per passage: the windows of an item that line up with a document at one offset.
-    passages = (found.join(items, "window")
-                .groupBy("doc_id", "item_id", "item_windows", (F.col("position") - F.col("item_position")).alias("at"))
+    passages = (found.join(candidates, "doc_id").join(items, ["item_id", "window"])
+                .groupBy("doc_id", "item_id", "view", "item_windows",
+                         (F.col("position") - F.col("item_position")).alias("at"))
                 .agg(F.collect_set("item_position").alias("positions"),
                      F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
 
@@ -209,9 +253,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
     # Of an item this short too little is left otherwise: "Rome is the capital of Italy" would pass for a question.
     same_openings = (F.col("item_windows") >= WINDOW) | F.forall("openings", lambda p: p["item"] == p["doc"])
     changed = F.size(F.filter("values", lambda p: ~p["item"].eqNullSafe(p["doc"])))
-    return (passages.where(one_to_one & same_openings)
-            .select("doc_id", "item_id", "item_windows", changed.alias("changed"), F.explode("positions").alias("p"))
-            .groupBy("doc_id", "item_id", "item_windows")
-            .agg(F.count_distinct("p").alias("hits"), F.max("changed").alias("changed_values"))
-            .select("doc_id", "item_id", (F.col("hits") / F.col("item_windows")).alias("share"), "changed_values")
-            .where(F.col("share") >= min_share))
+    by_view = (passages.where(one_to_one & ((F.col("view") == 0) | same_openings))
+               .select("doc_id", "item_id", "view", "item_windows", changed.alias("changed"),
+                       F.explode("positions").alias("p"))
+               .groupBy("doc_id", "item_id", "view", "item_windows")
+               .agg((F.count_distinct("p") / F.col("item_windows")).alias("share"), F.max("changed").alias("changed"))
+               .where(F.col("share") >= min_share))
+    best = F.min_by(F.struct("share", "changed"), F.struct("view"))
+    return by_view.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.share", F.col("best.changed").alias("changed_values"))
