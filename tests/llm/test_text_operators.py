@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from vitrine.llm import (decontaminate, language, licenses, packing, quality_model, quality_rules, repeats, simhash,
                          token_counts)
+from vitrine.llm.tokens import Pieces
 
 SCHEMA = "doc_id long, text string, lang string, kept string, _order string, fingerprint string"
 WORDS = [f"{a}{b}" for a in "ka lo mi ne ru sta thor vel".split() for b in "an do ish ku mer ion".split()]
@@ -276,6 +277,12 @@ def test_quality_model_keeps_clean_documents(spark):
     assert sum(not r.kept for r in rows if not r.good) >= 0.6 * sum(1 for r in rows if not r.good)
 
 
+def test_long_pieces_are_not_kept():
+    pieces = Pieces(len)
+    assert pieces["x" * 300] == 300 and pieces["short"] == 5
+    assert list(pieces) == ["short"]
+
+
 JOBS = {
     "near duplicates": simhash.near_duplicates, "repeats": repeats.remove_repeats,
     "quality rules": quality_rules.clean_documents, "languages": language.identify_languages,

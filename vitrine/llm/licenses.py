@@ -1,19 +1,23 @@
 """Licence notices in documents, found by conditional compression.
 
 Wherever a document has a word that notices are recognised by, the words around
-it are cut out, across line breaks, as far as each template reaches.  Such a
-stretch is compressed with zstandard once plainly and once with the template as
-a raw dictionary: the more of it the template explains, the smaller it gets.
-The templates that help are then compared word by word: a licence is only
-reported if none of its template's wording is missing or changed, which tells
-"CC BY" from "CC BY-NC" and version 2 from version 3.
+it are cut out as a block, within the sentence and across line breaks.  A block
+is compressed with zstandard once plainly and once with each template as a raw
+dictionary: the more of it a template explains, the smaller it gets.  The
+templates that help are tried in the order of what they save.
+
+Notices are worded freely, so a template is confirmed by what tells licences
+apart: names, versions and conditions such as NC or ND.  All of the template's
+have to be in the block, and of templates that others include ("GNU" and "GNU
+Lesser") only the most specific counts.  A licence text has no such short
+name; nearly all of its words have to be there.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -37,8 +41,11 @@ TEMPLATES = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("BSD", "Released under the BSD License."),
+    ("BSD", "Use of this source code is governed by a BSD-style license."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted"),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -49,42 +56,99 @@ TEMPLATES = (
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("Proprietary", "All rights reserved."),
 )
-# Every template has one of these words.
-ANCHOR = "licensed?|permission|redistribution|unencumbered|reserved"
+# Every notice has one of these words.
+ANCHOR = "licen[sc]e[ds]?|permission|redistribution|unencumbered|reserved"
+ANCHORS = re.compile(ANCHOR)
 WORD = re.compile(r"[\w.-]*\w")
+# Words on either side of an anchor that belong to a notice; licence texts go on for longer.
+REACH = 14
+TEXT_WORDS = 20
+TEXT_SHARE = 0.85
+CONDITIONS = {"by", "nc", "sa", "nd"}
+NAMES = {"mit", "apache", "gnu", "lesser", "affero", "documentation", "mozilla", "bsd", "cc", "cc0", "unencumbered",
+         "rights", "reserved", *CONDITIONS}
+# Other ways to write the same.
+SAME = {"creative": ["cc"], "attribution": ["by"], "noncommercial": ["nc"], "sharealike": ["sa"],
+        "noderivatives": ["nd"], "noderivs": ["nd"], "gpl": ["gnu"], "lgpl": ["gnu", "lesser"],
+        "agpl": ["gnu", "affero"], "mpl": ["mozilla"]}
+VERSION = re.compile(r"v?(\d)(?:\.\d+)*")
 
 
 def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-WORDINGS = tuple(" ".join(words(text)) for _, text in TEMPLATES)
+@lru_cache(maxsize=1 << 14)
+def told_apart_by(word: str) -> frozenset[str]:
+    """The names, conditions and version that a word stands for: "BY-NC" for two, "GPLv3" for a name and a version."""
+    found = set()
+    for part in re.sub(r"([a-z])v(\d)", r"\1-\2", word).split("-"):
+        version = VERSION.fullmatch(part)
+        found |= {version[1]} if version else {part} & NAMES | set(SAME.get(part, ()))
+    return frozenset(found)
 
 
-@lru_cache(maxsize=None)
-def anchors() -> dict[str, list[tuple[int, int, int]]]:
-    """By anchor word, the templates it is the first anchor of: (template, words before the anchor, words in all)."""
-    found = defaultdict(list)
-    for i, wording in enumerate(WORDINGS):
-        own = wording.split(" ")
-        before = next(k for k, word in enumerate(own) if re.fullmatch(ANCHOR, word))
-        found[own[before]].append((i, before, len(own)))
-    return dict(found)
+def marks(block: list[str]) -> frozenset[str]:
+    """What tells the block's licence from others; conditions count only for Creative Commons."""
+    found = frozenset().union(*map(told_apart_by, block))
+    return found if "cc" in found else found - CONDITIONS
+
+
+WORDINGS = tuple(words(text) for _, text in TEMPLATES)
+MARKS = tuple(marks(wording) for wording in WORDINGS)
 
 
 @lru_cache(maxsize=None)
 def packer(template: int | None) -> zstandard.ZstdCompressor:
     """A compressor that knows a template, or a plain one."""
     known = None if template is None else zstandard.ZstdCompressionDict(
-        WORDINGS[template].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        " ".join(WORDINGS[template]).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=known)
 
 
-@lru_cache(maxsize=1 << 16)
-def saved_bytes(stretch: str, template: int) -> int:
-    """By how much the template shrinks the compressed stretch."""
-    data = stretch.encode(errors="replace")
-    return len(packer(None).compress(data)) - len(packer(template).compress(data))
+@lru_cache(maxsize=1 << 14)
+def ranked(block: str) -> list[tuple[int, int]]:
+    """(bytes saved, template) of the templates that shrink the compressed block, the best first."""
+    data = block.encode(errors="replace")
+    plain = len(packer(None).compress(data))
+    saved = [(plain - len(packer(i).compress(data)), i) for i in range(len(TEMPLATES))]
+    return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1]))
+
+
+def confirmed(block: list[str]) -> Iterator[tuple[int, int]]:
+    """(bytes saved, template) for every licence of the block, by its best template."""
+    there, names = marks(block), set()
+    candidates = [(saved, i) for saved, i in ranked(" ".join(block)) if (
+        (Counter(WORDINGS[i]) - Counter(block)).total() <= (1 - TEXT_SHARE) * len(WORDINGS[i])
+        if len(WORDINGS[i]) >= TEXT_WORDS else MARKS[i] and MARKS[i] <= there)]
+    for saved, i in candidates:
+        if TEMPLATES[i][0] not in names and not any(MARKS[i] < MARKS[k] for _, k in candidates):
+            names.add(TEMPLATES[i][0])
+            yield saved, i
+
+
+def blocks(text: str, spans: list[tuple[int, int]], own: list[str]) -> Iterator[tuple[int, int]]:
+    """(first, end) of the words around each anchor: as far as a notice, and as far as a licence text, may reach."""
+    done = set()
+    for at, word in enumerate(own):
+        if not ANCHORS.fullmatch(word.split("-")[0]):
+            continue
+        first, end = at, at + 1
+        while first > max(0, at - REACH) and not _between(text, spans, first - 1):
+            first -= 1
+        while end < min(len(own), at + REACH) and not _between(text, spans, end - 1):
+            end += 1
+        for block in ((first, end), (at, min(len(own), at + 2 * TEXT_WORDS))):
+            if block not in done:
+                done.add(block)
+                yield block
+
+
+def _between(text: str, spans: list[tuple[int, int]], at: int) -> bool:
+    """Whether a sentence or paragraph ends between this word and the next."""
+    gap, following = text[spans[at][1]:spans[at + 1][0]], text[spans[at + 1][0]]
+    return "\n\n" in gap or (gap.lstrip("\"')]")[:1] in (".", "!", "?", ";") and not following.isdigit()
+                            and not following.islower())
 
 
 def licences_of(text: str) -> Iterator[tuple[int, str, int, int, str]]:
@@ -93,19 +157,18 @@ def licences_of(text: str) -> Iterator[tuple[int, str, int, int, str]]:
     own = [text[a:b].lower() for a, b in spans]
     breaks = [m.start() for m in re.finditer("\n", text)]
     seen = set()
-    for at, word in enumerate(own):
-        for i, before, size in anchors().get(word, ()):
-            first, end = at - before, at - before + size
-            stretch = " ".join(own[max(first, 0):end])
-            # The wording must stand in one piece: nothing left out, changed or put between.
-            if (saved := saved_bytes(stretch, i)) <= 0 or stretch != WORDINGS[i]:
-                continue
-            line, last = (bisect_right(breaks, spans[k][0]) for k in (first, end - 1))
+    for first, end in blocks(text, spans, own):
+        for saved, i in confirmed(own[first:end]):
+            # The notice runs from the first to the last word that tells its licence, or that its text has.
+            belongs = [k for k in range(first, end) if (
+                own[k] in WORDINGS[i] if len(WORDINGS[i]) >= TEXT_WORDS else
+                told_apart_by(own[k]) & MARKS[i] or ANCHORS.fullmatch(own[k]))]
+            line, last = (bisect_right(breaks, spans[k][0]) for k in (belongs[0], belongs[-1]))
             name = TEMPLATES[i][0]
             if (line, name) not in seen:
                 seen.add((line, name))
                 notice = text[breaks[line - 1] + 1 if line else 0:breaks[last] if last < len(breaks) else len(text)]
-                yield line, name, saved, len(words(notice)) - size, notice
+                yield line, name, saved, max(0, len(words(notice)) - len(WORDINGS[i])), notice
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

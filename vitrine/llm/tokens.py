@@ -13,8 +13,9 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-# The most entries of a worker's cache, about 150 MB.
+# The most entries of a worker's cache and their longest piece, together about 150 MB.
 CACHED = 800_000
+LONGEST = 64
 MARKS = ".,;:!?"
 LATIN_END = "\u0250"
 
@@ -23,7 +24,7 @@ class Pieces(dict):
     """What ``encode`` gives for a piece of text, computed at its first use.
 
     A full cache forgets the newer half of its entries: pieces that are common
-    everywhere turn up early.
+    everywhere turn up early.  Long pieces seldom come again and aren't kept.
     """
 
     def __init__(self, encode: Callable, known: dict | None = None):
@@ -32,6 +33,8 @@ class Pieces(dict):
 
     def __missing__(self, piece):
         found = self.encode(piece)
+        if len(piece) > LONGEST:
+            return found
         if len(self) >= CACHED:
             older = list(islice(self.items(), CACHED // 2))
             self.clear()
