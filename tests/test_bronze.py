@@ -65,3 +65,17 @@ def test_window_without_success_fails_and_writes_nothing(spark, sf0001, scratch)
     with pytest.raises(bronze.IncompleteExtraction):
         bronze.land_bronze(spark, folder, lake, resources=["payments"])
     assert not os.path.exists(os.path.join(bronze.bronze_root(lake), "bronze_payments.parquet"))
+
+
+def test_daily_batch_counts_every_landed_row_and_every_key(spark, sf0001, scratch):
+    _seed(spark, sf0001, scratch)
+    found = [tuple(r) for r in bronze.daily_batch(spark, sf0001, scratch).collect()]
+    con = duck(sf0001)
+    landed, keys = [], []
+    for resource, feed in FEEDS.items():
+        day = ref.parsed_pages_sql(resource, "2026-01-06")
+        landed.append(("bronze", resource, con.execute(f"select count(*) from ({day})").fetchone()[0]))
+        keys.append(("silver", resource, con.execute(
+            f"select count(distinct {feed.key}) from (select {feed.key} from {feed.table} "
+            f"union all select {feed.key} from ({day}))").fetchone()[0]))
+    assert found == landed + keys

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, fresh_dir
 from vitrine.operators.cleaning import repair_orphan_keys
-from vitrine.plans.silver import clean_customers, clean_orders
+from vitrine.plans.silver import clean_customers, clean_order_values
 from vitrine.sources.feeds import read_feed
 from vitrine.sources.lake import read_if_stored
 
@@ -52,9 +52,8 @@ def merge_date(spark: SparkSession, source: str, target: str, day: str,
     _insert_if_absent(clean_customers(raw_customers, as_of), f"{target}/customers",
                       "customer_id", day)
     raw_orders = read_feed(spark, source, "orders").where(F.col("data_extracao") == day)
-    # Keep the pointed-to customer id; the repair happens when the table is read.
-    everyone = raw_orders.select(F.col("customer_id").alias("_cid")).where("_cid is not null")
-    orders = clean_orders(raw_orders, everyone.select(F.col("_cid").alias("customer_id")), as_of)
+    # Orders keep the customer id they came with; the repair happens when the table is read.
+    orders = clean_order_values(raw_orders, as_of)
     _insert_if_absent(orders, f"{target}/orders", "order_id", day)
     (spark.createDataFrame([(day,)], "data_extracao string").write.mode("append")
      .parquet(f"{target}/_merged_dates"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from vitrine.operators.ranking import exact_quantiles, running_counts
 from vitrine.schemas import FEEDS
-from vitrine.sources.feeds import read_feed
+from vitrine.sources.feeds import read_feed, read_feed_with_gains
 
 # Columns profiled for duplicates: every key plus a few natural identifiers.
 DUPLICATE_SUBSETS = [
@@ -200,18 +200,22 @@ def approx_quantiles_of(tables: dict[str, DataFrame], relative_error: float = 0.
     nums = _long_values(tables, numeric=True)
     accuracy = int(round(1 / relative_error))
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return nums.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"), F.min("value").alias("min"), q.alias("_q"),
-        F.max("value").alias("max")).select(
-        *keys, "count", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+    found = nums.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
+    # A column without any value has a row too.
+    columns = nums.sparkSession.createDataFrame(
+        [(table, f.name) for table, df in tables.items() for f in df.schema if isinstance(f.dataType, NumericType)],
+        "table_name string, column_name string")
+    return columns.join(found, keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).alias("count"), "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
         F.col("_q")[2].alias("q75"), "max")
 
 
 # Query entry points: (spark, source folder) -> profile of all raw feeds.
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Position, type, non-missing count and row count of every raw column."""
-    return profile_columns_of(raw_feeds(spark, source))
+    """Position, type, non-missing count and row count of every raw column, also of those a feed has gained."""
+    return profile_columns_of({feed.table: read_feed_with_gains(spark, source, r) for r, feed in FEEDS.items()})
 
 
 def profile_nulls(spark: SparkSession, source: str) -> DataFrame:

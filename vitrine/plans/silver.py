@@ -96,18 +96,22 @@ def clean_products(bronze: DataFrame, keep: str = "first") -> DataFrame:
     )
 
 
-def clean_orders(bronze: DataFrame, customers: DataFrame, as_of: str = DEFAULT_AS_OF,
-                 keep: str = "first") -> DataFrame:
-    """Clean orders and repair customer ids against the *cleaned* customers."""
+def clean_order_values(bronze: DataFrame, as_of: str = DEFAULT_AS_OF, keep: str = "first") -> DataFrame:
+    """Clean orders that keep the customer id they came with."""
     df = cast_to_silver(deduplicate(bronze, ORDERS, keep), ORDERS)
-    df = df.select(
+    return df.select(
         "order_id",
         "customer_id",
         in_domain_or(clean_title("order_status"), ORDER_STATUSES, UNKNOWN).alias("order_status"),
         null_if_future("purchase_ts", as_of).alias("purchase_ts"),
         "data_extracao",
     )
-    return repair_orphan_keys(df, "customer_id", customers)
+
+
+def clean_orders(bronze: DataFrame, customers: DataFrame, as_of: str = DEFAULT_AS_OF,
+                 keep: str = "first") -> DataFrame:
+    """Clean orders and repair customer ids against the *cleaned* customers."""
+    return repair_orphan_keys(clean_order_values(bronze, as_of, keep), "customer_id", customers)
 
 
 def clean_order_items(bronze: DataFrame, keep: str = "first") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.schemas import API_PAGES_SCHEMA, FEEDS, ORDER_EVENTS_SCHEMA, Feed
 
@@ -45,6 +46,13 @@ def read_feed_as_found(spark: SparkSession, root: str, resource: str) -> DataFra
     return spark.read.parquet(feed_path(root, resource))
 
 
+def read_feed_with_gains(spark: SparkSession, root: str, resource: str) -> DataFrame:
+    """A feed with all columns of its files: declared ones as declared, and any others as they are."""
+    declared = {f.name: f for f in read_feed(spark, root, resource).schema}
+    found = StructType([declared.get(f.name, f) for f in read_feed_as_found(spark, root, resource).schema])
+    return spark.read.schema(found).parquet(feed_path(root, resource))
+
+
 def read_snapshot_range(spark: SparkSession, root: str, resource: str,
                         lo: str, hi: str) -> DataFrame:
     """Rows of the extractions dated ``lo`` to ``hi`` inclusive (``yyyy-MM-dd``).

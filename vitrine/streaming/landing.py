@@ -3,20 +3,21 @@
 Within a micro-batch the best successful response per page window is kept
 (highest attempt); a window is (re)landed only when that response beats the
 one already landed, so a response logged twice or a window answered twice
-lands its records once.  Rows are stored per (date, window) partition, so a
-better response replaces exactly its own window.
+lands its records once.  Rows are stored per extraction date and batch.  Of a
+window that landed again, the rows of its last batch count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.config import fresh_dir
 from vitrine.schemas import API_PAGES_SCHEMA, FEEDS
 from vitrine.sources.api_pages import WINDOW, records_of, usable_responses
 from vitrine.sources.lake import read_if_stored
-from vitrine.streaming.common import latest_per_key, read_stream, run_until_drained, write_batch
+from vitrine.streaming.common import BATCH, latest_per_key, read_stream, run_until_drained, write_batch
 from vitrine.streaming.upsert import stored_before
 
 
@@ -40,12 +41,11 @@ def land_pages_stream(spark: SparkSession, stream_dir: str, work: str | None = N
     landed_path = f"{work}/landed_windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = better_than_landed(usable_responses(batch, resource), landed_path,
-                                   batch_id).persist()
+        fresh = better_than_landed(usable_responses(batch, resource), landed_path, batch_id).persist()
         try:
-            (records_of(fresh, resource, keep_window=True).write.format("parquet")
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("data_extracao", "_window").save(feed_path))
+            (records_of(fresh, resource, keep_window=True).withColumn(BATCH, F.lit(batch_id).cast("long"))
+             .write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("data_extracao", BATCH).save(feed_path))
             write_batch(fresh.select(*WINDOW, "attempt", "request_id"), landed_path, batch_id)
         finally:
             fresh.unpersist()
@@ -53,5 +53,10 @@ def land_pages_stream(spark: SparkSession, stream_dir: str, work: str | None = N
     run_until_drained(read_stream(spark, stream_dir, API_PAGES_SCHEMA), f"{work}/checkpoint",
                       handle)
     schema = FEEDS[resource].schema
-    landed = read_if_stored(spark, feed_path, schema)
-    return spark.createDataFrame([], schema) if landed is None else landed.select(*schema.fieldNames())
+    stored = StructType([*schema, StructField("_window", LongType()), StructField(BATCH, LongType())])
+    landed, windows = read_if_stored(spark, feed_path, stored), read_if_stored(spark, landed_path)
+    if landed is None or windows is None:
+        return spark.createDataFrame([], schema)
+    current = latest_per_key(windows, ["data_extracao", "page_offset"]).select(
+        "data_extracao", F.col("page_offset").alias("_window"), BATCH)
+    return landed.join(current, ["data_extracao", "_window", BATCH], "left_semi").select(*schema.fieldNames())
