@@ -17,41 +17,51 @@ from vitrine.llm import decontaminate, packing, quality_rules, repeats, simhash
 from vitrine.llm.documents import in_order
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text, and n_chars brought in line with it."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+def _reduced(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and one struct of all else, so that no operator's column can clash with its own."""
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *[
+        F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _restored(reduced: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` again; with another text, n_chars is brought in line with it."""
+    columns = {c: F.col("others")[c] for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if text is not None:
+        columns["text"] = text
+        if "n_chars" in columns:
+            columns["n_chars"] = F.length(text).cast("long")
+    return reduced.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that failed them."""
-    judged = quality_rules.clean_documents(docs).where("kept")
-    return _with_text(judged, F.col("clean_text")).select(docs.columns)
+    judged = quality_rules.clean_documents(_reduced(docs)).where("kept")
+    return _restored(judged, docs, F.col("clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest doc_id."""
-    rows = in_order(docs)
+    rows = in_order(_reduced(docs))
     groups = simhash.near_duplicates(rows.select(F.col("_order").alias("doc_id"), "text"),
                                      shingle_words=4, max_distance=4)
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_order"))
-    return rows.join(firsts, "_order", "left_semi").select(docs.columns)
+    return _restored(rows.join(firsts, "_order", "left_semi"), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that stand earlier in the collection."""
-    left = repeats.remove_repeats(docs, length=100)
+    left = repeats.remove_repeats(_reduced(docs), length=100)
     # A removed span can end inside a character; what is left of that character goes too.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _with_text(left, text).select(docs.columns)
+    return _restored(left, docs, text)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = in_order(docs)
+    rows = in_order(_reduced(docs))
     leaks = decontaminate.find_leaks(rows.select(F.col("_order").alias("doc_id"), "text"),
                                      spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_order")), "_order", "left_anti").select(docs.columns)
+    return _restored(rows.join(leaks.select(F.col("doc_id").alias("_order")), "_order", "left_anti"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
