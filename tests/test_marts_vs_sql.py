@@ -36,6 +36,7 @@ CASES = [
     ("order_status_funnel", marts.order_status_funnel, ref.ORDER_STATUS_FUNNEL_SQL),
     ("price_realization_by_category", marts.price_realization_by_category,
      ref.PRICE_REALIZATION_BY_CATEGORY_SQL),
+    ("product_abc_curve", marts.product_abc_curve, ref.PRODUCT_ABC_CURVE_SQL),
     ("repeat_purchase_lag", marts.repeat_purchase_lag, ref.REPEAT_PURCHASE_LAG_SQL),
 ]
 

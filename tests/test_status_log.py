@@ -22,6 +22,12 @@ def test_delivery_performance_matches_sql(spark, request, scale):
                 status_log_sql.SELLER_DELIVERY_PERFORMANCE_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_backlog_matches_sql_day_by_day(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(delivery.daily_order_backlog(spark, folder), duck(folder), status_log_sql.DAILY_ORDER_BACKLOG_SQL)
+
+
 def test_quantiles_with_large_and_small_groups_agree(spark):
     rnd = random.Random(2)
     rows = [(rnd.choice(["a", "a", "a", "b", None, f"g{rnd.randrange(99)}"]), rnd.randrange(50) / 7) for _ in range(3000)]

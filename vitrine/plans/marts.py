@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.config import DEFAULT_AS_OF, UNKNOWN
+from vitrine.config import DEFAULT_AS_OF, UNKNOWN, written
 from vitrine.functions import money, money_avg, money_sum
+from vitrine.operators.ranking import running_counts
 from vitrine.operators.skew import salted_join
 from vitrine.plans.gold import Gold
 from vitrine.schemas import CANCELED
@@ -438,3 +439,29 @@ def price_realization_by_category(spark: SparkSession, source: str,
 def repeat_purchase_lag(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """How many customers of each first-purchase month came back, and how soon."""
     return repeat_purchase_lag_of(Gold(spark, source, as_of).fct_orders_per_order)
+
+
+def abc_curve_of(lines: DataFrame) -> DataFrame:
+    """Products by falling revenue, with the share of all revenue that they reach together and their class.
+
+    Positions and shares are running sums over a range-partitioned table of
+    products, so no task sorts the whole catalogue.
+    """
+    cents = F.round(F.sum(money("valor_item")), 2)
+    products = written(lines.groupBy("product_id").agg(cents.alias("revenue")).select(
+        "product_id", "revenue", (-F.col("revenue")).alias("falling"), F.lit(1).alias("one")), "product-revenue")
+    total = products.agg(F.sum("revenue")).first()[0]
+    order = ["falling", "product_id"]
+    placed = running_counts(products, [], order, "one").withColumnRenamed("_through", "position").drop("_before")
+    curve = running_counts(placed, [], order, "revenue")
+    before = F.col("_before") * 100
+    return curve.select(
+        "product_id", F.col("position").cast("bigint").alias("position"), F.col("revenue").cast("double").alias("revenue"),
+        F.try_divide(F.col("_through").cast("double"), F.lit(total).cast("double")).alias("cumulative_share"),
+        F.when((F.col("position") == 1) | (before < F.lit(total) * 80), "A").when(before < F.lit(total) * 95, "B")
+        .otherwise("C").alias("abc_class"))
+
+
+def product_abc_curve(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """ABC curve of the catalogue: A products reach 80 % of all revenue together, with B products it is 95 %."""
+    return abc_curve_of(_valid_lines(Gold(spark, source, as_of)))

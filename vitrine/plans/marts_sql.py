@@ -359,3 +359,14 @@ select cast(date_trunc('month', first_day) as date) as cohort, count(*) as custo
        count(*) filter (where date_diff('day', first_day, second_day) <= 30) as repeat_within_30d,
        count(*) filter (where date_diff('day', first_day, second_day) <= 90) as repeat_within_90d
 from pc group by 1""")
+
+PRODUCT_ABC_CURVE_SQL = _with(f""",
+products as (select product_id, round(sum(cast(valor_item as decimal(38,6))), 2) as revenue
+             from fct_order_items where {_VALID} group by product_id),
+curve as (select *, row_number() over w as position, sum(revenue) over w as through, sum(revenue) over () as total
+          from products window w as (order by revenue desc, product_id nulls first rows unbounded preceding))
+select product_id, position, cast(revenue as double) as revenue,
+       cast(through as double) / cast(total as double) as cumulative_share,
+       case when position = 1 or (through - revenue) * 100 < total * 80 then 'A'
+            when (through - revenue) * 100 < total * 95 then 'B' else 'C' end as abc_class
+from curve""")

@@ -26,3 +26,19 @@ select order_id, arg_max(order_status, (changed_at, event_id)) as order_status,
 from events group by order_id
 having not bool_or(order_status in ('Delivered', 'Canceled'))
    and max(changed_at) < timestamp '{DEFAULT_AS_OF}' - interval 7 days"""
+
+DAILY_ORDER_BACKLOG_SQL = silver_ctes() + f""",
+events as (
+  select e.order_id, {_STATUS} as order_status, changed_at, event_id, purchase_ts
+  from bronze_order_events e join s_orders o on e.order_id = o.order_id
+  where changed_at <= timestamp '{DEFAULT_AS_OF}' and changed_at >= purchase_ts
+  union all select order_id, 'Created', purchase_ts, -1, purchase_ts from s_orders where purchase_ts is not null),
+days as (select cast(unnest(generate_series((select min(purchase_ts)::date from events)::timestamp,
+                                            timestamp '{DEFAULT_AS_OF}' - interval 1 day, interval 1 day)) as date) as day),
+standing as (
+  select day, order_id, arg_max(order_status, (changed_at, event_id)) as order_status, min(purchase_ts) as purchase_ts
+  from days join events on changed_at < day + 1 group by day, order_id
+  having not bool_or(order_status in ('Delivered', 'Canceled') and event_id >= 0))
+select day, order_status, count(*) as orders,
+       avg(epoch_us((day + 1)::timestamp) - epoch_us(purchase_ts)) / 86400e6 as avg_age_days
+from standing group by day, order_status"""

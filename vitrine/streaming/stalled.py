@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_AS_OF, UNKNOWN, fresh_dir
 from vitrine.functions import clean_title, in_domain_or
-from vitrine.schemas import CANCELED, ORDER_EVENTS_SCHEMA, ORDER_STATUSES
+from vitrine.schemas import ENDED, ORDER_EVENTS_SCHEMA, ORDER_STATUSES
 from vitrine.streaming.common import read_stream, run_until_drained, state_on_disk
 
-ENDED = ["Delivered", CANCELED]
-
 
 def last_events(events: DataFrame, as_of: str) -> DataFrame:
     """(order_id, last): per order the event that counts, as a struct."""
