@@ -16,6 +16,11 @@ spread over machines, so the text is first cut where its content says so:
    (the symbols in that order are the collection's Burrows-Wheeler transform)
    and updates the common prefix of neighbours.  Neighbours that share
    ``length`` bytes hold the same string; all but its first place are removed.
+   A k-gram that stands amid very many different texts is a hot key.  Its
+   documents are split in two, by whether a window lies mostly before or mostly
+   after the k-gram, and spread again by the longer string that all windows of a
+   half share; halves that are still hot are split further.  Equal windows
+   always meet, since they hold their k-gram at the same place.
 3. **Removal.**  The removed spans go back to their documents by key.
 
 A task works on ``SEGMENTS_AT_ONCE`` documents at a time, whole k-gram groups
@@ -29,15 +34,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.config import written
 from vitrine.llm.batches import whole_groups
 from vitrine.llm.documents import in_order
 
 GRAM = 32
 CHUNK = 1 << 16
 SEGMENTS_AT_ONCE = 1 << 15
+HOT_SLOTS = 1 << 20  # bounds the table of hot keys that every task gets
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 POSITION = np.uint64((1 << 20) - 1)
@@ -180,14 +188,51 @@ def cut_segments(length: int):
                 for i in range(done, done + n):
                     segments[i] = text[starts[i]:stops[i]]
                 done += n
-            seen = set()
-            for i in np.lexsort((place, order)).tolist():
-                stretch = (segments[i], int(before[i]))
-                if stretch in seen:
-                    segments[i], gram[i] = None, order[i]
-                seen.add(stretch)
-            yield pa.record_batch({"gram": gram, "order": order, "at": at,
-                                   "segment": pa.array(segments, pa.binary())})
+            yield segment_rows(gram, order, place, before, after, segments)
+    return of_batches
+
+
+def segment_rows(gram: np.ndarray, order: np.ndarray, place: np.ndarray, before: np.ndarray, after: np.ndarray,
+                 segments: list[bytes | None]) -> pa.RecordBatch:
+    """Rows of SEGMENTS; equal segments aligned alike keep the text of the first alone."""
+    seen = set()
+    for i in np.lexsort((place, order)).tolist():
+        stretch = (segments[i], int(before[i]))
+        if stretch in seen:
+            segments[i], gram[i] = None, order[i]
+        seen.add(stretch)
+    return pa.record_batch({"gram": gram, "order": order, "at": place << 16 | before << 8 | after,
+                            "segment": pa.array(segments, pa.binary())})
+
+
+def halve_segments(length: int, level: int):
+    """Segments of hot keys to one row for each half of their windows, keyed by what all windows of the half share.
+
+    Windows are told apart by how far before its anchor one starts, 0 to
+    ``length - GRAM``.  That range has been halved ``level`` times already.
+    """
+    def of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = batch.column("order").to_numpy()
+            place, before, after = unpacked(batch.column("at").to_numpy())
+            least, most = np.zeros_like(before), np.full_like(before, length - GRAM)
+            for _ in range(level + 1):
+                middle = (least + most + 1) // 2
+                upper = after >= middle
+                parts = [(least, middle - 1), (middle, most)]  # the lower half of a single distance is empty
+                least, most = np.where(upper, middle, least), np.where(upper, most, middle - 1)
+            segments = batch.column("segment").to_pylist()
+            rows = []
+            for low, high in parts:
+                first, last = np.minimum(before, high), np.maximum(after, low)
+                for i in np.flatnonzero(last <= first).tolist():
+                    b, f, t = int(before[i]), int(first[i]), int(last[i])
+                    segment = segments[i][b - f:b - t + length]
+                    shared = segment[f - int(low[i]):f - int(high[i]) + length]
+                    rows.append((xxhash.xxh64_intdigest(shared) >> 1, order[i], place[i], f, t, segment))
+            if rows:
+                *numbers, pieces = zip(*rows)
+                yield segment_rows(*(np.array(n, np.int64) for n in numbers), list(pieces))
     return of_batches
 
 
@@ -271,7 +316,35 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[new, 0], until[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]])
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(segments: DataFrame, length: int, hot_rows: int) -> DataFrame:
+    """(order, start, stop) of what stands earlier, with no more than ``hot_rows`` segments of a key in a task.
+
+    Once a half holds windows at a single distance, all of a key's windows are
+    equal, and what is left of them are the first of each batch.
+    """
+    spans = None
+    for level in range((length - GRAM).bit_length() + 1):
+        segments = written(segments, "segments")
+        slot = F.pmod("gram", F.lit(HOT_SLOTS))
+        hot = (segments.where("segment IS NOT NULL").groupBy("gram").count().where(F.col("count") > hot_rows)
+               .select(slot.alias("_slot")).distinct())
+        hot = written(hot.coalesce(1), "hot-keys") if level < (length - GRAM).bit_length() else hot.limit(0)
+        split = not hot.isEmpty()
+        calm = segments
+        if split:
+            marked = segments.withColumn("_slot", F.when(F.col("segment").isNotNull(), slot))
+            calm = marked.join(F.broadcast(hot), "_slot", "left_anti").select(*segments.columns)
+            segments = (marked.join(F.broadcast(hot), "_slot", "left_semi").select(*segments.columns)
+                        .sortWithinPartitions("gram").mapInArrow(halve_segments(length, level), SEGMENTS))
+        found = (calm.repartition("gram").sortWithinPartitions("gram")
+                 .mapInArrow(find_repeats(length), "order long, start long, stop long"))
+        spans = found if spans is None else spans.union(found)
+        if not split:
+            return spans
+    return spans
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, hot_rows: int = 1 << 17) -> DataFrame:
     """``docs`` with n_bytes, n_removed, n_spans and kept, the UTF-8 bytes left of each text.
 
     A byte goes when a string of ``length`` bytes covers it that also starts
@@ -280,6 +353,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     counts maximal removed runs.  A NULL text is empty.  Rows that repeat a
     doc_id count as further documents, ordered by text, and rows without a
     doc_id come last.  Columns of these names in ``docs`` are replaced.
+
+    A task holds at most about ``hot_rows`` stretches of text around one
+    string; the result does not depend on it.
     """
     if not GRAM < length <= 150:
         raise ValueError("length must be over 32 and at most 150")
@@ -292,9 +368,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
              .mapInArrow(keep_repeated, "gram long, order long, at long")
              .groupBy(F.col("order").alias("_order"))
              .agg(F.collect_list(F.struct("gram", "at")).alias("_anchors")))
-    spans = (keyed.join(found, "_order").mapInArrow(cut_segments(length), SEGMENTS)
-             .repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(find_repeats(length), "order long, start long, stop long")
+    segments = keyed.select("_order", "text").join(found, "_order").mapInArrow(cut_segments(length), SEGMENTS)
+    spans = (repeated_spans(segments, length, hot_rows)
              .groupBy(F.col("order").alias("_order"))
              .agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
 
