@@ -2,10 +2,10 @@
 
 Each line is judged on its own: it fails when it is navigation (a row of
 separators), decoration (symbols instead of punctuation), shouting (capitals
-and exclamation marks), or mostly boilerplate phrases.  Failing lines are removed,
-and a document that loses too much of its text that way is rejected.  Before
-that, very short documents and documents made of repeated phrases fail
-outright.
+and exclamation marks), a teaser (its end lies behind a link), or mostly
+boilerplate phrases.  Failing lines are removed, and a document that loses too
+much of its text that way is rejected.  Before that, very short documents and
+documents made of repeated phrases fail outright.
 """
 
 from __future__ import annotations
@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]"
 SYMBOLS = "[#*$%&|<>]"
-# Phrases of page furniture; a line of up to BOILERPLATE_CHARS that mostly consists of them is removed.
-BOILERPLATE = ("all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of service",
-               "terms of use", "click here", "read more", "sign up", "log in", "subscribe", "enable javascript",
-               "share this", "back to top")
-BOILERPLATE_CHARS = 100
+# Phrases of page furniture in English, German, French and Spanish; a line that mostly consists of them is removed.
+BOILERPLATE = (
+    "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of service", "terms of use",
+    "click here", "read more", "sign up", "log in", "subscribe", "enable javascript", "share this", "back to top",
+    "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "nutzungsbedingungen", "impressum",
+    "hier klicken", "weiterlesen", "mehr lesen", "registrieren", "anmelden", "abonnieren", "nach oben",
+    "tous droits réservés", "accepter les cookies", "politique de confidentialité", "mentions légales",
+    "conditions d'utilisation", "cliquez ici", "lire la suite", "s'inscrire", "se connecter", "s'abonner",
+    "haut de page",
+    "todos los derechos reservados", "aceptar cookies", "política de privacidad", "aviso legal", "términos de uso",
+    "haz clic aquí", "leer más", "regístrate", "iniciar sesión", "suscríbete", "volver arriba",
+)
+# How a teaser ends that goes on behind a link: "[...]" or an arrow.
+TEASER_END = r"(\[(\.\.\.|…)\]|[›→▸►])[ \t-\r]*$"
+WINDOW_PLACE = 32  # bits of a window's number that hold its place
 
 
 def _line_passes(line: Column) -> Column:
@@ -28,9 +38,8 @@ def _line_passes(line: Column) -> Column:
     shouting = line.contains("!!") & (F.upper(line) == line)
     # Whole words only: "catalog in print" does not hold "log in".
     phrases = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
-    other = F.length(F.regexp_replace(F.lower(line), phrases, ""))
-    boilerplate = (F.length(line) <= BOILERPLATE_CHARS) & (2 * other < F.length(line))
-    return ~(navigation | decoration | shouting | boilerplate)
+    boilerplate = 2 * F.length(F.regexp_replace(F.lower(line), phrases, "")) < F.length(line)
+    return ~(navigation | decoration | shouting | line.rlike(TEASER_END) | boilerplate)
 
 
 def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50,
@@ -52,23 +61,23 @@ def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated_percent:
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(*own, F.filter(F.split(text, SPACE + "+"), lambda w: w != "").alias("_words"),
                         F.split(text, "\n").alias("_lines"))
-    # A window's hash and position share one long, so that sorting puts equal
-    # windows side by side; the positions take the lowest _shift bits.
-    sized = split.select("*", F.size("_words").alias("n_words"),
-                         F.length(F.bin(F.size("_words").cast("long"))).alias("_shift"),
-                         F.array_join("_words", "").alias("_solid"),
+    sized = split.select("*", F.size("_words").alias("n_words"), F.array_join("_words", "").alias("_solid"),
                          F.filter("_lines", lambda line: line.rlike("[^ \\t-\r]")).alias("_filled"))
-    packed = F.expr("""sort_array(transform(sequence(0, n_words - 3), i ->
-        shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), _shift) | i))""")
+    # Half a window's hash and its place share one long, so that sorting puts equal windows side by side.
+    packed = F.expr(f"""sort_array(transform(sequence(0, n_words - 3), i ->
+        shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), {WINDOW_PLACE}) | i))""")
     windows = sized.select("*", F.when(F.col("n_words") >= 3, packed).alias("_windows"))
-    repeated = F.expr("""filter(_windows, (x, k) ->
-        shiftrightunsigned(x, _shift) = shiftrightunsigned(get(_windows, k - 1), _shift)
-        OR shiftrightunsigned(x, _shift) = shiftrightunsigned(get(_windows, k + 1), _shift))""")
-    starts = windows.select("*", F.expr("shiftleft(1L, _shift) - 1").alias("_mask"), repeated.alias("_repeated"))
+    # Few windows share their half hash by chance; the words themselves decide.
+    alike = windows.select("*", F.expr(f"""sort_array(transform(transform(filter(_windows, (x, k) ->
+        shiftright(x, {WINDOW_PLACE}) = shiftright(get(_windows, k - 1), {WINDOW_PLACE})
+        OR shiftright(x, {WINDOW_PLACE}) = shiftright(get(_windows, k + 1), {WINDOW_PLACE})),
+        x -> int(x & {2**31 - 1}L)), i ->
+        struct(concat_ws(' ', get(_words, i), get(_words, i + 1), get(_words, i + 2)) AS words, i AS place)))""").alias("_alike"))
+    starts = alike.select("*", F.expr("""transform(filter(_alike, (x, k) ->
+        x.words = get(_alike, k - 1).words OR x.words = get(_alike, k + 1).words), x -> x.place)""").alias("_repeated"))
     # Each start adds the words of its window that the one before did not cover.
-    covered = F.expr("""aggregate(sort_array(transform(_repeated, x -> x & _mask)),
-        struct(0L AS until, 0L AS words),
-        (a, x) -> struct(x + 3 AS until, a.words + x + 3 - greatest(x, a.until) AS words), a -> a.words)""")
+    covered = F.expr("""aggregate(sort_array(_repeated), struct(0L AS until, 0L AS words),
+        (a, x) -> struct(x + 3L AS until, a.words + x + 3 - greatest(x, a.until) AS words), a -> a.words)""")
     counted = starts.select(
         *own, F.col("n_words").cast("long").alias("n_words"),
         F.length("_solid").cast("long").alias("word_chars"),
