@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from vitrine.llm import (decontaminate, language, licenses, packing, quality_model, quality_rules, repeats, simhash,
                          token_counts)
+from vitrine.llm.documents import hash_bound
 from vitrine.llm.tokens import Pieces
 
 SCHEMA = "doc_id long, text string, lang string, kept string, _order string, fingerprint string"
@@ -112,6 +113,54 @@ def test_repeats_match_all_windows(docs):
     assert got == slow_repeats([r[:2] for r in rows()])
 
 
+def test_repeats_around_a_hot_phrase_match_all_windows(spark):
+    """One phrase amid different texts, some of which agree on one side of it or on both."""
+    rnd = random.Random(8)
+    phrase = "please read our terms before use, thanks"
+    sides = [sentence(rnd, 20) for _ in range(9)]
+    texts = [(i, f"{rnd.choice(sides)[-rnd.randrange(20, 90):]} {phrase} {rnd.choice(sides)[:rnd.randrange(20, 90)]}")
+             for i in range(120)]
+    texts += [(200 + i, sentence(rnd, 20) + phrase + sentence(rnd, 20)) for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    for hot_rows in (1, 12):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
+               repeats.remove_repeats(table, hot_rows=hot_rows).collect()}
+        assert got == slow_repeats(texts)
+
+
+def plain_line_passes(line):
+    rest = re.sub(rf"(?<![^\W_])(?:{'|'.join(quality_rules.BOILERPLATE)})(?![^\W_])", "", line.lower())
+    symbols = len(re.findall(quality_rules.SYMBOLS, line))
+    return not (line.count("|") >= 3 or symbols * 10 > len(line) or ("!!" in line and line.upper() == line)
+                or re.search(r"(\[(\.\.\.|…)\]|[›→▸►])[ \t-\r]*$", line) or 2 * len(rest) < len(line))
+
+
+def test_quality_verdicts_match_a_plain_version(spark, docs):
+    rnd = random.Random(6)
+    odd_lines = ["Weiterlesen", "Tous droits réservés.", "Leer más ›", "Home | A | B | C", "BUY NOW!!", "$$$ ### &&&",
+                 "Es steht im Impressum des alten Buches.", "The mayor said that [...]", "read more " * 30]
+    made = [(i, "\n".join(rnd.choice([sentence(rnd, 12), rnd.choice(odd_lines)]) for _ in range(12)))
+            for i in range(1000, 1080)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string"))
+    verdicts = set()
+    for r in quality_rules.clean_documents(table).collect():
+        text = r.text or ""
+        clean = "\n".join(filter(plain_line_passes, text.split("\n")))
+        assert r.clean_text == clean
+        assert r.n_symbols == len(re.findall(quality_rules.SYMBOLS, text))
+        assert r.kept == (not r.base_failed and 2 * len(clean) >= len(text))
+        verdicts.add((r.base_failed, r.kept))
+    assert len(verdicts) == 3
+
+
+def test_windows_that_share_a_hash_are_no_repeats(spark):
+    """So many different windows that some share half a hash by chance."""
+    text = " ".join(map(str, range(300_000)))
+    got = quality_rules.clean_documents(spark.createDataFrame([(1, text), (2, text + " 5 6 7")],
+                                                              "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_repeat_words for r in got} == {1: 0, 2: 6}
+
+
 def test_quality_counts_match_a_plain_count(docs):
     for r in quality_rules.clean_documents(docs).collect():
         text, windows = r.text or "", defaultdict(list)
@@ -198,6 +247,18 @@ def test_languages_of_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in got) > 0.98 * len(got) > 200
 
 
+def test_hash_bound_leaves_enough_rows(spark):
+    for rows, wanted in [(0, 10), (5, 10), (100_000, 1000)]:
+        left = spark.range(rows).where(F.xxhash64("id") <= hash_bound(rows, wanted)).count()
+        assert min(rows, wanted) <= left <= 3 * wanted
+
+
+def test_rare_labels_are_not_learned(spark):
+    rows = [(i, "ab cd ef", "xx") for i in range(5)] + [(9, "gh ij kl", "typo")]
+    langs, _ = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_languages=1)
+    assert langs == ["xx"]
+
+
 def test_language_of_texts_without_letters(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs).collect()}
     for doc_id, text, *_ in rows():

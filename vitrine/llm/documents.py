@@ -21,3 +21,12 @@ def in_order(docs: DataFrame) -> DataFrame:
     by = [doc_id.isNull(), doc_id, F.col("text")]
     return written(docs.repartitionByRange(*by).sortWithinPartitions(*by)
                    .withColumn("_order", F.monotonically_increasing_id()), "in-order")
+
+
+def hash_bound(rows: int, wanted: int) -> int:
+    """A bound that the xxhash64 of about twice ``wanted`` of ``rows`` distinct ids stays under.
+
+    Filtering by it before the smallest hashes are ranked keeps the ranking
+    small, however many tasks the rows come from.
+    """
+    return int(min(1.0, 2 * wanted / max(1, rows)) * 2**64) - 2**63 - 1

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.documents import hash_bound
+
 SIZES = (2, 3)
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -50,16 +52,25 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.array([lang] * used.size, pa.string()), "bucket": used, "n": total[used]})
 
 
-def learn(labelled: DataFrame, per_language: int = 1000) -> tuple[list[str], np.ndarray]:
+def learn(labelled: DataFrame, per_language: int = 1000,
+          max_languages: int = 200) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities, one row per bucket.
 
     Learns from up to ``per_language`` rows of each value of ``lang``, those
     with the smallest hash of doc_id; rows without text or lang are left out.
-    Languages count as equally likely beforehand.
+    Only the ``max_languages`` values with the most documents are learned, so
+    that misspelt labels do not make the model grow.  Languages count as
+    equally likely beforehand.
     """
     usable = labelled.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = (usable.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("n"))
+             .orderBy(F.desc("n"), "lang").limit(max_languages).collect())
+    bounds = labelled.sparkSession.createDataFrame(
+        [(r.lang, hash_bound(r.n, per_language)) for r in sizes], "lang string, _bound long")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").distinct().withColumn("_place", F.row_number().over(by_hash))
+    chosen = (usable.select("doc_id", "lang").join(F.broadcast(bounds), "lang")
+              .where(F.xxhash64("doc_id") <= F.col("_bound")).select("doc_id", "lang").distinct()
+              .withColumn("_place", F.row_number().over(by_hash))
               .where(F.col("_place") <= per_language).select("doc_id", "lang"))
     counted = (usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text")
                .mapInArrow(_count_grams, "lang string, bucket long, n long")

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.documents import hash_bound
 from vitrine.llm.tokens import Pieces
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
@@ -132,14 +133,15 @@ def _sample_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rows.append(("".join(map(str, votes(text, words, repeated))), *features(words, repeated)))
         if rows:
             pattern, buckets, shares = zip(*rows)
-            yield pa.record_batch({"pattern": pa.array(pattern), "buckets": pa.array(buckets, pa.list_(pa.int64())),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "pattern": pa.array(pattern),
+                                   "buckets": pa.array(buckets, pa.list_(pa.int64())),
                                    "shares": pa.array(shares, pa.list_(pa.float64()))})
 
 
 def fit(docs: DataFrame, sample_docs: int = 2000) -> np.ndarray:
     """Weights of the scorer; patterns count all of ``docs``, the scorer sees up to ``sample_docs`` of them.
 
-    The sample is the documents with the smallest hash of doc_id.
+    The sample is the documents with the smallest hash of doc_id, one row of each.
     """
     texts = _texts(docs)
     counted = texts.mapInArrow(_count_votes, "pattern string").groupBy("pattern").count().toPandas()
@@ -147,9 +149,13 @@ def fit(docs: DataFrame, sample_docs: int = 2000) -> np.ndarray:
         return np.zeros(BUCKETS + 2)
     posterior = dict(zip(counted["pattern"], fit_labellers(
         np.array([list(map(int, p)) for p in counted["pattern"]]), counted["count"].to_numpy(float))))
-    chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(
-        _sample_features, "pattern string, buckets array<long>, shares array<double>").toPandas()
+    bound = hash_bound(texts.agg(F.approx_count_distinct("doc_id")).first()[0], sample_docs)
+    chosen = (texts.select("doc_id").where(F.xxhash64("doc_id") <= bound).distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
+    sample = (texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+              .mapInArrow(_sample_features, "doc_id long, pattern string, buckets array<long>, shares array<double>")
+              .groupBy("doc_id").agg(F.min(F.struct("pattern", "buckets", "shares")).alias("row"))
+              .select("doc_id", "row.*").toPandas().sort_values("doc_id"))
     return fit_scorer(list(sample["buckets"]), list(sample["shares"]),
                       np.array([posterior[p] for p in sample["pattern"]]))
 
