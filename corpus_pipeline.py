@@ -34,8 +34,11 @@ def _restored(reduced: DataFrame, docs: DataFrame, text: Column | None = None) -
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without the lines that failed them."""
-    judged = quality_rules.clean_documents(_reduced(docs)).where("kept")
+    """Documents that pass the quality rules, without the lines that failed them.
+
+    Packing joins documents, so short ones are welcome; only scraps go.
+    """
+    judged = quality_rules.clean_documents(_reduced(docs), min_words=5).where("kept")
     return _restored(judged, docs, F.col("clean_text"))
 
 
