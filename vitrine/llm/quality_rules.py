@@ -72,7 +72,8 @@ def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated_percent:
         shiftright(x, {WINDOW_PLACE}) = shiftright(get(_windows, k - 1), {WINDOW_PLACE})
         OR shiftright(x, {WINDOW_PLACE}) = shiftright(get(_windows, k + 1), {WINDOW_PLACE})),
         x -> int(x & {2**31 - 1}L)), i ->
-        struct(concat_ws(' ', get(_words, i), get(_words, i + 1), get(_words, i + 2)) AS words, i AS place)))""").alias("_alike"))
+        struct(concat_ws(' ', get(_words, i), get(_words, i + 1), get(_words, i + 2)) AS words, i AS place)))
+        """).alias("_alike"))
     starts = alike.select("*", F.expr("""transform(filter(_alike, (x, k) ->
         x.words = get(_alike, k - 1).words OR x.words = get(_alike, k + 1).words), x -> x.place)""").alias("_repeated"))
     # Each start adds the words of its window that the one before did not cover.
