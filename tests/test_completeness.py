@@ -62,3 +62,20 @@ def test_an_overlap_that_hides_a_gap_lands_nothing(spark, logged, scratch):
         bronze.land_bronze(spark, logged, lake, RUN_DATE, ["sellers"])
     assert bronze.landed_resources(spark, lake, RUN_DATE) == set()
     assert bronze.land_bronze(spark, logged, lake, RUN_DATE, ["products"]) == ["products"]
+
+
+def test_totals_beyond_the_last_page_and_overlapping_listings_land(spark, scratch):
+    log = [
+        # The total exceeds the records there are; the short page is the last.
+        response(1, "sellers", 0, 1, 1, total=45), response(2, "sellers", 0, 20, 20), response(3, "sellers", 20, 20, 15),
+        # A second listing of products starts inside the last page of the first one.
+        response(4, "products", 0, 1, 1, total=25), response(5, "products", 0, 20, 20), response(6, "products", 20, 20, 5),
+        response(7, "products", 20, 1, 1, total=30), response(8, "products", 20, 20, 20), response(9, "products", 40, 20, 10),
+    ]
+    folder, lake = f"{scratch}/log", f"{scratch}/lake"
+    spark.createDataFrame(log, API_PAGES_SCHEMA).write.parquet(f"{folder}/api_pages.parquet")
+    bronze.land_bronze(spark, folder, lake, RUN_DATE, ["sellers", "products"])
+    assert bronze.read_landed(spark, lake, "sellers").count() == 35
+    assert bronze.read_landed(spark, lake, "products").count() == 50
+    assert_same(bronze.landing_completeness_report(spark, folder), duck(folder),
+                bronze_sql.LANDING_COMPLETENESS_REPORT_SQL)

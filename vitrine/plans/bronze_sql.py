@@ -108,8 +108,7 @@ missing as (
   select resource, listing_start, count(*) as gap
   from (select resource, listing_start, unnest(range(listing_start, listing_start + announced)) as at_position
         from probes) a
-  where not exists (select 1 from placed p where p.resource = a.resource and p.listing_start = a.listing_start
-                    and at_position >= page_offset and at_position < page_offset + page_limit)
+  where not exists (select 1 from placed p where p.resource = a.resource and at_position >= page_offset and at_position < page_offset + page_limit)
   group by all),
 counted as (
   select l.resource, l.listing_start, l.announced, count(p.page_offset) as windows,

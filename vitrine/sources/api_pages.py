@@ -68,28 +68,47 @@ def parse_pages(pages: DataFrame, resource: str, run_date: str | None = None) ->
 STRETCH = 1 << 24
 
 
-def _covered(windows: DataFrame, keys: list[str]) -> DataFrame:
-    """Positions that windows cover, per key; overlaps count once.
-
-    ``windows`` has ``_from`` and ``_to`` (exclusive), cut to the range that counts.
-    """
+def _in_stretches(spans: DataFrame) -> DataFrame:
+    """Ranges ``_from`` to ``_to`` (exclusive), cut where a stretch ends; empty ones are dropped."""
     stretches = F.sequence(F.floor(F.col("_from") / STRETCH), F.floor((F.col("_to") - 1) / STRETCH))
-    cut = (windows.where("_from < _to").select("*", F.explode(stretches).alias("_stretch"))
-           .withColumn("_from", F.greatest("_from", F.col("_stretch") * STRETCH))
-           .withColumn("_to", F.least("_to", (F.col("_stretch") + 1) * STRETCH)))
-    before = (Window.partitionBy(*keys, "_stretch").orderBy("_from", "_to")
+    return (spans.where("_from < _to").select("*", F.explode(stretches).alias("_stretch"))
+            .withColumn("_from", F.greatest("_from", F.col("_stretch") * STRETCH))
+            .withColumn("_to", F.least("_to", (F.col("_stretch") + 1) * STRETCH)))
+
+
+def _covered(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Announced positions of each listing that a window of its resource covers; overlaps count once."""
+    announced = _in_stretches(probes.select("resource", "listing_start", F.col("listing_start").alias("_from"),
+                                            (F.col("listing_start") + F.col("announced")).alias("_to")))
+    asked = _in_stretches(windows.select("resource", F.col("page_offset").alias("_from"),
+                                         (F.col("page_offset") + F.col("page_limit")).alias("_to")))
+    asked = asked.withColumnsRenamed({"_from": "_first", "_to": "_end"})
+    shared = (announced.join(asked, ["resource", "_stretch"]).where("_first < _to AND _end > _from")
+              .withColumns({"_from": F.greatest("_from", "_first"), "_to": F.least("_to", "_end")}))
+    before = (Window.partitionBy("resource", "listing_start", "_stretch").orderBy("_from", "_to")
               .rowsBetween(Window.unboundedPreceding, -1))
     reached = F.coalesce(F.max("_to").over(before), F.col("_from"))
     new = F.greatest(F.lit(0), F.col("_to") - F.greatest("_from", reached))
-    return cut.withColumn("_new", new).groupBy(*keys).agg(F.sum("_new").alias("_covered"))
+    return shared.withColumn("_new", new).groupBy("resource", "listing_start").agg(F.sum("_new").alias("_covered"))
+
+
+def _until_short_page(probes: DataFrame, placed: DataFrame) -> DataFrame:
+    """``probes`` that announce nothing behind a last page with fewer records than asked for."""
+    end = F.when(F.col("value") < F.col("page_limit"), F.col("page_offset") + F.col("page_limit"))
+    ends = placed.groupBy("resource", "listing_start").agg(F.max_by(end, "page_offset").alias("_end"))
+    delivered = F.least("announced", F.col("_end") - F.col("listing_start"))
+    return (probes.join(ends, ["resource", "listing_start"], "left")
+            .withColumn("announced", F.when(F.col("announced").isNotNull(), delivered)).drop("_end"))
 
 
-def listings(pages: DataFrame, run_date: str, resources: list[str]) -> DataFrame:
+def listings(pages: DataFrame, run_date: str, resources: list[str], short_page_ends: bool = False) -> DataFrame:
     """Whether the logged responses of one extraction hold the whole of each listing.
 
     A count probe opens a listing, which the windows from its offset up to the
     next probe's belong to.  Windows of a resource before its first probe, and
-    resources without one, are reported with ``listing_start`` NULL.
+    resources without one, are reported with ``listing_start`` NULL.  A total
+    may exceed the records there are: with ``short_page_ends`` a listing whose
+    last page is short announces nothing behind that page.
     """
     logged = pages.where((F.col("data_extracao") == run_date) & F.col("resource").isin(resources))
     body = F.try_parse_json(F.when(F.col("http_status") == 200, F.col("body")))
@@ -108,10 +127,9 @@ def listings(pages: DataFrame, run_date: str, resources: list[str]) -> DataFrame
     counts = placed.groupBy("resource", "listing_start").agg(
         F.count(F.lit(1)).alias("windows"), F.count_if(F.col("value").isNull()).alias("unanswered"),
         F.sum("value").alias("records"))
-    end = F.col("listing_start") + F.col("announced")
-    covered = _covered(placed.join(probes, ["resource", "listing_start"]).select(
-        "resource", "listing_start", F.col("page_offset").alias("_from"),
-        F.least(F.col("page_offset") + F.col("page_limit"), end).alias("_to")), ["resource", "listing_start"])
+    if short_page_ends:
+        probes = _until_short_page(probes, placed)
+    covered = _covered(probes, placed)
     listed = pages.sparkSession.createDataFrame([(r,) for r in resources], "resource string")
     without = listed.join(starts, "resource", "left_anti").select("resource", F.lit(None).cast("long").alias(
         "listing_start")).unionByName(counts.where("listing_start IS NULL").select("resource", "listing_start")).distinct()
@@ -129,13 +147,14 @@ def extraction_fault(pages: DataFrame, resource: str, run_date: str) -> str | No
     """What keeps the successful responses of one extraction from being complete, if anything.
 
     The count probes have to name a total, every body has to parse, and the
-    windows have to cover every announced position.
+    windows have to cover every announced position up to a short last page.
     """
     unreadable = (usable_responses(pages, resource, run_date)
                   .where(F.get_json_object("body", "$.data").isNull()).count())
     if unreadable:
         return f"{unreadable} responses cannot be read"
-    for listing in listings(pages, run_date, [resource]).where("NOT complete").orderBy("listing_start").collect():
+    for listing in listings(pages, run_date, [resource], short_page_ends=True).where(
+            "NOT complete").orderBy("listing_start").collect():
         if listing.announced is None:
             return "no count probe with a total"
         if listing.unanswered:
