@@ -128,3 +128,13 @@ def test_logged_extraction_has_to_be_whole(spark, scratch, bodies, fault):
         # The log is an ordinary scan of Spark, so its size does not matter.
         scan = paged_api.paged_api_scan(spark, scratch, "orders")
         assert scan.count() == 4 and scan.inputFiles()
+
+
+def test_last_page_of_every_listing_may_be_short(spark, scratch):
+    # Made-up responses: two listings, each a count probe and two pages, the last of them short.
+    asked = [(0, 1, page(1, 3)), (0, 2, page(2, 3)), (2, 2, page(1, 3)), (4, 1, page(1, 9)), (4, 2, page(2, 9)), (6, 2, page(1, 9))]
+    rows = [{"request_id": i, "resource": "orders", "data_extracao": "2026-01-06", "page_offset": offset,
+             "page_limit": limit, "attempt": 1, "http_status": 200, "body": body}
+            for i, (offset, limit, body) in enumerate(asked)]
+    spark.createDataFrame(rows, API_PAGES_SCHEMA).write.parquet(f"{scratch}/api_pages.parquet")
+    assert paged_api.paged_api_scan(spark, scratch, "orders").count() == 6

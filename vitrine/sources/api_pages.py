@@ -163,6 +163,26 @@ def extraction_fault(pages: DataFrame, resource: str, run_date: str) -> str | No
     return None
 
 
+def early_short_pages(pages: DataFrame, resource: str, run_date: str) -> DataFrame:
+    """Listings with pages that hold fewer records than asked for though the listing goes on behind them.
+
+    Where listings overlap, a page may also be short because another one ends in it.
+    """
+    total = F.get_json_object("body", "$.total").cast("bigint")
+    probes = pages.where((F.col("resource") == resource) & (F.col("data_extracao") == run_date)
+                         & (F.col("page_limit") == 1) & (F.col("http_status") == 200))
+    bounds = probes.agg(F.collect_set("page_offset").alias("starts"),
+                        F.collect_set(F.col("page_offset") + total).alias("ends"))
+    first, after = F.col("page_offset"), F.col("page_offset") + F.col("page_limit")
+    records = F.coalesce(F.json_array_length(F.get_json_object("body", "$.data")), F.lit(0))
+    asked = usable_responses(pages, resource, run_date).select("page_offset", "page_limit", records.alias("records"))
+    placed = asked.crossJoin(F.broadcast(bounds)).select(
+        "page_offset", F.array_max(F.filter("starts", lambda s: s <= first)).alias("listing_start"),
+        ((F.col("records") < F.col("page_limit")) & ~F.exists("ends", lambda e: (e > first) & (e <= after))).alias("short"))
+    return placed.groupBy("listing_start").agg(
+        F.count_if("short").alias("short"), F.max_by("short", "page_offset").cast("int").alias("last")).where("short > last")
+
+
 def window_health(pages: DataFrame) -> DataFrame:
     """Fetch health per page window: attempts, failures, final status, timing.
 

@@ -23,11 +23,10 @@ import urllib.request
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from vitrine.schemas import FEEDS
-from vitrine.sources.api_pages import extraction_fault, parse_pages, usable_responses
+from vitrine.sources.api_pages import early_short_pages, extraction_fault, parse_pages
 from vitrine.sources.feeds import read_api_pages
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
@@ -153,9 +152,6 @@ def paged_api_scan(spark: SparkSession, source: str, resource: str = "order_item
     fault = extraction_fault(pages, resource, run_date)
     if fault:
         raise FetchError(f"{resource} {run_date}: {fault}", retry=False)
-    short = F.coalesce(F.json_array_length(F.get_json_object("body", "$.data")), F.lit(0)) < F.col("page_limit")
-    found = usable_responses(pages, resource, run_date).agg(
-        F.count_if(short).alias("short"), F.max_by(short, "page_offset").alias("last_is_short")).first()
-    if found.short > bool(found.last_is_short):
+    if early_short_pages(pages, resource, run_date).limit(1).collect():
         raise FetchError(f"{resource} {run_date}: short pages before the last one", retry=False)
     return parse_pages(pages, resource, run_date)
