@@ -79,3 +79,20 @@ def test_daily_batch_counts_every_landed_row_and_every_key(spark, sf0001, scratc
             f"select count(distinct {feed.key}) from (select {feed.key} from {feed.table} "
             f"union all select {feed.key} from ({day}))").fetchone()[0]))
     assert found == landed + keys
+
+
+def _with_high_totals(spark, folder, scratch):
+    """The logged responses with made-up totals far above the number of records."""
+    pages = spark.read.parquet(os.path.join(folder, "api_pages.parquet"))
+    body = F.when(F.col("page_limit") == 1, F.regexp_replace("body", '"total": [0-9]+', '"total": 9000'))
+    pages.withColumn("body", F.coalesce(body, "body")).write.parquet(os.path.join(scratch, "log", "api_pages.parquet"))
+    return os.path.join(scratch, "log")
+
+
+def test_daily_batch_lands_fewer_records_than_announced(spark, sf0001, scratch):
+    _seed(spark, sf0001, scratch)
+    found = bronze.daily_batch(spark, _with_high_totals(spark, sf0001, scratch), scratch)
+    landed = {r.table_name: r.rows for r in found.where("stage = 'bronze'").collect()}
+    con = duck(sf0001)
+    assert landed == {r: con.execute(f"select count(*) from ({ref.parsed_pages_sql(r, '2026-01-06')})").fetchone()[0]
+                      for r in FEEDS}
