@@ -96,3 +96,10 @@ def test_daily_batch_lands_fewer_records_than_announced(spark, sf0001, scratch):
     con = duck(sf0001)
     assert landed == {r: con.execute(f"select count(*) from ({ref.parsed_pages_sql(r, '2026-01-06')})").fetchone()[0]
                       for r in FEEDS}
+
+
+def test_resume_finishes_a_landing_with_fewer_records_than_announced(spark, sf0001, scratch):
+    _seed(spark, sf0001, scratch)
+    log = _with_high_totals(spark, sf0001, scratch)
+    bronze.land_bronze(spark, log, scratch, resources=["customers", "sellers"])
+    assert_same(bronze.resume_bronze(spark, log, scratch), duck(sf0001), ref.RESUME_BRONZE_AFTER_STOP_SQL)
