@@ -34,7 +34,7 @@ def better_than_landed(best: DataFrame, landed_path: str, batch_id: int) -> Data
 
 
 def land_pages_stream(spark: SparkSession, stream_dir: str, work: str | None = None,
-                      resource: str = "order_items") -> DataFrame:
+                      resource: str = "order_items", files_per_batch: int = 1) -> DataFrame:
     """Run the response stream to the end and return the landed feed rows."""
     work = work or fresh_dir(spark, "landing")
     feed_path = f"{work}/{FEEDS[resource].table}.parquet"
@@ -50,8 +50,8 @@ def land_pages_stream(spark: SparkSession, stream_dir: str, work: str | None = N
         finally:
             fresh.unpersist()
 
-    run_until_drained(read_stream(spark, stream_dir, API_PAGES_SCHEMA), f"{work}/checkpoint",
-                      handle)
+    run_until_drained(read_stream(spark, stream_dir, API_PAGES_SCHEMA, files_per_batch),
+                      f"{work}/checkpoint", handle)
     schema = FEEDS[resource].schema
     stored = StructType([*schema, StructField("_window", LongType()), StructField(BATCH, LongType())])
     landed, windows = read_if_stored(spark, feed_path, stored), read_if_stored(spark, landed_path)
