@@ -19,10 +19,10 @@ from vitrine.streaming.common import latest_per_key, read_stream, run_until_drai
 
 
 def monitor_orders(spark: SparkSession, stream_dir: str, work: str | None = None,
-                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                   as_of: str = DEFAULT_AS_OF, files_per_batch: int = 1) -> DataFrame:
     work = work or fresh_dir(spark, "monitor")
     checks = orders_contract(as_of).checks
-    raw = cast_orders(read_stream(spark, stream_dir, ORDERS.schema))
+    raw = cast_orders(read_stream(spark, stream_dir, ORDERS.schema, files_per_batch))
     per_key = raw.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(c.fails).alias(f"f{i}") for i, c in enumerate(checks)])
