@@ -56,7 +56,8 @@ def cleaner(resource: str, customers: DataFrame, as_of: str):
 
 
 def upsert_orders(spark: SparkSession, stream_dir: str, customers_source: str,
-                  work: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                  work: str | None = None, as_of: str = DEFAULT_AS_OF,
+                  files_per_batch: int = 1) -> DataFrame:
     """Run the stream to the end and return the maintained cleaned orders."""
     work = work or fresh_dir(spark, "upsert")
     customers = published_customers(spark, customers_source, work, as_of)
@@ -66,5 +67,5 @@ def upsert_orders(spark: SparkSession, stream_dir: str, customers_source: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         insert_if_absent(clean(batch), target, "order_id", batch_id)
 
-    run_until_drained(read_stream(spark, stream_dir, ORDERS.schema), f"{work}/checkpoint", handle)
+    run_until_drained(read_stream(spark, stream_dir, ORDERS.schema, files_per_batch), f"{work}/checkpoint", handle)
     return read_table(spark, target, FEEDS["orders"].silver_schema)
