@@ -29,11 +29,11 @@ STREAMED = ("orders", "order_items", "payments")
 
 def daily_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, payments_dir: str,
                          customers_source: str, work: str | None = None,
-                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                         as_of: str = DEFAULT_AS_OF, files_per_batch: int = 1) -> DataFrame:
     work = work or fresh_dir(spark, "daily-revenue")
     customers = published_customers(spark, customers_source, work, as_of)
     folders = {"orders": orders_dir, "order_items": items_dir, "payments": payments_dir}
-    streams = [read_stream(spark, folders[r], FEEDS[r].schema).withColumn("_feed", F.lit(r))
+    streams = [read_stream(spark, folders[r], FEEDS[r].schema, files_per_batch).withColumn("_feed", F.lit(r))
                for r in STREAMED]
     tagged = streams[0]
     for s in streams[1:]:
