@@ -108,12 +108,18 @@ def recommend(purchases: DataFrame, products: DataFrame, groups: int = 24, rank:
     counted = purchases.where(half == 1).join(customers, "customer_id").select("taste", "product_id")
     most = customers.agg(F.max("bought")).first()[0] or 0
     places = written(ranked_products(purchases, counted, products, groups, most + PER_CUSTOMER), "places")
-    wanted = customers.select("customer_id", "taste", F.explode(
-        F.sequence(F.lit(1), F.col("bought") + PER_CUSTOMER)).alias("place"))
-    new = wanted.join(places, ["taste", "place"]).join(purchases, ["customer_id", "product_id"], "left_anti")
-    order = Window.partitionBy("customer_id").orderBy("place")
-    return (new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_CUSTOMER)
-            .select("customer_id", "rank", "product_id", "score"))
+    # Places of a group's ranking are short numbers: a customer's own are left out of one list instead of
+    # joining a row for every place with the purchases.
+    owned = (purchases.join(customers, "customer_id").join(places, ["taste", "product_id"])
+             .where(F.col("place") <= F.col("bought") + PER_CUSTOMER)
+             .groupBy("customer_id").agg(F.collect_list("place").alias("owned")))
+    none = F.array().cast("array<int>")
+    free = F.array_except(F.sequence(F.lit(1), F.col("bought") + PER_CUSTOMER), F.coalesce("owned", none))
+    wanted = customers.join(owned, "customer_id", "left").select("customer_id", "taste", free.alias("free"))
+    # A ranking that ends early leaves the last ranks empty.
+    chosen = wanted.select("customer_id", "taste", F.posexplode(F.slice("free", 1, PER_CUSTOMER)).alias("before", "place"))
+    return chosen.join(places, ["taste", "place"]).select(
+        "customer_id", (F.col("before") + 1).alias("rank"), "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
